@@ -21,7 +21,8 @@ DEFAULT_BUCKETS = 1024
 
 def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                 tiebreak: Sequence[str] = (), out: str = "row_no",
-                offset: Column | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                offset: Column | None = None, buckets: int = DEFAULT_BUCKETS,
+                materialize: bool = True) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group of ``partition_by``, in ``order_by`` order.
 
     ``order_by`` must be numeric; ``tiebreak`` columns complete the order
@@ -29,12 +30,22 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     added to every number, e.g. the highest id already in use.  At most
     ``buckets`` ranges are used per group, so the offsets table stays small
     and is broadcast with a proven bound of groups x buckets rows.
+
+    The input is read three times (value range, bucket counts, numbering).
+    With ``materialize`` it is first checkpointed to ``spark.checkpoint.dir``,
+    so an expensive lineage runs once, every pass sees the same rows, and
+    numberings that feed each other do not multiply the plan.
     """
     part = list(partition_by)
+    if materialize:
+        df = df.checkpoint(eager=True)
     o = F.col(order_by)
     bounds = df.groupBy(*part).agg(F.min(order_by).alias("__lo"), F.max(order_by).alias("__hi"))
-    span = (F.col("__hi") - F.col("__lo")).cast("double") + F.lit(1.0)
-    bucket = F.least(F.floor((o - F.col("__lo")).cast("double") * F.lit(float(buckets)) / span),
+    # In double arithmetic: the range may span the whole long domain (hashes),
+    # and a monotone map of the value is all the bucketing needs.
+    lo = F.col("__lo").cast("double")
+    span = F.col("__hi").cast("double") - lo + F.lit(1.0)
+    bucket = F.least(F.floor((o.cast("double") - lo) * F.lit(float(buckets)) / span),
                      F.lit(buckets - 1)).cast("int")
     # A group whose ordering value is NULL numbers in one bucket after the rest.
     bucket = F.coalesce(bucket, F.lit(buckets)).alias("__bucket")
