@@ -1,0 +1,56 @@
+"""A keyed table kept as numbered versions, one per micro-batch.
+
+Each batch reads the newest version committed before it and writes its own
+version to a new folder, so a batch never overwrites what it reads.  A log
+row per version is written after the version's data; a batch that is run
+again (after a failure, or replayed from the stream checkpoint) rewrites its
+own version folder and log row and leaves the result unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BASE_VERSION = -1
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/versions/v={version}"
+
+    def _log(self) -> str:
+        return f"{self.root}/log"
+
+    def write(self, version: int, df: DataFrame) -> str:
+        """Store ``df`` as ``version`` (replacing an earlier attempt) and log it."""
+        path = self._path(version)
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(version, path)], "version long, path string").write.mode(
+            "overwrite").parquet(f"{self._log()}/at={version}")
+        return path
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest logged version, optionally strictly before ``before``."""
+        try:
+            log = self.spark.read.schema("version long, path string").parquet(self._log())
+        except Exception:
+            return None
+        if before is not None:
+            log = log.filter(F.col("version") < before)
+        return log.agg(F.max("version")).first()[0]
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._path(version))
+
+    def current(self) -> DataFrame:
+        version = self.latest_version()
+        if version is None:
+            raise RuntimeError(f"no version stored under {self.root}")
+        return self.read(version)
