@@ -328,3 +328,74 @@ SELECT line_no,
   TIMESTAMP '{DEFAULT_RUN_TS}' AS created_at
 FROM winners
 """
+
+
+# --------------------------------------------------------------------------
+# Loading the cleansed feeds into the curated order tables
+
+PART_LINE_COLUMNS = ["line_item_id", "order_id", "part_id", "sku", "part_description", "quantity",
+                     "unit_price", "line_total", "created_at"]
+SERVICE_LINE_COLUMNS = ["line_item_id", "order_id", "serviceid", "service_description", "quantity",
+                        "labor_minutes", "labor_cost", "parts_cost", "line_total", "vehicle_id",
+                        "technician_id", "service_status", "created_at"]
+
+
+def feed_rows_for_tables(order_feed: DataFrame, part_feed: DataFrame, service_feed: DataFrame,
+                         stored_orders: DataFrame, stored_parts: DataFrame, stored_services: DataFrame,
+                         run_ts) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean feed lines shaped as rows of the three order tables.
+
+    Headers get new order ids after the stored ones (by line_no) and new
+    invoice numbers continuing each year's stored sequence; feed ids and
+    invoices are the feed's own numbering and are not kept.  Lines follow
+    their header's new id; lines whose header was not loaded are left out.
+    Line ids continue after the stored ones.  Omitted columns get defaults.
+    """
+    ts = run_timestamp(run_ts)
+    heads = headers_with_defaults(cleanse.typed_order_feed(order_feed).filter(~F.col("quarantined")), run_ts)
+    heads = next_ids(heads.withColumnRenamed("order_id", "feed_order_id"), stored_orders, "order_id", "order_id")
+    heads = invoices.assign_invoices(heads.drop("invoice_number"), invoices.max_invoice_by_year(stored_orders))
+    id_map = heads.select("feed_order_id", "order_id")
+    heads = heads.select(*ORDER_TABLE_COLUMNS)
+
+    def lines(typed: DataFrame, stored: DataFrame, columns: list[str], defaults: dict) -> DataFrame:
+        clean = (typed.filter(~F.col("quarantined")).withColumnRenamed("order_id", "feed_order_id")
+                 .join(id_map, "feed_order_id"))
+        numbered = next_ids(clean, stored, "line_item_id", "line_item_id")
+        return numbered.withColumns(defaults).select(*columns)
+
+    parts = lines(cleanse.typed_part_feed(part_feed), stored_parts, PART_LINE_COLUMNS,
+                  {"part_id": F.lit(None).cast("int"), "created_at": ts})
+    services = lines(cleanse.typed_service_feed(service_feed), stored_services, SERVICE_LINE_COLUMNS,
+                     {"created_at": ts})
+    return heads, parts, services
+
+
+def ingest_order_feed(spark: SparkSession, source_dir: str,
+                      run_ts: dt.datetime | str = DEFAULT_RUN_TS) -> DataFrame:
+    """Load the three cleansed feeds into the curated order tables.
+
+    The stored snapshot is curated, the feed rows are curated with the same
+    rules and upserted on top, and the three tables are written to new
+    folders and registered.  Returns the order headers that came from the
+    feed, as stored in the new curated order table.
+    """
+    from shoplake.model import CURATION_SPECS
+    from shoplake.operators.curate import curate, upsert
+    from shoplake.sources.tables import register_table, write_table
+
+    lake = SalesLake(spark, source_dir)
+    stored = {t: lake.raw(t) for t in ["sales_order", "sales_order_parts", "sales_order_services"]}
+    heads, parts, services = feed_rows_for_tables(
+        lake.raw("order_feed"), lake.raw("order_part_feed"), lake.raw("order_service_feed"),
+        stored["sales_order"], stored["sales_order_parts"], stored["sales_order_services"], run_ts)
+    out = new_run_dir(spark, "ingested")
+    for table, rows in [("sales_order", heads), ("sales_order_parts", parts),
+                        ("sales_order_services", services)]:
+        spec = CURATION_SPECS[table]
+        merged = upsert(lake.curated(table), curate(rows, spec, run_ts), spec.key)
+        write_table(merged, f"{out}/{table}", spec.partition_by, sort_by=spec.key)
+        register_table(spark, table, f"{out}/{table}", spec.partition_by)
+    curated = spark.table("sales_order")
+    return curated.join(heads.select("order_id"), "order_id", "left_semi").select(
+        *lake.curated("sales_order").columns)

@@ -22,3 +22,17 @@ CASES = [
 def test_feed_jobs_match_sql(spark, query, sql, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(query(spark, source), sql, source)
+
+
+def test_ingest_order_feed(spark, sf001):
+    from pyspark.sql import functions as F
+    out = f.ingest_order_feed(spark, sf001).toPandas()
+    stored_max = spark.read.parquet(os.path.join(sf001, "sales_order.parquet")).agg(F.max("order_id")).first()[0]
+    assert len(out) > 0 and out.order_id.min() > stored_max and out.order_id.is_unique
+    assert out.invoice_number.is_unique
+    assert (out.total_amount > 0).all()
+    line_max = spark.read.parquet(os.path.join(sf001, "sales_order_parts.parquet")).agg(
+        F.max("line_item_id")).first()[0]
+    parts = spark.table("sales_order_parts").filter(F.col("line_item_id") > line_max).toPandas()
+    assert len(parts) > 0 and parts.line_item_id.is_unique
+    assert (parts.order_id > stored_max).all()
