@@ -113,9 +113,9 @@ def reuse_earlier_ids(df: DataFrame, rate: float, seed: int, key: str = "order_i
     it; it takes the j-th of them, j uniform in 1..r-q.  Ordinals come from
     gapless numbering, so nothing is collected or scanned in one task.
     """
-    ranked = number_rows(df, order, out="__r")
+    ranked = number_rows(df, order, out="__r", materialize=True)
     hit = (F.col("__r") > 1) & (uniform(seed, "duplicate_key", order) < F.lit(rate))
-    marked = ranked.withColumn("altered", hit)
+    marked = ranked.withColumn("altered", hit).checkpoint(eager=True)
     kept = number_rows(marked.filter(~F.col("altered")).select(order, key), order, out="__k")
     altered = number_rows(marked.filter(F.col("altered")).select(order, "__r"), order, out="__q")
     target = altered.withColumn(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.draws import uniform, uniform_int, weighted_choice
 from shoplake.operators.numbering import number_rows
-from shoplake.operators.sizing import broadcast_if_small
+from shoplake.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # Payment methods and their weights in generated orders.
 PAYMENT_WEIGHTS = [("Credit Card", 0.5), ("Cash", 0.2), ("Debit Card", 0.2), ("Bank Transfer", 0.1)]
@@ -73,17 +73,39 @@ def assign_order_dates(orders: DataFrame, seed: int, start: dt.date = OrderSetti
         "order_date", base + F.make_dt_interval(day.cast("int"), F.lit(0), F.lit(0), second.cast("decimal(18,6)")))
 
 
-def number_dimension(dim: DataFrame, key: str, out: str = "__idx") -> DataFrame:
-    """Distinct non-NULL ``key`` values numbered 1..m without gaps.
+@dataclass
+class NumberedCatalog:
+    """A dimension numbered 1..size on ``__idx``, materialized once."""
 
-    Text keys are ordered by their hash (ties by the key itself), which
-    keeps the value ranges used for numbering evenly filled.
+    rows: DataFrame
+    size: int
+
+    def joinable(self) -> DataFrame:
+        # The size is known exactly, so the broadcast decision needs no guess.
+        return F.broadcast(self.rows) if self.size <= DEFAULT_BROADCAST_ROWS else self.rows
+
+
+def numbered_catalog(dim: DataFrame, key: str, columns: list[str] | tuple = ()) -> NumberedCatalog:
+    """Number the rows of a dimension with unique ``key`` values 1..m.
+
+    Rows with a NULL key are left out; if a key repeats, one row is kept.
     """
-    values = dim.select(key).filter(F.col(key).isNotNull()).distinct()
-    if dict(dim.dtypes)[key] in ("bigint", "int", "smallint", "tinyint"):
-        return number_rows(values, key, out=out)
-    hashed = values.withColumn("__h", F.xxhash64(key))
-    return number_rows(hashed, "__h", tiebreak=[key], out=out).drop("__h")
+    values = dim.select(key, *columns).filter(F.col(key).isNotNull()).dropDuplicates([key])
+    if dict(values.dtypes)[key] in ("bigint", "int", "smallint", "tinyint"):
+        rows = number_rows(values, key, out="__idx", materialize=True)
+    else:
+        rows = number_rows(values.withColumn("__h", F.xxhash64(key)), "__h", tiebreak=[key],
+                           out="__idx", materialize=True).drop("__h")
+    rows = rows.checkpoint(eager=True)
+    return NumberedCatalog(rows, rows.count())
+
+
+def draw_from(orders: DataFrame, catalog: NumberedCatalog, seed: int, tag: str,
+              row_key: str = "order_id") -> DataFrame:
+    """Each row joined to one catalog row drawn uniformly (equi-join on the draw)."""
+    drawn = orders.withColumn(
+        "__idx", F.lit(1) + F.floor(uniform(seed, tag, row_key) * F.lit(float(catalog.size))).cast("bigint"))
+    return drawn.join(catalog.joinable(), "__idx").drop("__idx")
 
 
 def assign_uniform_key(orders: DataFrame, dim: DataFrame, key: str, seed: int, tag: str,
@@ -93,12 +115,7 @@ def assign_uniform_key(orders: DataFrame, dim: DataFrame, key: str, seed: int, t
     The dimension is numbered 1..m and each row draws a number; the match is
     an equi-join on that number, never a cross product.
     """
-    numbered = number_dimension(dim, key)
-    m = numbered.agg(F.count(F.lit(1)).alias("__m"))
-    drawn = (orders.crossJoin(F.broadcast(m))
-             .withColumn("__idx", F.lit(1) + F.floor(uniform(seed, tag, row_key) * F.col("__m")))
-             .drop("__m"))
-    return drawn.join(broadcast_if_small(numbered, dim), "__idx").drop("__idx")
+    return draw_from(orders, numbered_catalog(dim, key), seed, tag, row_key)
 
 
 def floyd_sample(m: Column, k: Column, seed: int, tag: str, row_key: str) -> Column:
@@ -117,21 +134,24 @@ def floyd_sample(m: Column, k: Column, seed: int, tag: str, row_key: str) -> Col
         F.aggregate(F.sequence((m - k + 1).cast("bigint"), m.cast("bigint")), empty, step))
 
 
+def pick_lines(orders: DataFrame, catalog: NumberedCatalog, lo: int, hi: int, seed: int, tag: str,
+               row_key: str = "order_id") -> DataFrame:
+    """k = min(uniform lo..hi, m) distinct catalog rows per order, with position 1..k."""
+    m = F.lit(catalog.size)
+    k = F.least(uniform_int(lo, hi, seed, tag + ":count", row_key), m)
+    picks = orders.select(row_key, F.posexplode(floyd_sample(m, k, seed, tag, row_key)).alias("__pos", "__idx"))
+    return (picks.join(catalog.joinable(), "__idx")
+            .withColumn("position", (F.col("__pos") + 1).cast("int")).drop("__pos", "__idx"))
+
+
 def sample_catalog_lines(orders: DataFrame, catalog: DataFrame, key: str, lo: int, hi: int,
                          seed: int, tag: str, row_key: str = "order_id") -> DataFrame:
     """For each row, k = min(uniform lo..hi, m) distinct catalog keys.
 
-    Returns (row_key, position 1..k, key).  The catalog is numbered 1..m and
-    joined on the drawn numbers.
+    Returns (row_key, position 1..k, key).
     """
-    numbered = number_dimension(catalog, key)
-    m = numbered.agg(F.count(F.lit(1)).alias("__m"))
-    k = F.least(uniform_int(lo, hi, seed, tag + ":count", row_key), F.col("__m"))
-    picks = (orders.select(row_key).crossJoin(F.broadcast(m))
-             .select(row_key, F.posexplode(floyd_sample(F.col("__m"), k, seed, tag, row_key))
-                     .alias("__pos", "__idx")))
-    return (picks.join(broadcast_if_small(numbered, catalog), "__idx")
-            .select(row_key, (F.col("__pos") + 1).cast("int").alias("position"), key))
+    return pick_lines(orders.select(row_key), numbered_catalog(catalog, key), lo, hi, seed, tag,
+                      row_key).select(row_key, "position", key)
 
 
 def order_totals_columns(subtotal: Column, tax_rate: Decimal) -> dict[str, Column]:
@@ -161,31 +181,39 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                       "Mixed": ((1, 3), (1, 3), (1, 2))}
     ids = order_ids(spark, n, first_order_id)
     typed = assign_types_by_quota(ids, n, settings.type_shares, seed)
-    typed = assign_order_dates(assign_payment_methods(typed, seed), seed, settings.start, settings.end)
-    headers = assign_uniform_key(typed, customers, "customer_id", seed, "customer")
+    typed = assign_order_dates(assign_payment_methods(typed, seed), seed, settings.start,
+                               settings.end).checkpoint(eager=True)
+    headers = draw_from(typed, numbered_catalog(customers, "customer_id"), seed, "customer")
+    part_catalog = numbered_catalog(
+        parts.select("sku", F.col("name").alias("part_description"), F.col("price").alias("unit_price")),
+        "sku", ["part_description", "unit_price"])
+    service_catalog = numbered_catalog(
+        services.select("serviceid", F.col("service").alias("service_description"), "labor_minutes",
+                        "labor_cost"), "serviceid", ["service_description", "labor_minutes", "labor_cost"])
 
     part_lines = None
     service_lines = None
     for order_type, (count_range, qty_range, svc_range) in types.items():
         of_type = typed.filter(F.col("order_type") == order_type).select("order_id")
         if count_range:
-            picked = sample_catalog_lines(of_type, parts, "sku", *count_range, seed, f"parts:{order_type}")
+            picked = pick_lines(of_type, part_catalog, *count_range, seed, f"parts:{order_type}")
             picked = picked.withColumn("quantity", uniform_int(*qty_range, seed, "quantity", "order_id",
                                                                "position").cast("int"))
             part_lines = picked if part_lines is None else part_lines.unionByName(picked)
         if svc_range:
-            picked = sample_catalog_lines(of_type, services, "serviceid", *svc_range, seed,
-                                          f"services:{order_type}")
+            picked = pick_lines(of_type, service_catalog, *svc_range, seed, f"services:{order_type}")
             service_lines = picked if service_lines is None else service_lines.unionByName(picked)
-
-    catalog = parts.select("sku", F.col("name").alias("part_description"), F.col("price").alias("unit_price"))
-    part_lines = (part_lines.join(broadcast_if_small(catalog, parts), "sku")
-                  .withColumn("line_total", (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)")))
+    if part_lines is None:
+        part_lines = pick_lines(typed.limit(0).select("order_id"), part_catalog, 1, 1, seed, "none") \
+            .withColumn("quantity", F.lit(1))
+    if service_lines is None:
+        service_lines = pick_lines(typed.limit(0).select("order_id"), service_catalog, 1, 1, seed, "none")
+
+    part_lines = part_lines.withColumn(
+        "line_total", (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)"))
     factor = (F.lit(50) + uniform_int(0, 100, seed, "factor", "order_id", "position")).cast(
         "decimal(5,0)") / F.lit(Decimal("100"))
-    svc = services.select("serviceid", F.col("service").alias("service_description"),
-                          "labor_minutes", "labor_cost")
-    service_lines = (service_lines.join(broadcast_if_small(svc, services), "serviceid")
+    service_lines = (service_lines
                      .withColumn("quantity", F.lit(1))
                      .withColumn("parts_cost", F.round(F.col("labor_cost") * factor, 2).cast("decimal(10,2)"))
                      .withColumn("line_total", (F.col("labor_cost") + F.col("parts_cost")).cast("decimal(12,2)"))
@@ -211,13 +239,13 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                        "created_at", "updated_at"))
     dates = typed.select("order_id", "order_date")
     part_lines = (number_rows(part_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                              offset=F.lit(first_line_id - 1))
+                              offset=F.lit(first_line_id - 1), materialize=True)
                   .join(dates, "order_id")
                   .select("line_item_id", "order_id", F.lit(None).cast("int").alias("part_id"), "sku",
                           "part_description", "quantity", "unit_price", "line_total",
                           F.col("order_date").alias("created_at")))
     service_lines = (number_rows(service_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                                 offset=F.lit(first_line_id - 1))
+                                 offset=F.lit(first_line_id - 1), materialize=True)
                      .join(dates, "order_id")
                      .select("line_item_id", "order_id", "serviceid", "service_description", "quantity",
                              "labor_minutes", "labor_cost", "parts_cost", "line_total", "vehicle_id",

@@ -61,7 +61,7 @@ def choose_new_customers(lines: DataFrame, stored: DataFrame) -> DataFrame:
     winners = mark_repeats(fresh, "email", "line_no", "__repeat").filter(~F.col("__repeat"))
     top = stored.agg(F.coalesce(F.max("customer_id"), F.lit(0)).cast("bigint").alias("__max_id"))
     numbered = number_rows(winners.crossJoin(F.broadcast(top)), "line_no", out="customer_id",
-                           offset=F.col("__max_id"))
+                           offset=F.col("__max_id"), materialize=True)
     return numbered.drop("__repeat", "__max_id")
 
 

@@ -22,7 +22,7 @@ DEFAULT_BUCKETS = 1024
 def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                 tiebreak: Sequence[str] = (), out: str = "row_no",
                 offset: Column | None = None, buckets: int = DEFAULT_BUCKETS,
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = False) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group of ``partition_by``, in ``order_by`` order.
 
     ``order_by`` must be numeric; ``tiebreak`` columns complete the order
@@ -32,9 +32,10 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     and is broadcast with a proven bound of groups x buckets rows.
 
     The input is read three times (value range, bucket counts, numbering).
-    With ``materialize`` it is first checkpointed to ``spark.checkpoint.dir``,
-    so an expensive lineage runs once, every pass sees the same rows, and
-    numberings that feed each other do not multiply the plan.
+    Pass ``materialize`` when it is an expensive plan or itself the output of
+    a numbering: it is then checkpointed to ``spark.checkpoint.dir`` first,
+    so the lineage runs once, every pass sees the same rows, and numberings
+    that feed each other do not multiply the plan.
     """
     part = list(partition_by)
     if materialize:

@@ -104,7 +104,7 @@ def next_ids(lines: DataFrame, stored: DataFrame, stored_key: str, out: str,
     """Gapless ids for ``lines`` by ``order``, after the highest stored id."""
     top = stored.agg(F.coalesce(F.max(stored_key), F.lit(0)).cast("bigint").alias("__max_id"))
     return number_rows(lines.crossJoin(F.broadcast(top)), order, out=out,
-                       offset=F.col("__max_id")).drop("__max_id")
+                       offset=F.col("__max_id"), materialize=True).drop("__max_id")
 
 
 def assign_line_ids(spark: SparkSession, source_dir: str) -> DataFrame:

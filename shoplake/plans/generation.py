@@ -184,13 +184,13 @@ def dirty_service_feed(feed: DataFrame, seed: int) -> DataFrame:
 
 def lines_as_feed_text(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Order lines as feed text, numbered in (order, line) order."""
-    numbered = number_rows(lines, "order_id", tiebreak=["line_item_id"], out="line_no")
+    numbered = number_rows(lines, "order_id", tiebreak=["line_item_id"], out="line_no", materialize=True)
     return numbered.select(*[F.col(c).cast("string").alias(c) for c in columns], "line_no")
 
 
 def headers_as_feed_text(headers: DataFrame) -> DataFrame:
     return number_rows(orders_as_feed_text(headers).withColumn(
-        "__id", F.col("order_id").cast("bigint")), "__id", out="line_no").drop("__id")
+        "__id", F.col("order_id").cast("bigint")), "__id", out="line_no", materialize=True).drop("__id")
 
 
 def inject_faults(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -218,13 +218,18 @@ def generate_order_feed(spark: SparkSession, source_dir: str, seed: int = DEFAUL
     headers, part_lines, service_lines = gen.generate_orders(
         spark, n, customers, parts, services, gen.OrderSettings(seed=seed))
     out = new_run_dir(spark, "order-feed")
-    write_manifest(manifest_row(headers, part_lines, service_lines), f"{out}/manifest",
+    # The clean batch is stored once; the manifest and the dirty feeds read it.
+    clean = {}
+    for name, df in [("orders", headers), ("parts", part_lines), ("services", service_lines)]:
+        df.write.parquet(f"{out}/clean/{name}")
+        clean[name] = spark.read.schema(df.schema).parquet(f"{out}/clean/{name}")
+    write_manifest(manifest_row(clean["orders"], clean["parts"], clean["services"]), f"{out}/manifest",
                    files={"orders": "sales_orders", "parts": "sales_order_parts",
                           "services": "sales_order_services"})
-    write_csv_text(dirty_header_feed(headers_as_feed_text(headers), seed), f"{out}/sales_orders")
-    write_csv_text(dirty_part_feed(lines_as_feed_text(part_lines, PART_FEED_COLUMNS), seed),
+    write_csv_text(dirty_header_feed(headers_as_feed_text(clean["orders"]), seed), f"{out}/sales_orders")
+    write_csv_text(dirty_part_feed(lines_as_feed_text(clean["parts"], PART_FEED_COLUMNS), seed),
                    f"{out}/sales_order_parts")
-    write_csv_text(dirty_service_feed(lines_as_feed_text(service_lines, SERVICE_FEED_COLUMNS), seed),
+    write_csv_text(dirty_service_feed(lines_as_feed_text(clean["services"], SERVICE_FEED_COLUMNS), seed),
                    f"{out}/sales_order_services")
     text = read_csv_text(spark, f"{out}/sales_orders", ORDER_FEED_COLUMNS + ["line_no"])
     return text.withColumn("line_no", F.col("line_no").cast("bigint"))
