@@ -17,6 +17,7 @@ from shoplake.functions.draws import uniform, uniform_int
 from shoplake.functions.money import parse_amount
 from shoplake.functions.text import is_blank
 from shoplake.operators.numbering import number_rows
+from shoplake.session import stage
 
 # Malformed date texts written in place of an order date.
 BAD_DATE_TEXTS = ["2024-13-45", "2024-02-30", "invalid-date", "2024/06/15", "06-15-2024",
@@ -115,7 +116,7 @@ def reuse_earlier_ids(df: DataFrame, rate: float, seed: int, key: str = "order_i
     """
     ranked = number_rows(df, order, out="__r", materialize=True)
     hit = (F.col("__r") > 1) & (uniform(seed, "duplicate_key", order) < F.lit(rate))
-    marked = ranked.withColumn("altered", hit).checkpoint(eager=True)
+    marked = stage(ranked.withColumn("altered", hit), "duplicate-keys")
     kept = number_rows(marked.filter(~F.col("altered")).select(order, key), order, out="__k")
     altered = number_rows(marked.filter(F.col("altered")).select(order, "__r"), order, out="__q")
     target = altered.withColumn(

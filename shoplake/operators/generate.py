@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.draws import uniform, uniform_int, weighted_choice
-from shoplake.operators.numbering import number_rows
+from shoplake.operators.numbering import SMALL_INPUT_ROWS, number_rows
+from shoplake.session import stage
 from shoplake.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # Payment methods and their weights in generated orders.
@@ -90,14 +91,18 @@ def numbered_catalog(dim: DataFrame, key: str, columns: list[str] | tuple = ())
 
     Rows with a NULL key are left out; if a key repeats, one row is kept.
     """
-    values = dim.select(key, *columns).filter(F.col(key).isNotNull()).dropDuplicates([key])
+    values = stage(dim.select(key, *columns).filter(F.col(key).isNotNull()).dropDuplicates([key]),
+                   "catalog")
+    size = values.count()
     if dict(values.dtypes)[key] in ("bigint", "int", "smallint", "tinyint"):
-        rows = number_rows(values, key, out="__idx", materialize=True)
+        rows = number_rows(values, key, out="__idx")
     else:
         rows = number_rows(values.withColumn("__h", F.xxhash64(key)), "__h", tiebreak=[key],
-                           out="__idx", materialize=True).drop("__h")
-    rows = rows.checkpoint(eager=True)
-    return NumberedCatalog(rows, rows.count())
+                           out="__idx").drop("__h")
+    # Numbering a small staged catalog is cheap to repeat; a large one is stored.
+    if size > SMALL_INPUT_ROWS:
+        rows = stage(rows, "numbered-catalog")
+    return NumberedCatalog(rows, size)
 
 
 def draw_from(orders: DataFrame, catalog: NumberedCatalog, seed: int, tag: str,
@@ -181,8 +186,8 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                       "Mixed": ((1, 3), (1, 3), (1, 2))}
     ids = order_ids(spark, n, first_order_id)
     typed = assign_types_by_quota(ids, n, settings.type_shares, seed)
-    typed = assign_order_dates(assign_payment_methods(typed, seed), seed, settings.start,
-                               settings.end).checkpoint(eager=True)
+    typed = stage(assign_order_dates(assign_payment_methods(typed, seed), seed, settings.start,
+                                     settings.end), "generated-orders")
     headers = draw_from(typed, numbered_catalog(customers, "customer_id"), seed, "customer")
     part_catalog = numbered_catalog(
         parts.select("sku", F.col("name").alias("part_description"), F.col("price").alias("unit_price")),

@@ -16,7 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import stage
+
 DEFAULT_BUCKETS = 1024
+# Inputs proven to hold at most this many rows are numbered by a plain
+# row_number() window: one small sort costs less than the two-level plan.
+SMALL_INPUT_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
@@ -33,14 +38,20 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
 
     The input is read three times (value range, bucket counts, numbering).
     Pass ``materialize`` when it is an expensive plan or itself the output of
-    a numbering: it is then checkpointed to ``spark.checkpoint.dir`` first,
+    a numbering: it is then staged under ``spark.checkpoint.dir`` first,
     so the lineage runs once, every pass sees the same rows, and numberings
     that feed each other do not multiply the plan.
     """
     part = list(partition_by)
-    if materialize:
-        df = df.checkpoint(eager=True)
     o = F.col(order_by)
+    if materialize:
+        df = stage(df, "numbering-input")
+        # Counting the staged Parquet reads only its footers.
+        if df.count() <= SMALL_INPUT_ROWS:
+            w = Window.partitionBy(*part).orderBy(
+                o.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
+            numbered = df.withColumn(out, F.row_number().over(w).cast("bigint"))
+            return numbered.withColumn(out, F.col(out) + offset) if offset is not None else numbered
     bounds = df.groupBy(*part).agg(F.min(order_by).alias("__lo"), F.max(order_by).alias("__hi"))
     # In double arithmetic: the range may span the whole long domain (hashes),
     # and a monotone map of the value is all the bucketing needs.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is written for.  Adaptive execution
 # coalesces small shuffle partitions, splits skewed join partitions and turns
@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -50,3 +51,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one run of one job."""
     return f"{shared_dir(spark)}/shoplake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder under ``spark.checkpoint.dir`` and
+    read it back: the lineage is cut and later passes read stored rows.
+
+    Unlike ``checkpoint()``, which computes its input once for the action
+    and again for the write, this computes it once.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

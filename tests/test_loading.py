@@ -57,3 +57,13 @@ def test_load_customers_outcomes(spark, sf001):
         F.max("customer_id")).first()[0]
     assert ins["customer_id"].min() > stored_max
     assert out[out.outcome == "skipped"]["customer_id"].isna().all()
+
+
+@pytest.mark.parametrize("small", [0, 10**9])
+def test_numbering_paths_agree(spark, monkeypatch, small):
+    import shoplake.operators.numbering as numbering
+    monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", small)
+    df = spark.range(0, 5000).select((F.col("id") % 4).alias("g"), (F.col("id") * 7919 % 10007).alias("k"))
+    out = number_rows(df, "k", partition_by=["g"], out="n", offset=F.lit(100), materialize=True).toPandas()
+    for _, grp in out.groupby("g"):
+        assert list(grp.sort_values("k")["n"]) == list(range(101, 101 + len(grp)))
