@@ -46,7 +46,7 @@ def assign_types_by_quota(orders: DataFrame, n: int, shares: dict[str, Decimal],
     """Exact type counts: int(n x share) for every type but the last, which
     takes the remainder; which order gets which type is a seeded shuffle."""
     ranked = number_rows(orders.withColumn("__u", uniform(seed, "order_type", "order_id")),
-                         "__u", tiebreak=["order_id"], out="__rank")
+                         "__u", tiebreak=["order_id"], out="__rank", size=n)
     types = list(shares)
     bound = 0
     expr = None
@@ -95,10 +95,10 @@ def numbered_catalog(dim: DataFrame, key: str, columns: list[str] | tuple = ())
                    "catalog")
     size = values.count()
     if dict(values.dtypes)[key] in ("bigint", "int", "smallint", "tinyint"):
-        rows = number_rows(values, key, out="__idx")
+        rows = number_rows(values, key, out="__idx", size=size)
     else:
         rows = number_rows(values.withColumn("__h", F.xxhash64(key)), "__h", tiebreak=[key],
-                           out="__idx").drop("__h")
+                           out="__idx", size=size).drop("__h")
     # Numbering a small staged catalog is cheap to repeat; a large one is stored.
     if size > SMALL_INPUT_ROWS:
         rows = stage(rows, "numbered-catalog")

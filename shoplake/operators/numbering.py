@@ -27,7 +27,7 @@ SMALL_INPUT_ROWS = 200_000
 def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                 tiebreak: Sequence[str] = (), out: str = "row_no",
                 offset: Column | None = None, buckets: int = DEFAULT_BUCKETS,
-                materialize: bool = False) -> DataFrame:
+                materialize: bool = False, size: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group of ``partition_by``, in ``order_by`` order.
 
     ``order_by`` must be numeric; ``tiebreak`` columns complete the order
@@ -40,18 +40,20 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     Pass ``materialize`` when it is an expensive plan or itself the output of
     a numbering: it is then staged under ``spark.checkpoint.dir`` first,
     so the lineage runs once, every pass sees the same rows, and numberings
-    that feed each other do not multiply the plan.
+    that feed each other do not multiply the plan.  ``size``, when the
+    caller has counted the input, lets a small input take a single sort.
     """
     part = list(partition_by)
     o = F.col(order_by)
     if materialize:
         df = stage(df, "numbering-input")
         # Counting the staged Parquet reads only its footers.
-        if df.count() <= SMALL_INPUT_ROWS:
-            w = Window.partitionBy(*part).orderBy(
-                o.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
-            numbered = df.withColumn(out, F.row_number().over(w).cast("bigint"))
-            return numbered.withColumn(out, F.col(out) + offset) if offset is not None else numbered
+        size = df.count()
+    if size is not None and size <= SMALL_INPUT_ROWS:
+        w = Window.partitionBy(*part).orderBy(
+            o.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
+        numbered = df.withColumn(out, F.row_number().over(w).cast("bigint"))
+        return numbered.withColumn(out, F.col(out) + offset) if offset is not None else numbered
     bounds = df.groupBy(*part).agg(F.min(order_by).alias("__lo"), F.max(order_by).alias("__hi"))
     # In double arithmetic: the range may span the whole long domain (hashes),
     # and a monotone map of the value is all the bucketing needs.
