@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.model import CURATION_SPECS
+from shoplake.model import CURATION_SPECS, raw_schema
 from shoplake.operators.curate import curate
 from shoplake.sources.snapshots import read_raw
 
@@ -16,20 +16,31 @@ DEFAULT_RUN_TS = "2025-01-01 00:00:00"
 
 
 class SalesLake:
-    """Raw tables of a source folder and their curated first loads.
-
-    Curated tables are plans, not copies: each report asks only for the
-    columns it needs and Catalyst prunes the rest down to the scan.
+    """Raw tables of a source folder and their curated tables.
+
+    Without ``curated_dir`` a curated table is the first load computed from
+    the raw table; choosing the row per key compares every column, so that
+    plan reads them all.  With ``curated_dir`` (a folder holding the tables
+    written by the curation jobs, one sub-folder per table) reports read the
+    stored tables, and Catalyst prunes columns and year/month partitions
+    down to the scan.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 run_ts: dt.datetime | str | None = DEFAULT_RUN_TS):
+                 run_ts: dt.datetime | str | None = DEFAULT_RUN_TS, curated_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.run_ts = run_ts
+        self.curated_dir = curated_dir
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, table)
 
     def curated(self, table: str) -> DataFrame:
-        return curate(self.raw(table), CURATION_SPECS[table], self.run_ts)
+        spec = CURATION_SPECS[table]
+        if self.curated_dir is None:
+            return curate(self.raw(table), spec, self.run_ts)
+        empty = self.spark.createDataFrame([], raw_schema(table))
+        schema = curate(empty, spec, self.run_ts).schema
+        return (self.spark.read.schema(schema).parquet(f"{self.curated_dir.rstrip('/')}/{table}")
+                .select(*schema.fieldNames()))

@@ -52,3 +52,29 @@ def test_upsert_replaces_and_keeps(spark, tmp_path):
     assert got == [(1, 1), (2, 5), (3, 1)]
     with pytest.raises(ValueError):
         curation.run_curation(spark, "service_parts", str(second), run1.path, stored_path=run1.path)
+
+
+def test_reports_on_stored_tables_prune_partitions(spark, sf001):
+    """Reports over the stored curated tables give the same rows, and a month
+    window reads only the matching partitions."""
+    from shoplake.plans import reports
+    from shoplake.plans.lake import SalesLake
+    from shoplake.session import new_run_dir
+    root = new_run_dir(spark, "stored-lake")
+    curation.curate_all(spark, sf001, root, register=False)
+    stored = SalesLake(spark, sf001, curated_dir=root)
+    fresh = SalesLake(spark, sf001)
+    a = reports.monthly(stored.curated("sales_order"), "2023-01", "2023-03")
+    b = reports.monthly(fresh.curated("sales_order"), "2023-01", "2023-03")
+    assert sorted(a.collect()) == sorted(b.collect()) and a.count() == 3
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        a.explain()
+    scan = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
+    assert scan and "year" in scan[0].split("PartitionFilters")[1]
+    s1 = reports.order_summary(stored.curated("sales_order"), stored.curated("sales_order_parts"),
+                               stored.curated("sales_order_services"))
+    s2 = reports.sales_order_summary(spark, sf001)
+    assert s1.exceptAll(s2).count() == 0 and s2.exceptAll(s1).count() == 0
