@@ -541,7 +541,7 @@ SELECT (SELECT COUNT(DISTINCT state) FROM c_customers) AS distinct_states,
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of each reference table as given, sorted by table name."""
+    """Rows of the catalog, customer and bill-of-materials tables as given, sorted by name."""
     lake = SalesLake(spark, source_dir)
     counts = None
     for t in sorted(["auto_parts", "customers", "service", "service_parts"]):
