@@ -256,3 +256,27 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                              "labor_minutes", "labor_cost", "parts_cost", "line_total", "vehicle_id",
                              "technician_id", "service_status", F.col("order_date").alias("created_at")))
     return headers, part_lines, service_lines
+
+
+def generate_catalogs(spark: SparkSession, customers: int = 1149, parts: int = 400, services: int = 110,
+                      seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Invented catalogs for load tests without a source database.
+
+    Customer ids 1..customers; parts ``PART-0001``, ``Auto Part 1``, ... priced
+    5.00 to 500.00; services ``SVC-001``, ``Service 1``, ... of 30 to 480
+    labor minutes costing 50.00 to 500.00.  Prices are whole cents drawn
+    uniformly per row from the seed.
+    """
+    cust = spark.range(1, customers + 1).select(F.col("id").alias("customer_id"))
+    part_rows = spark.range(1, parts + 1).select(
+        F.format_string("PART-%04d", "id").alias("sku"),
+        F.format_string("Auto Part %d", "id").alias("name"),
+        (uniform_int(500, 50000, seed, "part_price", "id").cast("decimal(12,0)") / F.lit(Decimal(100)))
+        .cast("decimal(10,2)").alias("price"))
+    service_rows = spark.range(1, services + 1).select(
+        F.format_string("SVC-%03d", "id").alias("serviceid"),
+        F.format_string("Service %d", "id").alias("service"),
+        uniform_int(30, 480, seed, "labor_minutes", "id").cast("int").alias("labor_minutes"),
+        (uniform_int(5000, 50000, seed, "labor_cost", "id").cast("decimal(12,0)") / F.lit(Decimal(100)))
+        .cast("decimal(10,2)").alias("labor_cost"))
+    return cust, part_rows, service_rows

@@ -148,3 +148,15 @@ def test_dirty_feed_cleanses_back(spark, sf001):
         "missing_customer_id", "missing_order_date", "missing_invoice_number", "missing_payment_method",
         "missing_subtotal", "missing_tax", "bad_order_date", "negative_subtotal", "negative_total_amount",
         "future_date", "past_date", "duplicate_order_id"}
+
+
+def test_invented_catalogs_feed_the_generator(spark):
+    cust, parts, services = gen.generate_catalogs(spark, customers=50, parts=40, services=11, seed=3)
+    p = parts.toPandas()
+    assert p.sku.iloc[0] == "PART-0001" and p.sku.is_unique and len(p) == 40
+    assert p.price.between(Decimal("5.00"), Decimal("500.00")).all()
+    s = services.toPandas()
+    assert s.serviceid.iloc[10] == "SVC-011" and s.labor_minutes.between(30, 480).all()
+    assert s.labor_cost.between(Decimal("50.00"), Decimal("500.00")).all()
+    heads, lines, svc_lines = gen.generate_orders(spark, 300, cust, parts, services, gen.OrderSettings(seed=3))
+    assert heads.count() == 300 and lines.join(parts, "sku", "left_anti").count() == 0
