@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplake.model import CURATION_SPECS, SOURCE_TABLES, raw_schema
 from shoplake.operators.curate import curate, upsert
 from shoplake.plans.lake import DEFAULT_RUN_TS
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, run_concurrently
 from shoplake.sources.snapshots import raw_path, read_parquet
 from shoplake.sources.tables import register_table, write_table
 
@@ -142,10 +142,18 @@ def curate_order_services(spark: SparkSession, source_dir: str,
 def curate_all(spark: SparkSession, source_dir: str, out_root: str,
                run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
                register: bool = True) -> list[CurationRun]:
-    """Run the seven curation jobs as first loads into ``out_root/<table>``."""
-    return [run_curation(spark, t, raw_path(source_dir, t), f"{out_root}/{t}", run_ts,
-                         register_as=t if register else None)
-            for t in SOURCE_TABLES]
+    """Run the seven curation jobs as first loads into ``out_root/<table>``.
+
+    The jobs are independent and are submitted together; the tables are
+    registered once all are written.
+    """
+    runs = run_concurrently({t: (lambda t=t: run_curation(spark, t, raw_path(source_dir, t),
+                                                          f"{out_root}/{t}", run_ts))
+                             for t in SOURCE_TABLES})
+    if register:
+        for t in SOURCE_TABLES:
+            register_table(spark, t, runs[t].path, CURATION_SPECS[t].partition_by)
+    return [runs[t] for t in SOURCE_TABLES]
 
 
 def load_counts(spark: SparkSession, source_dir: str,

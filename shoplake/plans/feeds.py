@@ -11,7 +11,7 @@ from shoplake.operators import cleanse, invoices, loading
 from shoplake.operators.curate import run_timestamp
 from shoplake.operators.numbering import number_rows
 from shoplake.plans.lake import DEFAULT_RUN_TS, SalesLake
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, run_concurrently
 
 DEFAULT_SAMPLE_SIZE = 1150
 DEFAULT_SEED = 20240607
@@ -390,12 +390,16 @@ def ingest_order_feed(spark: SparkSession, source_dir: str,
         lake.raw("order_feed"), lake.raw("order_part_feed"), lake.raw("order_service_feed"),
         stored["sales_order"], stored["sales_order_parts"], stored["sales_order_services"], run_ts)
     out = new_run_dir(spark, "ingested")
-    for table, rows in [("sales_order", heads), ("sales_order_parts", parts),
-                        ("sales_order_services", services)]:
+    batches = {"sales_order": heads, "sales_order_parts": parts, "sales_order_services": services}
+
+    def load(table: str) -> None:
         spec = CURATION_SPECS[table]
-        merged = upsert(lake.curated(table), curate(rows, spec, run_ts), spec.key)
+        merged = upsert(lake.curated(table), curate(batches[table], spec, run_ts), spec.key)
         write_table(merged, f"{out}/{table}", spec.partition_by, sort_by=spec.key)
-        register_table(spark, table, f"{out}/{table}", spec.partition_by)
+
+    run_concurrently({t: (lambda t=t: load(t)) for t in batches})
+    for table in batches:
+        register_table(spark, table, f"{out}/{table}", CURATION_SPECS[table].partition_by)
     curated = spark.table("sales_order")
     return curated.join(heads.select("order_id"), "order_id", "left_semi").select(
         *lake.curated("sales_order").columns)

@@ -13,7 +13,7 @@ from shoplake.operators.numbering import number_rows
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.lakeops import orders_as_feed_text
 from shoplake.plans.quality import manifest_row, write_manifest
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, run_concurrently
 from shoplake.sources.text import read_csv_text, write_csv_text
 
 DEFAULT_SEED = 42
@@ -219,18 +219,22 @@ def generate_order_feed(spark: SparkSession, source_dir: str, seed: int = DEFAUL
         spark, n, customers, parts, services, gen.OrderSettings(seed=seed))
     out = new_run_dir(spark, "order-feed")
     # The clean batch is stored once; the manifest and the dirty feeds read it.
-    clean = {}
-    for name, df in [("orders", headers), ("parts", part_lines), ("services", service_lines)]:
-        df.write.parquet(f"{out}/clean/{name}")
-        clean[name] = spark.read.schema(df.schema).parquet(f"{out}/clean/{name}")
-    write_manifest(manifest_row(clean["orders"], clean["parts"], clean["services"]), f"{out}/manifest",
-                   files={"orders": "sales_orders", "parts": "sales_order_parts",
-                          "services": "sales_order_services"})
-    write_csv_text(dirty_header_feed(headers_as_feed_text(clean["orders"]), seed), f"{out}/sales_orders")
-    write_csv_text(dirty_part_feed(lines_as_feed_text(clean["parts"], PART_FEED_COLUMNS), seed),
-                   f"{out}/sales_order_parts")
-    write_csv_text(dirty_service_feed(lines_as_feed_text(clean["services"], SERVICE_FEED_COLUMNS), seed),
-                   f"{out}/sales_order_services")
+    generated = {"orders": headers, "parts": part_lines, "services": service_lines}
+    run_concurrently({n: (lambda n=n: generated[n].write.parquet(f"{out}/clean/{n}")) for n in generated})
+    clean = {n: spark.read.schema(df.schema).parquet(f"{out}/clean/{n}") for n, df in generated.items()}
+    run_concurrently({
+        "manifest": lambda: write_manifest(
+            manifest_row(clean["orders"], clean["parts"], clean["services"]), f"{out}/manifest",
+            files={"orders": "sales_orders", "parts": "sales_order_parts", "services": "sales_order_services"}),
+        "orders": lambda: write_csv_text(dirty_header_feed(headers_as_feed_text(clean["orders"]), seed),
+                                         f"{out}/sales_orders"),
+        "parts": lambda: write_csv_text(
+            dirty_part_feed(lines_as_feed_text(clean["parts"], PART_FEED_COLUMNS), seed),
+            f"{out}/sales_order_parts"),
+        "services": lambda: write_csv_text(
+            dirty_service_feed(lines_as_feed_text(clean["services"], SERVICE_FEED_COLUMNS), seed),
+            f"{out}/sales_order_services"),
+    })
     text = read_csv_text(spark, f"{out}/sales_orders", ORDER_FEED_COLUMNS + ["line_no"])
     return text.withColumn("line_no", F.col("line_no").cast("bigint"))
 
