@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.draws import uniform, uniform_int, weighted_choice
 from shoplake.operators.numbering import SMALL_INPUT_ROWS, number_rows
-from shoplake.session import stage
+from shoplake.session import run_concurrently, stage
 from shoplake.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 # Payment methods and their weights in generated orders.
@@ -185,16 +185,22 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
     types = types or {"Parts": ((1, 5), (1, 5), None), "Service": (None, None, (1, 3)),
                       "Mixed": ((1, 3), (1, 3), (1, 2))}
     ids = order_ids(spark, n, first_order_id)
-    typed = assign_types_by_quota(ids, n, settings.type_shares, seed)
-    typed = stage(assign_order_dates(assign_payment_methods(typed, seed), seed, settings.start,
-                                     settings.end), "generated-orders")
-    headers = draw_from(typed, numbered_catalog(customers, "customer_id"), seed, "customer")
-    part_catalog = numbered_catalog(
-        parts.select("sku", F.col("name").alias("part_description"), F.col("price").alias("unit_price")),
-        "sku", ["part_description", "unit_price"])
-    service_catalog = numbered_catalog(
-        services.select("serviceid", F.col("service").alias("service_description"), "labor_minutes",
-                        "labor_cost"), "serviceid", ["service_description", "labor_minutes", "labor_cost"])
+    skeleton = assign_order_dates(assign_payment_methods(
+        assign_types_by_quota(ids, n, settings.type_shares, seed), seed), seed, settings.start, settings.end)
+    # The order skeleton and the three catalogs are staged at the same time.
+    staged = run_concurrently({
+        "orders": lambda: stage(skeleton, "generated-orders"),
+        "customers": lambda: numbered_catalog(customers, "customer_id"),
+        "parts": lambda: numbered_catalog(
+            parts.select("sku", F.col("name").alias("part_description"), F.col("price").alias("unit_price")),
+            "sku", ["part_description", "unit_price"]),
+        "services": lambda: numbered_catalog(
+            services.select("serviceid", F.col("service").alias("service_description"), "labor_minutes",
+                            "labor_cost"), "serviceid", ["service_description", "labor_minutes", "labor_cost"]),
+    })
+    typed = staged["orders"]
+    headers = draw_from(typed, staged["customers"], seed, "customer")
+    part_catalog, service_catalog = staged["parts"], staged["services"]
 
     part_lines = None
     service_lines = None
@@ -244,13 +250,13 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                        "created_at", "updated_at"))
     dates = typed.select("order_id", "order_date")
     part_lines = (number_rows(part_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                              offset=F.lit(first_line_id - 1), materialize=True)
+                              offset=F.lit(first_line_id - 1))
                   .join(dates, "order_id")
                   .select("line_item_id", "order_id", F.lit(None).cast("int").alias("part_id"), "sku",
                           "part_description", "quantity", "unit_price", "line_total",
                           F.col("order_date").alias("created_at")))
     service_lines = (number_rows(service_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                                 offset=F.lit(first_line_id - 1), materialize=True)
+                                 offset=F.lit(first_line_id - 1))
                      .join(dates, "order_id")
                      .select("line_item_id", "order_id", "serviceid", "service_description", "quantity",
                              "labor_minutes", "labor_cost", "parts_cost", "line_total", "vehicle_id",
