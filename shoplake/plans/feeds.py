@@ -65,6 +65,26 @@ def cleanse_service_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cleanse_job(spark, typed, "service-feed")
 
 
+def feed_counts(typed: dict[str, DataFrame]) -> DataFrame:
+    """(feed_name, lines, clean, quarantined) per cleansed feed, one pass each."""
+    parts = [df.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("quarantined")).alias("clean"),
+                    F.count_if("quarantined").alias("quarantined")).select(F.lit(name).alias("feed_name"), "*")
+             for name, df in typed.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def feed_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines read, clean and quarantined in each of the three order feeds."""
+    lake = SalesLake(spark, source_dir)
+    return feed_counts({
+        "order_feed": cleanse.typed_order_feed(lake.raw("order_feed")),
+        "order_part_feed": cleanse.typed_part_feed(lake.raw("order_part_feed")),
+        "order_service_feed": cleanse.typed_service_feed(lake.raw("order_service_feed"))})
+
+
 def headers_with_defaults(clean: DataFrame, run_ts) -> DataFrame:
     """Clean feed headers shaped as order rows.
 
@@ -403,3 +423,11 @@ def ingest_order_feed(spark: SparkSession, source_dir: str,
     curated = spark.table("sales_order")
     return curated.join(heads.select("order_id"), "order_id", "left_semi").select(
         *lake.curated("sales_order").columns)
+
+FEED_LOAD_COUNTS_SQL = (
+    "SELECT 'order_feed' AS feed_name, COUNT(*) AS lines, count_if(NOT quarantined) AS clean, "
+    "count_if(quarantined) AS quarantined FROM (" + CLEANSE_ORDER_FEED_SQL + ")\nUNION ALL "
+    "SELECT 'order_part_feed', COUNT(*), count_if(NOT quarantined), count_if(quarantined) FROM ("
+    + CLEANSE_PART_FEED_SQL + ")\nUNION ALL "
+    "SELECT 'order_service_feed', COUNT(*), count_if(NOT quarantined), count_if(quarantined) FROM ("
+    + CLEANSE_SERVICE_FEED_SQL + ")\n")

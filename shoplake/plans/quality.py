@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import math
 from decimal import Decimal
 from functools import reduce
 
@@ -90,6 +88,30 @@ def check_line_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts.unionByName(services)
 
 
+def rule_failure_counts(orders: DataFrame, parts: DataFrame, services: DataFrame) -> DataFrame:
+    """(table_name, rule, failures) for every row rule of the three order tables.
+
+    One aggregate per table counts all of its rules in a single pass; rules
+    nobody breaks are listed with 0.
+    """
+    def per_table(df: DataFrame, table: str, rules) -> DataFrame:
+        made = _rules(rules)
+        agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in made.items()])
+        stack = ", ".join(f"'{table}', '{name}', `{name}`" for name in made)
+        return agg.selectExpr(f"stack({len(made)}, {stack}) AS (table_name, rule, failures)")
+    return reduce(DataFrame.unionByName, [
+        per_table(orders, "sales_order", ORDER_RULES),
+        per_table(parts, "sales_order_parts", PART_LINE_RULES),
+        per_table(services, "sales_order_services", SERVICE_LINE_RULES)])
+
+
+def rule_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many raw order headers, parts lines and service lines break each row rule."""
+    lake = SalesLake(spark, source_dir)
+    return rule_failure_counts(lake.raw("sales_order"), lake.raw("sales_order_parts"),
+                               lake.raw("sales_order_services"))
+
+
 # Declared primary and unique keys of the source tables.
 DECLARED_KEYS = [
     ("sales_order", ["order_id"]), ("sales_order", ["invoice_number"]),
@@ -510,3 +532,33 @@ SELECT issue, CAST(count AS BIGINT) AS count FROM (
            FROM o, p, s)
   ON COLUMNS(*) INTO NAME issue VALUE count)
 """
+
+RULE_FAILURES_SQL = """
+SELECT * FROM (UNPIVOT (
+  SELECT 'sales_order' AS table_name,
+    count_if(customer_id IS NULL) AS customer_id_null, count_if(order_date IS NULL) AS order_date_null,
+    count_if(invoice_number IS NULL) AS invoice_number_null, count_if(total_amount IS NULL) AS total_amount_null,
+    count_if(order_type NOT IN ('Parts', 'Service', 'Mixed')) AS order_type_invalid,
+    count_if(length(invoice_number) > 50) AS invoice_number_too_long,
+    count_if(length(payment_method) > 50) AS payment_method_too_long,
+    count_if(length(status) > 50) AS status_too_long, count_if(length(order_type) > 20) AS order_type_too_long
+  FROM sales_order) ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE failures)
+UNION ALL
+SELECT * FROM (UNPIVOT (
+  SELECT 'sales_order_parts' AS table_name,
+    count_if(order_id IS NULL) AS order_id_null, count_if(quantity IS NULL) AS quantity_null,
+    count_if(unit_price IS NULL) AS unit_price_null, count_if(line_total IS NULL) AS line_total_null,
+    count_if(quantity <= 0) AS quantity_not_positive, count_if(length(sku) > 50) AS sku_too_long,
+    count_if(length(part_description) > 200) AS part_description_too_long
+  FROM sales_order_parts) ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE failures)
+UNION ALL
+SELECT * FROM (UNPIVOT (
+  SELECT 'sales_order_services' AS table_name,
+    count_if(order_id IS NULL) AS order_id_null, count_if(serviceid IS NULL) AS serviceid_null,
+    count_if(labor_minutes IS NULL) AS labor_minutes_null, count_if(labor_cost IS NULL) AS labor_cost_null,
+    count_if(line_total IS NULL) AS line_total_null, count_if(quantity <= 0) AS quantity_not_positive,
+    count_if(length(serviceid) > 50) AS serviceid_too_long,
+    count_if(length(service_status) > 50) AS service_status_too_long,
+    count_if(length(service_description) > 200) AS service_description_too_long
+  FROM sales_order_services) ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE failures)
+"""

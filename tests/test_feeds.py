@@ -14,6 +14,7 @@ CASES = [
     (f.assign_invoice_numbers, f.ASSIGN_INVOICE_NUMBERS_SQL),
     (f.assign_line_ids, f.ASSIGN_LINE_IDS_SQL),
     (f.insert_new_customers, f.INSERT_NEW_CUSTOMERS_SQL),
+    (f.feed_load_counts, f.FEED_LOAD_COUNTS_SQL),
 ]
 
 

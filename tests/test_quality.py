@@ -12,6 +12,7 @@ CASES = [
     (q.check_unique, q.CHECK_UNIQUE_SQL),
     (q.check_references, q.CHECK_REFERENCES_SQL),
     (q.profile_issues, q.PROFILE_ISSUES_SQL),
+    (q.rule_failures, q.RULE_FAILURES_SQL),
 ]
 
 
