@@ -59,10 +59,9 @@ def choose_new_customers(lines: DataFrame, stored: DataFrame) -> DataFrame:
     emails = stored.select("email").filter(F.col("email").isNotNull()).distinct()
     fresh = lines.filter(storable()).join(emails, "email", "left_anti")
     winners = mark_repeats(fresh, "email", "line_no", "__repeat").filter(~F.col("__repeat"))
-    top = stored.agg(F.coalesce(F.max("customer_id"), F.lit(0)).cast("bigint").alias("__max_id"))
-    numbered = number_rows(winners.crossJoin(F.broadcast(top)), "line_no", out="customer_id",
-                           offset=F.col("__max_id"), materialize=True)
-    return numbered.drop("__repeat", "__max_id")
+    top = stored.agg(F.coalesce(F.max("customer_id"), F.lit(0)).cast("bigint")).scalar()
+    numbered = number_rows(winners, "line_no", out="customer_id", offset=top, materialize=True)
+    return numbered.drop("__repeat")
 
 
 def as_customer_rows(inserted: DataFrame, run_ts: Column) -> DataFrame:

@@ -66,7 +66,8 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     if part:
         tagged = df.join(F.broadcast(bounds), part, "left")
     else:
-        tagged = df.crossJoin(F.broadcast(bounds))
+        whole = bounds.select(F.struct("__lo", "__hi")).scalar()
+        tagged = df.withColumns({"__lo": whole.getField("__lo"), "__hi": whole.getField("__hi")})
     tagged = tagged.withColumn("__bucket", bucket).drop("__lo", "__hi")
     counts = tagged.groupBy(*part, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     w_running = Window.partitionBy(*part).orderBy("__bucket").rowsBetween(

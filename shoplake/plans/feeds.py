@@ -122,9 +122,8 @@ def assign_invoice_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 def next_ids(lines: DataFrame, stored: DataFrame, stored_key: str, out: str,
              order: str = "line_no") -> DataFrame:
     """Gapless ids for ``lines`` by ``order``, after the highest stored id."""
-    top = stored.agg(F.coalesce(F.max(stored_key), F.lit(0)).cast("bigint").alias("__max_id"))
-    return number_rows(lines.crossJoin(F.broadcast(top)), order, out=out,
-                       offset=F.col("__max_id"), materialize=True).drop("__max_id")
+    top = stored.agg(F.coalesce(F.max(stored_key), F.lit(0)).cast("bigint")).scalar()
+    return number_rows(lines, order, out=out, offset=top, materialize=True)
 
 
 def assign_line_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shoplake.functions.money import parse_integer
 from shoplake.functions.text import is_blank
 from shoplake.operators import quality as q
 from shoplake.plans.lake import SalesLake
-from shoplake.plans.reports import amount_stats
+from shoplake.plans.reports import amount_stat_columns
 from shoplake.session import new_run_dir
 
 # --------------------------------------------------------------------------
@@ -205,7 +205,10 @@ def issue_profile(orders: DataFrame, parts: DataFrame, services: DataFrame) -> D
     s = services.agg(
         _sum_if(["labor_cost", "parts_cost", "line_total"], lambda c: c.contains(",")).alias("s_commas"),
         _sum_if(["labor_cost", "parts_cost", "line_total"], lambda c: c.contains("$")).alias("s_dollars"))
-    wide = (o.crossJoin(p).crossJoin(s)
+    p_row = p.select(F.struct("*")).scalar()
+    s_row = s.select(F.struct("*")).scalar()
+    wide = (o.select("*", *[p_row.getField(c).alias(c) for c in p.columns],
+                     *[s_row.getField(c).alias(c) for c in s.columns])
             .withColumn("formatted_numbers", F.col("o_commas") + F.col("p_commas") + F.col("s_commas"))
             .withColumn("currency_symbols", F.col("o_dollars") + F.col("p_dollars") + F.col("s_dollars"))
             .withColumn("negative_amounts", F.col("o_negative") + F.col("p_negative")))
@@ -231,16 +234,17 @@ def expected_issue_counts(total: F.Column, rates: dict[str, Decimal] = EXPECTED_
 def manifest_row(orders: DataFrame, parts: DataFrame, services: DataFrame,
                  rates: dict[str, Decimal] = EXPECTED_ISSUE_RATES) -> DataFrame:
     """The one-row manifest: counts, type mix, revenue statistics, expected issues."""
+    # The type mix is a handful of rows, gathered into one map.
     by_type = (orders.filter(F.col("order_type").isNotNull()).groupBy("order_type")
                .agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.map_from_entries(F.collect_list(F.struct("order_type", "n"))).alias("orders_by_type")))
-    counts = (orders.agg(F.count(F.lit(1)).alias("total_orders"))
-              .crossJoin(parts.agg(F.count(F.lit(1)).alias("parts_line_items")))
-              .crossJoin(services.agg(F.count(F.lit(1)).alias("service_line_items"))))
-    return (counts.crossJoin(by_type).crossJoin(amount_stats(orders))
-            .withColumn("orders_by_type", F.coalesce(
-                "orders_by_type", F.create_map().cast("map<string,bigint>")))
-            .withColumn("expected_issues", expected_issue_counts(F.col("total_orders"), rates)))
+               .agg(F.map_from_entries(F.collect_list(F.struct("order_type", "n")))).scalar())
+    row = orders.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        parts.agg(F.count(F.lit(1))).scalar().alias("parts_line_items"),
+        services.agg(F.count(F.lit(1))).scalar().alias("service_line_items"),
+        F.coalesce(by_type, F.create_map().cast("map<string,bigint>")).alias("orders_by_type"),
+        *amount_stat_columns())
+    return row.withColumn("expected_issues", expected_issue_counts(F.col("total_orders"), rates))
 
 
 def build_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,9 +297,9 @@ def reconcile(expected: DataFrame, actual: DataFrame, lines: DataFrame) -> DataF
     within = |actual - expected| <= 3 sqrt(N rate (1 - rate)) + 1, N the
     number of order-feed lines.  Issues missing on one side count 0.
     """
-    n = lines.agg(F.count(F.lit(1)).alias("__n"))
     tracked = actual.join(expected.select("issue"), "issue", "left_semi")
-    both = expected.join(tracked, "issue", "full").crossJoin(n)
+    both = expected.join(tracked, "issue", "full").withColumn(
+        "__n", lines.agg(F.count(F.lit(1))).scalar())
     rate = F.coalesce(F.col("rate"), F.lit(0.0))
     bound = F.lit(3.0) * F.sqrt(F.col("__n") * rate * (F.lit(1.0) - rate)) + F.lit(1.0)
     expected_n = F.coalesce("expected", F.lit(0)).cast("bigint")

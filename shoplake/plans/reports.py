@@ -390,13 +390,17 @@ SELECT order_type, COUNT(*) AS order_count FROM c_sales_order GROUP BY order_typ
 """
 
 
+def amount_stat_columns() -> list[Column]:
+    """Aggregates of total_amount: sum, mean (half up to 6 decimals), min, max."""
+    return [_money_sum("total_amount").alias("total_revenue"),
+            F.avg("total_amount").cast("decimal(16,6)").alias("avg_order_value"),
+            F.min("total_amount").alias("min_order"),
+            F.max("total_amount").alias("max_order")]
+
+
 def amount_stats(orders: DataFrame) -> DataFrame:
     """Sum, mean (half up to 6 decimals), min and max of total_amount."""
-    return orders.agg(
-        _money_sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").cast("decimal(16,6)").alias("avg_order_value"),
-        F.min("total_amount").alias("min_order"),
-        F.max("total_amount").alias("max_order"))
+    return orders.agg(*amount_stat_columns())
 
 
 def revenue_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -523,9 +527,9 @@ SELECT customer_id, first_name, last_name, email, city, state FROM c_customers O
 
 
 def spread(customers: DataFrame, service: DataFrame) -> DataFrame:
-    states = customers.agg(F.count_distinct("state").alias("distinct_states"))
-    categories = service.agg(F.count_distinct("category").alias("distinct_categories"))
-    return states.crossJoin(categories)
+    categories = service.agg(F.count_distinct("category")).scalar()
+    return customers.agg(F.count_distinct("state").alias("distinct_states"),
+                         categories.alias("distinct_categories"))
 
 
 def distinct_spread(spark: SparkSession, source_dir: str) -> DataFrame:
