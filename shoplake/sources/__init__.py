@@ -1,8 +1,8 @@
 """Readers and writers for snapshots, CSV feeds, databases and curated tables."""
 
 from shoplake.sources.snapshots import read_raw, raw_path
-from shoplake.sources.text import read_csv_text, write_csv_text
+from shoplake.sources.text import read_csv_feed, read_csv_text, write_csv_text
 from shoplake.sources.tables import register_table, write_table
 
-__all__ = ["read_raw", "raw_path", "read_csv_text", "write_csv_text",
+__all__ = ["read_raw", "raw_path", "read_csv_feed", "read_csv_text", "write_csv_text",
            "register_table", "write_table"]
