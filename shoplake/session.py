@@ -21,6 +21,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster.  Shuffle width is sized from the data:
+# adaptive execution starts from many shuffle partitions and coalesces them to
+# about the advisory size, so tasks stay near 256 MB whatever the volume; scans
+# read 256 MB splits.  Skewed join partitions above 5x the median are split.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shoplake",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or get) a session with the library's recommended settings."""
