@@ -64,7 +64,8 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     # A group whose ordering value is NULL numbers in one bucket after the rest.
     bucket = F.coalesce(bucket, F.lit(buckets)).alias("__bucket")
     if part:
-        tagged = df.join(F.broadcast(bounds), part, "left")
+        # One row per group; Spark broadcasts it when its measured size allows.
+        tagged = df.join(bounds, part, "left")
     else:
         whole = bounds.select(F.struct("__lo", "__hi")).scalar()
         tagged = df.withColumns({"__lo": whole.getField("__lo"), "__hi": whole.getField("__hi")})
@@ -76,7 +77,10 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                             (F.sum("__n").over(w_running) - F.col("__n")).alias("__before"))
     w_inside = Window.partitionBy(*part, "__bucket").orderBy(
         o.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
-    numbered = (tagged.join(F.broadcast(offsets), part + ["__bucket"])
+    # Without groups the offsets hold at most buckets + 1 rows and are broadcast;
+    # with groups their size is groups x buckets and the join is left to Spark.
+    small = F.broadcast(offsets) if not part else offsets
+    numbered = (tagged.join(small, part + ["__bucket"])
                 .withColumn(out, F.col("__before") + F.row_number().over(w_inside)))
     if offset is not None:
         numbered = numbered.withColumn(out, F.col(out) + offset)
