@@ -33,8 +33,8 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     ``order_by`` must be numeric; ``tiebreak`` columns complete the order
     when it has ties.  ``offset`` (a column of ``df`` or an expression) is
     added to every number, e.g. the highest id already in use.  At most
-    ``buckets`` ranges are used per group, so the offsets table stays small
-    and is broadcast with a proven bound of groups x buckets rows.
+    ``buckets`` ranges are used per group, so the offsets table holds at
+    most groups x buckets rows; without groups it is broadcast.
 
     The input is read three times (value range, bucket counts, numbering).
     Pass ``materialize`` when it is an expensive plan or itself the output of
