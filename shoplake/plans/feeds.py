@@ -383,11 +383,12 @@ def feed_rows_for_tables(order_feed: DataFrame, part_feed: DataFrame, service_fe
         numbered = next_ids(clean, stored, "line_item_id", "line_item_id")
         return numbered.withColumns(defaults).select(*columns)
 
-    parts = lines(cleanse.typed_part_feed(part_feed), stored_parts, PART_LINE_COLUMNS,
-                  {"part_id": F.lit(None).cast("int"), "created_at": ts})
-    services = lines(cleanse.typed_service_feed(service_feed), stored_services, SERVICE_LINE_COLUMNS,
-                     {"created_at": ts})
-    return heads, parts, services
+    done = run_concurrently({
+        "parts": lambda: lines(cleanse.typed_part_feed(part_feed), stored_parts, PART_LINE_COLUMNS,
+                               {"part_id": F.lit(None).cast("int"), "created_at": ts}),
+        "services": lambda: lines(cleanse.typed_service_feed(service_feed), stored_services,
+                                  SERVICE_LINE_COLUMNS, {"created_at": ts})})
+    return heads, done["parts"], done["services"]
 
 
 def ingest_order_feed(spark: SparkSession, source_dir: str,

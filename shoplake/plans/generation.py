@@ -200,11 +200,12 @@ def inject_faults(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED
     """
     lake = SalesLake(spark, source_dir)
     out = new_run_dir(spark, "dirty-feeds")
-    parts = dirty_part_feed(lines_as_feed_text(lake.curated("sales_order_parts"), PART_FEED_COLUMNS), seed)
-    services = dirty_service_feed(
-        lines_as_feed_text(lake.curated("sales_order_services"), SERVICE_FEED_COLUMNS), seed)
-    parts.write.parquet(f"{out}/order_part_feed")
-    services.write.parquet(f"{out}/order_service_feed")
+    run_concurrently({
+        "parts": lambda: dirty_part_feed(lines_as_feed_text(
+            lake.curated("sales_order_parts"), PART_FEED_COLUMNS), seed).write.parquet(f"{out}/order_part_feed"),
+        "services": lambda: dirty_service_feed(lines_as_feed_text(
+            lake.curated("sales_order_services"), SERVICE_FEED_COLUMNS), seed).write.parquet(
+            f"{out}/order_service_feed")})
     return dirty_header_feed(headers_as_feed_text(lake.curated("sales_order")), seed)
 
 
