@@ -31,7 +31,8 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     """Add ``out`` = 1, 2, ... per group of ``partition_by``, in ``order_by`` order.
 
     ``order_by`` must be numeric; ``tiebreak`` columns complete the order
-    when it has ties.  ``offset`` (a column of ``df`` or an expression) is
+    when it has ties.  Rows sharing one ``order_by`` value are numbered in one
+    task, so it should be close to unique (a line number, a key, a draw).  ``offset`` (a column of ``df`` or an expression) is
     added to every number, e.g. the highest id already in use.  At most
     ``buckets`` ranges are used per group, so the offsets table holds at
     most groups x buckets rows; without groups it is broadcast.

@@ -23,11 +23,14 @@ def _nested(lines: DataFrame, fields: list[str], name: str) -> DataFrame:
 def nest_orders(orders: DataFrame, parts: DataFrame, services: DataFrame) -> DataFrame:
     """One document per order: header fields plus sorted parts and services lists.
 
-    Lines are grouped per order before the join, so only one row per order
-    travels to the join; an order without lines gets empty lists.
+    Lines of orders that are not in ``orders`` are dropped first (a semi
+    join), so an orphan order id never gets collected; the remaining lines
+    are grouped per order before the join, so one row per order travels to
+    it.  An order without lines gets empty lists.
     """
-    p = _nested(parts, PART_FIELDS, "parts")
-    s = _nested(services, SERVICE_FIELDS, "services")
+    keys = orders.select("order_id")
+    p = _nested(parts.join(keys, "order_id", "left_semi"), PART_FIELDS, "parts")
+    s = _nested(services.join(keys, "order_id", "left_semi"), SERVICE_FIELDS, "services")
     docs = orders.select(*HEADER_FIELDS).join(p, "order_id", "left").join(s, "order_id", "left")
     return docs.withColumns({
         "parts": F.coalesce("parts", F.array().cast(p.schema["parts"].dataType)),
