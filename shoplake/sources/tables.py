@@ -36,9 +36,14 @@ def register_table(spark: SparkSession, name: str, path: str,
     """Register the Parquet table at ``path`` under ``name`` for SQL.
 
     The catalog entry points at the folder (an external table); partition
-    folders are discovered.  An existing entry of that name is replaced.
+    folders are discovered.  An existing external entry of that name is
+    replaced (dropping it removes only the entry, not its files); a managed
+    table of that name is refused, since dropping it would delete its data.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by:
         spark.catalog.recoverPartitions(name)

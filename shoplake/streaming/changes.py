@@ -3,8 +3,8 @@
 The state is the change-applied table with, per key, the sequence number of
 the change that decided it; deletes stay in the state as markers so a late
 update with a lower sequence cannot bring a key back.  Every batch is also
-appended to a change history table, partitioned by batch id, replacing that
-batch's earlier attempt.
+appended to a change history table, one committed version per batch id; a
+replayed batch commits a new attempt that replaces the earlier one.
 """
 
 from __future__ import annotations
@@ -34,6 +34,14 @@ def merge_changes(state: DataFrame, batch: DataFrame, keys=KEY) -> DataFrame:
     return untouched.unionByName(latest_by_key(contenders, keys, "change_seq", tiebreak=[]))
 
 
+def change_history(spark: SparkSession, state_dir: str) -> VersionedTable:
+    """The change history of a stream: every change it took, delete markers
+    included, one committed version per micro-batch (``read_all()``)."""
+    schema = spark.createDataFrame([], raw_schema("order_changes")).withColumn(
+        "batch_id", F.lit(None).cast("bigint")).schema
+    return VersionedTable(spark, f"{state_dir}/history", schema)
+
+
 def live_rows(state: DataFrame) -> DataFrame:
     """The published table: state rows that are not delete markers."""
     return state.filter(F.col("op").isNull() | (F.col("op") != DELETE)).select(*CHANGE_IMAGE_COLUMNS)
@@ -50,17 +58,16 @@ def run_change_stream(spark: SparkSession, base: DataFrame, changes_dir: str, st
     """
     schema = spark.createDataFrame([], raw_schema("order_changes")).select(*STATE_COLUMNS).schema
     state = VersionedTable(spark, f"{state_dir}/state", schema)
+    history = change_history(spark, state_dir)
     if state.latest_version() is None:
         seeded = base.select(*CHANGE_IMAGE_COLUMNS).withColumns({
             "change_seq": F.lit(None).cast("bigint"), "op": F.lit(None).cast("string")})
         state.write(BASE_VERSION, seeded)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{state_dir}/history/batch_id={batch_id}")
+        history.write(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         previous = state.latest_version(before=batch_id)
-        history = spark.read.schema(batch.schema).parquet(f"{state_dir}/history/batch_id={batch_id}")
-        state.write(batch_id, merge_changes(state.read(previous), history))
+        state.write(batch_id, merge_changes(state.read(previous), history.read(batch_id)))
 
     reader = spark.readStream.schema(raw_schema("order_changes")).option("pathGlobFilter", file_glob)
     if max_files_per_batch:

@@ -1,19 +1,23 @@
 """A keyed table kept as numbered versions, one per micro-batch.
 
 Each batch reads the newest version committed before it and writes its own
-version to a new folder, so a batch never overwrites what it reads.  A log
-row per version is written after the version's data; a batch that is run
-again (after a failure, or replayed from the stream checkpoint) rewrites its
-own version folder and log row and leaves the result unchanged.
+version.  Every write goes to a new attempt folder and is then committed by
+a row in a small log; a batch that runs again (after a failure, or replayed
+from the stream checkpoint) writes a new attempt and commits it, and readers
+take the latest committed attempt of each version.  Nothing is overwritten
+or deleted, so a failed or repeated attempt can never damage committed data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BASE_VERSION = -1
+_LOG_SCHEMA = "version long, path string, committed_at timestamp_ntz"
 
 
 class VersionedTable:
@@ -22,32 +26,48 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/versions/v={version}"
-
-    def _log(self) -> str:
-        return f"{self.root}/log"
-
     def write(self, version: int, df: DataFrame) -> str:
-        """Store ``df`` as ``version`` (replacing an earlier attempt) and log it."""
-        path = self._path(version)
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version, path)], "version long, path string").write.mode(
-            "overwrite").parquet(f"{self._log()}/at={version}")
+        """Store ``df`` as a new attempt of ``version`` and commit it."""
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.root}/versions/v={version}/attempt={attempt}"
+        df.select(*self.schema.fieldNames()).write.parquet(path)
+        self.spark.createDataFrame([(version, path)], "version long, path string").select(
+            "version", "path", F.localtimestamp().alias("committed_at")).write.parquet(
+            f"{self.root}/log/v={version}-{attempt}")
         return path
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The newest logged version, optionally strictly before ``before``."""
+    def committed(self) -> DataFrame:
+        """(version, path): the latest committed attempt of every version."""
         try:
-            log = self.spark.read.schema("version long, path string").parquet(self._log())
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/log")
         except Exception:
-            return None
+            return self.spark.createDataFrame([], "version long, path string")
+        w = Window.partitionBy("version").orderBy(F.desc("committed_at"), F.desc("path"))
+        return log.withColumn("__r", F.row_number().over(w)).filter("__r = 1").select("version", "path")
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest committed version, optionally strictly before ``before``."""
+        log = self.committed()
         if before is not None:
             log = log.filter(F.col("version") < before)
         return log.agg(F.max("version")).first()[0]
 
+    def _paths(self, versions: DataFrame) -> list[str]:
+        # One path per committed version: a small list, not table data.
+        return [r.path for r in versions.orderBy("version").collect()]
+
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._path(version))
+        paths = self._paths(self.committed().filter(F.col("version") == version))
+        if not paths:
+            raise RuntimeError(f"version {version} is not committed under {self.root}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read_all(self) -> DataFrame:
+        """Every committed version together (for history tables)."""
+        paths = self._paths(self.committed())
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
         version = self.latest_version()

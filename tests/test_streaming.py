@@ -41,7 +41,8 @@ def test_change_stream_with_restarts_and_late_files_equals_batch(spark, sf001):
     _deliver(changes, arrive, "b", [F.col("change_seq") <= mid, F.col("change_seq") % 7 == 0])
     out = run_change_stream(spark, base, arrive, f"{root}/state", max_files_per_batch=1)
     assert _same(out, expected)
-    history = spark.read.parquet(f"{root}/state/history")
+    from shoplake.streaming.changes import change_history
+    history = change_history(spark, f"{root}/state").read_all()
     # Every delivered delete stays in the history, the replayed file's included.
     assert history.filter(F.col("op") == "D").count() == changes.filter(F.col("op") == "D").count() + \
         changes.filter((F.col("op") == "D") & (F.col("change_seq") % 7 == 0)).count()
