@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from shoplake.operators import cleanse, invoices, loading
 from shoplake.operators.curate import run_timestamp
 from shoplake.operators.numbering import number_rows
 from shoplake.plans.lake import DEFAULT_RUN_TS, SalesLake
-from shoplake.session import new_run_dir, run_concurrently
+from shoplake.session import new_run_dir, run_concurrently, stage
+
+log = logging.getLogger(__name__)
 
 DEFAULT_SAMPLE_SIZE = 1150
 DEFAULT_SEED = 20240607
@@ -134,33 +137,29 @@ def assign_line_ids(spark: SparkSession, source_dir: str) -> DataFrame:
         "line_no", "order_id", "line_item_id")
 
 
-def append_new_customers(lines: DataFrame, stored: DataFrame, table_path: str,
-                         run_ts: dt.datetime | str | None) -> dict[str, int]:
-    """Append the lines whose email is new to the customer table at ``table_path``.
-
-    Returns the inserted and skipped counts; inserted rows are counted while
-    they are written.
-    """
+def append_customers(rows: DataFrame, table_path: str) -> int:
+    """Append customer rows to the customer table at ``table_path``; returns
+    how many were written, counted while writing."""
     obs = Observation()
-    rows = loading.as_customer_rows(loading.choose_new_customers(lines, stored),
-                                    run_timestamp(run_ts))
     rows.observe(obs, F.count(F.lit(1)).alias("inserted")).drop("line_no").write.mode(
         "append").parquet(table_path)
-    inserted = obs.get["inserted"]
-    return {"inserted": inserted, "skipped": lines.count() - inserted}
+    return obs.get["inserted"]
 
 
 def insert_new_customers(spark: SparkSession, source_dir: str,
                          run_ts: dt.datetime | str = DEFAULT_RUN_TS) -> DataFrame:
     """Customer-feed lines whose email is new, as customer rows with new ids.
 
-    The inserted rows are also appended to a customer table folder.
+    The rows are appended to a customer table folder; inserted and skipped
+    counts come from that write and the feed's line count.
     """
     lake = SalesLake(spark, source_dir)
-    feed, stored = lake.raw("customer_feed"), lake.raw("customers")
-    append_new_customers(feed, stored, new_run_dir(spark, "customers-appended"), run_ts)
-    return loading.as_customer_rows(loading.choose_new_customers(feed, stored),
+    feed = lake.raw("customer_feed")
+    rows = loading.as_customer_rows(loading.choose_new_customers(feed, lake.raw("customers")),
                                     run_timestamp(run_ts))
+    inserted = append_customers(rows, new_run_dir(spark, "customers-appended"))
+    log.info("customer feed: %d inserted, %d skipped", inserted, feed.count() - inserted)
+    return rows
 
 
 def sample_customers_exact(spark: SparkSession, source_dir: str, n: int = DEFAULT_SAMPLE_SIZE,
@@ -177,10 +176,11 @@ def load_customers(spark: SparkSession, source_dir: str, n: int = DEFAULT_SAMPLE
     above every stored id and are appended to the customer table.
     """
     lake = SalesLake(spark, source_dir)
-    stored = lake.raw("customers")
-    chosen = loading.sample_exact(lake.raw("customer_feed"), n, seed)
-    append_new_customers(chosen, stored, new_run_dir(spark, "customers-appended"), run_ts)
-    inserted = loading.choose_new_customers(chosen, stored)
+    chosen = stage(loading.sample_exact(lake.raw("customer_feed"), n, seed), "customer-sample")
+    inserted = loading.choose_new_customers(chosen, lake.raw("customers"))
+    count = append_customers(loading.as_customer_rows(inserted, run_timestamp(run_ts)),
+                             new_run_dir(spark, "customers-appended"))
+    log.info("customer sample of %d: %d inserted, %d skipped", n, count, n - count)
     return (chosen.select("line_no", "email")
             .join(inserted.select("line_no", "customer_id"), "line_no", "left")
             .withColumn("outcome", F.when(F.col("customer_id").isNotNull(), "inserted")
@@ -188,167 +188,6 @@ def load_customers(spark: SparkSession, source_dir: str, n: int = DEFAULT_SAMPLE
             .select("line_no", "email", "outcome", "customer_id"))
 
 
-# DuckDB statements of the feed jobs over the raw tables.
-
-_TYPED_ORDER_FEED_CTE = r"""
-WITH t AS (
-  SELECT line_no,
-    nullif(trim(order_id, ' ' || chr(9)), '') AS order_id, nullif(trim(customer_id, ' ' || chr(9)), '') AS customer_id,
-    nullif(trim(order_date, ' ' || chr(9)), '') AS order_date, nullif(trim(invoice_number, ' ' || chr(9)), '') AS invoice_number,
-    nullif(trim(payment_method, ' ' || chr(9)), '') AS payment_method, nullif(trim(subtotal, ' ' || chr(9)), '') AS subtotal,
-    nullif(trim(tax, ' ' || chr(9)), '') AS tax, nullif(trim(total_amount, ' ' || chr(9)), '') AS total_amount,
-    nullif(trim(order_type, ' ' || chr(9)), '') AS order_type, nullif(trim(status, ' ' || chr(9)), '') AS status
-  FROM order_feed),
-p AS (
-  SELECT line_no,
-    CASE WHEN regexp_full_match(order_id, '-?[0-9]+') THEN TRY_CAST(order_id AS BIGINT) END AS order_id,
-    CASE WHEN regexp_full_match(customer_id, '-?[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS customer_id,
-    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-         THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END AS order_date,
-    invoice_number, payment_method,
-    CASE WHEN regexp_full_match(replace(replace(subtotal, '$', ''), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
-         THEN TRY_CAST(replace(replace(subtotal, '$', ''), ',', '') AS DECIMAL(12,2)) END AS subtotal,
-    CASE WHEN regexp_full_match(replace(replace(tax, '$', ''), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
-         THEN TRY_CAST(replace(replace(tax, '$', ''), ',', '') AS DECIMAL(12,2)) END AS tax,
-    CASE WHEN regexp_full_match(replace(replace(total_amount, '$', ''), ',', ''), '-?[0-9]+(\.[0-9]{1,2})?')
-         THEN TRY_CAST(replace(replace(total_amount, '$', ''), ',', '') AS DECIMAL(12,2)) END AS total_amount,
-    order_type, status,
-    order_id IS NULL AS m_order_id, customer_id IS NULL AS m_customer_id, order_date IS NULL AS m_order_date,
-    invoice_number IS NULL AS m_invoice_number, payment_method IS NULL AS m_payment_method,
-    subtotal IS NULL AS m_subtotal, tax IS NULL AS m_tax, total_amount IS NULL AS m_total_amount
-  FROM t),
-firsts AS (SELECT order_id, min(line_no) AS first_line FROM p WHERE order_id IS NOT NULL GROUP BY order_id),
-typed AS (
-  SELECT p.*, list_sort(list_filter([
-      CASE WHEN m_customer_id THEN 'missing_customer_id' END,
-      CASE WHEN m_order_date THEN 'missing_order_date' END,
-      CASE WHEN m_invoice_number THEN 'missing_invoice_number' END,
-      CASE WHEN m_payment_method THEN 'missing_payment_method' END,
-      CASE WHEN m_subtotal THEN 'missing_subtotal' END,
-      CASE WHEN m_tax THEN 'missing_tax' END,
-      CASE WHEN m_total_amount THEN 'missing_total_amount' END,
-      CASE WHEN NOT m_order_id AND p.order_id IS NULL THEN 'bad_order_id' END,
-      CASE WHEN NOT m_customer_id AND customer_id IS NULL THEN 'bad_customer_id' END,
-      CASE WHEN NOT m_order_date AND order_date IS NULL THEN 'bad_order_date' END,
-      CASE WHEN NOT m_subtotal AND subtotal IS NULL THEN 'bad_subtotal' END,
-      CASE WHEN NOT m_tax AND tax IS NULL THEN 'bad_tax' END,
-      CASE WHEN NOT m_total_amount AND total_amount IS NULL THEN 'bad_total_amount' END,
-      CASE WHEN subtotal < 0 THEN 'negative_subtotal' END,
-      CASE WHEN tax < 0 THEN 'negative_tax' END,
-      CASE WHEN total_amount < 0 THEN 'negative_total_amount' END,
-      CASE WHEN order_date >= TIMESTAMP '2025-01-01 00:00:00' THEN 'future_date' END,
-      CASE WHEN order_date < TIMESTAMP '2021-06-07 00:00:00' THEN 'past_date' END,
-      CASE WHEN line_no > first_line THEN 'duplicate_order_id' END], lambda x: x IS NOT NULL)) AS issues
-  FROM p LEFT JOIN firsts f ON f.order_id = p.order_id),
-cleansed AS (
-  SELECT line_no, order_id, customer_id, order_date, invoice_number, payment_method, subtotal, tax,
-    total_amount, order_type, status, issues,
-    len(list_filter(issues, lambda x: x NOT IN ('missing_payment_method', 'missing_subtotal', 'missing_tax'))) > 0 AS quarantined
-  FROM typed)
-"""
-
-CLEANSE_ORDER_FEED_SQL = _TYPED_ORDER_FEED_CTE + "SELECT * FROM cleansed"
-
-APPLY_DEFAULTS_SQL = _TYPED_ORDER_FEED_CTE + f"""
-SELECT line_no, order_id, customer_id, order_date, invoice_number, payment_method, subtotal, tax,
-  total_amount, order_type, status, CAST(NULL AS VARCHAR) AS notes,
-  TIMESTAMP '{DEFAULT_RUN_TS}' AS created_at, TIMESTAMP '{DEFAULT_RUN_TS}' AS updated_at
-FROM cleansed WHERE NOT quarantined
-"""
-
-MAX_INVOICE_BY_YEAR_SQL = r"""
-SELECT CAST(regexp_extract(invoice_number, '^INV-([0-9]{4})-([0-9]+)$', 1) AS INTEGER) AS year,
-       CAST(max(TRY_CAST(regexp_extract(invoice_number, '^INV-([0-9]{4})-([0-9]+)$', 2) AS DECIMAL(38,0))) AS BIGINT) AS max_seq
-FROM sales_order WHERE regexp_full_match(invoice_number, 'INV-[0-9]{4}-[0-9]+')
-GROUP BY 1
-"""
-
-ASSIGN_INVOICE_NUMBERS_SQL = _TYPED_ORDER_FEED_CTE + r""",
-used AS (""" + MAX_INVOICE_BY_YEAR_SQL + r"""),
-numbered AS (
-  SELECT line_no, year(order_date) AS year,
-         row_number() OVER (PARTITION BY year(order_date) ORDER BY line_no) AS n
-  FROM cleansed WHERE order_date IS NOT NULL)
-SELECT line_no, printf('INV-%04d-%06d', n.year, coalesce(u.max_seq, 0) + n) AS invoice_number
-FROM numbered n LEFT JOIN used u ON u.year = n.year
-"""
-
-ASSIGN_LINE_IDS_SQL = """
-SELECT line_no, order_id,
-  (SELECT coalesce(max(line_item_id), 0) FROM sales_order_parts) + row_number() OVER (ORDER BY line_no) AS line_item_id
-FROM order_part_feed
-"""
-
-_AMOUNT_SQL = r"""CASE WHEN regexp_full_match(replace(replace(nullif(trim({c}, ' ' || chr(9)), ''), '$', ''), ',', ''), '-?[0-9]+(\.[0-9]{{1,2}})?')
-         THEN TRY_CAST(replace(replace(nullif(trim({c}, ' ' || chr(9)), ''), '$', ''), ',', '') AS {t}) END"""
-_INT_SQL = r"""CASE WHEN regexp_full_match(nullif(trim({c}, ' ' || chr(9)), ''), '-?[0-9]+')
-         THEN TRY_CAST(nullif(trim({c}, ' ' || chr(9)), '') AS {t}) END"""
-_TEXT_SQL = "nullif(trim({c}, ' ' || chr(9)), '')"
-
-CLEANSE_PART_FEED_SQL = f"""
-WITH typed AS (
-  SELECT line_no, {_INT_SQL.format(c='order_id', t='BIGINT')} AS order_id,
-    {_TEXT_SQL.format(c='sku')} AS sku, {_TEXT_SQL.format(c='part_description')} AS part_description,
-    {_INT_SQL.format(c='quantity', t='INTEGER')} AS quantity,
-    {_AMOUNT_SQL.format(c='unit_price', t='DECIMAL(10,2)')} AS unit_price,
-    {_AMOUNT_SQL.format(c='line_total', t='DECIMAL(12,2)')} AS line_total
-  FROM order_part_feed),
-marked AS (
-  SELECT *, list_sort(list_filter([
-    CASE WHEN order_id IS NULL THEN 'bad_order_id' END, CASE WHEN quantity IS NULL THEN 'bad_quantity' END,
-    CASE WHEN unit_price IS NULL THEN 'bad_unit_price' END, CASE WHEN line_total IS NULL THEN 'bad_line_total' END,
-    CASE WHEN quantity <= 0 THEN 'zero_quantity' END,
-    CASE WHEN unit_price < 0 THEN 'negative_unit_price' END,
-    CASE WHEN line_total < 0 THEN 'negative_line_total' END], lambda x: x IS NOT NULL)) AS issues
-  FROM typed)
-SELECT *, len(issues) > 0 AS quarantined FROM marked
-"""
-
-CLEANSE_SERVICE_FEED_SQL = f"""
-WITH typed AS (
-  SELECT line_no, {_INT_SQL.format(c='order_id', t='BIGINT')} AS order_id,
-    {_TEXT_SQL.format(c='serviceid')} AS serviceid,
-    {_TEXT_SQL.format(c='service_description')} AS service_description,
-    {_INT_SQL.format(c='quantity', t='INTEGER')} AS quantity,
-    {_INT_SQL.format(c='labor_minutes', t='INTEGER')} AS labor_minutes,
-    {_AMOUNT_SQL.format(c='labor_cost', t='DECIMAL(10,2)')} AS labor_cost,
-    {_AMOUNT_SQL.format(c='parts_cost', t='DECIMAL(10,2)')} AS parts_cost,
-    {_AMOUNT_SQL.format(c='line_total', t='DECIMAL(12,2)')} AS line_total,
-    {_INT_SQL.format(c='vehicle_id', t='INTEGER')} AS vehicle_id,
-    {_INT_SQL.format(c='technician_id', t='INTEGER')} AS technician_id,
-    {_TEXT_SQL.format(c='service_status')} AS service_status
-  FROM order_service_feed),
-marked AS (
-  SELECT *, list_sort(list_filter([
-    CASE WHEN order_id IS NULL THEN 'bad_order_id' END, CASE WHEN quantity IS NULL THEN 'bad_quantity' END,
-    CASE WHEN labor_minutes IS NULL THEN 'bad_labor_minutes' END,
-    CASE WHEN labor_cost IS NULL THEN 'bad_labor_cost' END, CASE WHEN line_total IS NULL THEN 'bad_line_total' END,
-    CASE WHEN quantity <= 0 THEN 'zero_quantity' END,
-    CASE WHEN labor_cost < 0 THEN 'negative_labor_cost' END,
-    CASE WHEN parts_cost < 0 THEN 'negative_parts_cost' END,
-    CASE WHEN line_total < 0 THEN 'negative_line_total' END], lambda x: x IS NOT NULL)) AS issues
-  FROM typed)
-SELECT *, len(issues) > 0 AS quarantined FROM marked
-"""
-
-INSERT_NEW_CUSTOMERS_SQL = f"""
-WITH ok AS (
-  SELECT * FROM customer_feed
-  WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL
-    AND coalesce(length(first_name) <= 100, true) AND coalesce(length(last_name) <= 100, true)
-    AND coalesce(length(city) <= 100, true) AND coalesce(length(email) <= 200, true)
-    AND coalesce(length(phone) <= 50, true) AND coalesce(length(address) <= 300, true)
-    AND coalesce(length(state) <= 50, true) AND coalesce(length(zip) <= 20, true)
-    AND email NOT IN (SELECT email FROM customers WHERE email IS NOT NULL)),
-winners AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY email ORDER BY line_no) = 1)
-SELECT line_no,
-  (SELECT coalesce(max(customer_id), 0) FROM customers) + row_number() OVER (ORDER BY line_no) AS customer_id,
-  first_name, last_name, email, phone, address, city, state, zip AS zip_code,
-  TIMESTAMP '{DEFAULT_RUN_TS}' AS created_at
-FROM winners
-"""
-
-
 # --------------------------------------------------------------------------
 # Loading the cleansed feeds into the curated order tables
 
