@@ -78,3 +78,18 @@ def test_reports_on_stored_tables_prune_partitions(spark, sf001):
                                stored.curated("sales_order_services"))
     s2 = reports.sales_order_summary(spark, sf001)
     assert s1.exceptAll(s2).count() == 0 and s2.exceptAll(s1).count() == 0
+
+
+def test_results_ignore_input_partitioning(spark, sf001):
+    """The same rows split differently give the same curated table and report."""
+    import os
+    from shoplake.model import CURATION_SPECS
+    from shoplake.operators.curate import curate
+    from shoplake.plans.reports import per_customer
+    raw = spark.read.parquet(os.path.join(sf001, "sales_order.parquet"))
+    a = curate(raw, CURATION_SPECS["sales_order"], "2025-01-01")
+    b = curate(raw.repartition(17, "customer_id"), CURATION_SPECS["sales_order"], "2025-01-01")
+    c = curate(raw.coalesce(1), CURATION_SPECS["sales_order"], "2025-01-01")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+    assert sorted(per_customer(a).collect(), key=str) == sorted(per_customer(b).collect(), key=str)
