@@ -1,10 +1,12 @@
 """Curating raw files as they arrive.
 
-The state holds, per key, the best raw row seen in any batch (greatest
-ordering value, ties by the remaining columns), before any filter; the
-curated table is that state filtered by the spec's rules.  So the result is
-the same as curating all rows at once, whatever the split into files,
-batches, stops and restarts.
+Merge on read: each micro-batch appends the raw rows it took (stamped with
+the batch's run time) to a history, one committed version per batch id.  The
+curated table is computed from the base (empty, or the last compaction) and
+that history: per key the best raw row over everything taken (greatest
+ordering value, ties by the remaining columns) is chosen before the filters,
+so the result equals curating all rows at once, whatever the split into
+files, batches, stops and restarts.
 """
 
 from __future__ import annotations
@@ -17,18 +19,12 @@ from shoplake.operators.keys import latest_by_key
 from shoplake.streaming.state import BASE_VERSION, VersionedTable
 
 
-def merge_best_rows(state: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+def best_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Per key the raw row a first load would choose (``etl_timestamp`` not compared)."""
     spec = CURATION_SPECS[table]
     keys = list(spec.key)
-    cols = raw_columns(table)
-    best = latest_by_key(batch, keys, spec.ordering, tiebreak=[
-        c for c in cols if c not in keys and c != spec.ordering])
-    touched = best.select(*keys)
-    untouched = state.join(touched, keys, "left_anti")
-    contenders = state.join(touched, keys, "left_semi").unionByName(best)
-    chosen = latest_by_key(contenders, keys, spec.ordering, tiebreak=[
-        c for c in cols if c not in keys and c != spec.ordering])
-    return untouched.unionByName(chosen)
+    tiebreak = [c for c in raw_columns(table) if c not in keys and c != spec.ordering]
+    return latest_by_key(rows, keys, spec.ordering, tiebreak=tiebreak)
 
 
 def curated_view(state: DataFrame, table: str) -> DataFrame:
@@ -39,6 +35,29 @@ def curated_view(state: DataFrame, table: str) -> DataFrame:
     return out.withColumns(derived) if derived else out
 
 
+def _tables(spark: SparkSession, table: str, state_dir: str) -> tuple[VersionedTable, VersionedTable]:
+    schema = spark.createDataFrame([], raw_schema(table)).withColumn(
+        "etl_timestamp", F.lit(None).cast("timestamp_ntz")).schema
+    return (VersionedTable(spark, f"{state_dir}/base", schema),
+            VersionedTable(spark, f"{state_dir}/history", schema))
+
+
+def best_row_state(spark: SparkSession, table: str, state_dir: str) -> DataFrame:
+    base, history = _tables(spark, table, state_dir)
+    folded = base.latest_version()
+    return best_rows(base.read(folded).unionByName(history.read_all(after=folded)), table)
+
+
+def compact_files(spark: SparkSession, table: str, state_dir: str) -> int:
+    """Fold the history into a new base of best rows; returns the batch it covers."""
+    base, history = _tables(spark, table, state_dir)
+    last = history.latest_version()
+    if last is None:
+        return BASE_VERSION
+    base.write(last, best_row_state(spark, table, state_dir))
+    return last
+
+
 def run_file_curation_stream(spark: SparkSession, table: str, raw_dir: str, state_dir: str,
                              file_glob: str = "*.parquet", max_files_per_batch: int | None = None) -> DataFrame:
     """Curate every raw file of ``table`` in ``raw_dir`` not yet seen, then stop.
@@ -47,23 +66,18 @@ def run_file_curation_stream(spark: SparkSession, table: str, raw_dir: str, stat
     Progress is kept in ``state_dir/checkpoint``; rerunning resumes after
     the last committed batch and never takes a file twice.
     """
-    schema = raw_schema(table)
-    state_schema = spark.createDataFrame([], schema).withColumn(
-        "etl_timestamp", F.lit(None).cast("timestamp_ntz")).schema
-    state = VersionedTable(spark, f"{state_dir}/state", state_schema)
-    if state.latest_version() is None:
-        state.write(BASE_VERSION, spark.createDataFrame([], state_schema))
+    base, history = _tables(spark, table, state_dir)
+    if base.latest_version() is None:
+        base.write(BASE_VERSION, spark.createDataFrame([], base.schema))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("etl_timestamp", F.localtimestamp())
-        previous = state.latest_version(before=batch_id)
-        state.write(batch_id, merge_best_rows(state.read(previous), stamped, table))
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        history.write(batch_id, batch.withColumn("etl_timestamp", F.localtimestamp()))
 
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(raw_schema(table)).option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    query = (reader.parquet(raw_dir).writeStream.foreachBatch(apply_batch)
+    query = (reader.parquet(raw_dir).writeStream.foreachBatch(take_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return curated_view(state.current(), table)
+    return curated_view(best_row_state(spark, table, state_dir), table)

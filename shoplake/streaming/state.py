@@ -62,9 +62,13 @@ class VersionedTable:
             raise RuntimeError(f"version {version} is not committed under {self.root}")
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_all(self) -> DataFrame:
-        """Every committed version together (for history tables)."""
-        paths = self._paths(self.committed())
+    def read_all(self, after: int | None = None) -> DataFrame:
+        """Every committed version together (for history tables), optionally
+        only the versions after ``after``."""
+        versions = self.committed()
+        if after is not None:
+            versions = versions.filter(F.col("version") > after)
+        paths = self._paths(versions)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

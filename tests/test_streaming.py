@@ -41,11 +41,18 @@ def test_change_stream_with_restarts_and_late_files_equals_batch(spark, sf001):
     _deliver(changes, arrive, "b", [F.col("change_seq") <= mid, F.col("change_seq") % 7 == 0])
     out = run_change_stream(spark, base, arrive, f"{root}/state", max_files_per_batch=1)
     assert _same(out, expected)
+    # Compacting, then replaying a file again, leaves the table unchanged.
+    from shoplake.streaming.changes import compact_changes
+    compact_changes(spark, f"{root}/state")
+    _deliver(changes, arrive, "z", [F.col("change_seq") % 5 == 0])
+    again = run_change_stream(spark, base, arrive, f"{root}/state")
+    assert _same(again, expected)
     from shoplake.streaming.changes import change_history
     history = change_history(spark, f"{root}/state").read_all()
     # Every delivered delete stays in the history, the replayed file's included.
     assert history.filter(F.col("op") == "D").count() == changes.filter(F.col("op") == "D").count() + \
-        changes.filter((F.col("op") == "D") & (F.col("change_seq") % 7 == 0)).count()
+        changes.filter((F.col("op") == "D") & (F.col("change_seq") % 7 == 0)).count() + \
+        changes.filter((F.col("op") == "D") & (F.col("change_seq") % 5 == 0)).count()
 
 
 def test_delete_then_late_update_stays_deleted(spark):
@@ -84,3 +91,9 @@ def test_file_stream_equals_batch_curation(spark, sf001):
     # A rerun with nothing new keeps the same table.
     again = run_file_curation_stream(spark, "sales_order_parts", arrive, f"{root}/state")
     assert _same(again.drop("etl_timestamp"), expected)
+    # Compaction folds the history into a new base without changing the table.
+    from shoplake.streaming.files import compact_files
+    compact_files(spark, "sales_order_parts", f"{root}/state")
+    _deliver(raw, arrive, "r", [F.col("line_item_id") % 13 == 0])
+    after = run_file_curation_stream(spark, "sales_order_parts", arrive, f"{root}/state")
+    assert _same(after.drop("etl_timestamp"), expected)
