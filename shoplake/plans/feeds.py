@@ -43,7 +43,9 @@ def write_cleansed(df: DataFrame, out_dir: str) -> dict[str, int]:
 
 def _cleanse_job(spark: SparkSession, typed: DataFrame, label: str) -> DataFrame:
     out = new_run_dir(spark, label)
-    write_cleansed(typed, out)
+    counts = write_cleansed(typed, out)
+    log.info("%s: %d lines read, %d clean, %d quarantined", label, counts["read"], counts["clean"],
+             counts["quarantined"])
     return spark.read.schema(typed.schema).parquet(out).select(*typed.columns)
 
 

@@ -14,6 +14,7 @@ from shoplake.plans.lake import SalesLake
 from shoplake.plans.lakeops import orders_as_feed_text
 from shoplake.plans.quality import manifest_row, write_manifest
 from shoplake.session import new_run_dir, run_concurrently
+from shoplake.sources.jdbc import append_jdbc_table
 from shoplake.sources.text import read_csv_text, write_csv_text
 
 DEFAULT_SEED = 42
@@ -107,13 +108,15 @@ def generate_mixed_orders(spark: SparkSession, source_dir: str, seed: int = DEFA
     return _generate_of_type(spark, source_dir, "Mixed", seed)
 
 
-def generate_orders(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_orders(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED,
+                    jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Generate as many new orders as the order table holds and store them.
 
     Order and line ids continue after the stored ones, invoice numbers
     resume per year after the highest stored sequence, and the database
-    type mix is used.  Headers are written before their lines.  Returns the
-    stored headers.
+    type mix is used.  Headers are written before their lines, to Parquet
+    folders and, with ``jdbc_url``, appended to the database's three tables
+    in batches.  Returns the stored headers.
     """
     lake = SalesLake(spark, source_dir)
     stored = lake.raw("sales_order")
@@ -130,7 +133,14 @@ def generate_orders(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SE
     headers.write.parquet(f"{out}/sales_order")
     part_lines.write.parquet(f"{out}/sales_order_parts")
     service_lines.write.parquet(f"{out}/sales_order_services")
-    return spark.read.schema(headers.schema).parquet(f"{out}/sales_order")
+    stored_headers = spark.read.schema(headers.schema).parquet(f"{out}/sales_order")
+    if jdbc_url:
+        # Parents first, so the lines' foreign keys always find their order.
+        for table, rows in [("sales_order", stored_headers),
+                            ("sales_order_parts", spark.read.parquet(f"{out}/sales_order_parts")),
+                            ("sales_order_services", spark.read.parquet(f"{out}/sales_order_services"))]:
+            append_jdbc_table(rows, jdbc_url, table, jdbc_properties, batch_size=100)
+    return stored_headers
 
 
 # --------------------------------------------------------------------------
