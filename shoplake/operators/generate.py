@@ -234,6 +234,10 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                                                               "position").cast("int"))
                      .withColumn("service_status", F.lit("Completed")))
 
+    # Each line table is computed once; totals and line ids read the stored rows.
+    staged_lines = run_concurrently({"parts": lambda: stage(part_lines, "generated-part-lines"),
+                                     "services": lambda: stage(service_lines, "generated-service-lines")})
+    part_lines, service_lines = staged_lines["parts"], staged_lines["services"]
     lines = part_lines.select("order_id", "line_total").unionByName(service_lines.select("order_id", "line_total"))
     sums = lines.groupBy("order_id").agg(F.sum("line_total").alias("__sub"))
     used = used_invoices if used_invoices is not None else spark.createDataFrame(
@@ -250,13 +254,13 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                        "created_at", "updated_at"))
     dates = typed.select("order_id", "order_date")
     part_lines = (number_rows(part_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                              offset=F.lit(first_line_id - 1))
+                              offset=F.lit(first_line_id - 1), size=part_lines.count())
                   .join(dates, "order_id")
                   .select("line_item_id", "order_id", F.lit(None).cast("int").alias("part_id"), "sku",
                           "part_description", "quantity", "unit_price", "line_total",
                           F.col("order_date").alias("created_at")))
     service_lines = (number_rows(service_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                                 offset=F.lit(first_line_id - 1))
+                                 offset=F.lit(first_line_id - 1), size=service_lines.count())
                      .join(dates, "order_id")
                      .select("line_item_id", "order_id", "serviceid", "service_description", "quantity",
                              "labor_minutes", "labor_cost", "parts_cost", "line_total", "vehicle_id",
