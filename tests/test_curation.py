@@ -93,3 +93,29 @@ def test_results_ignore_input_partitioning(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
     assert sorted(per_customer(a).collect(), key=str) == sorted(per_customer(b).collect(), key=str)
+
+
+def test_upsert_moves_key_between_partitions(spark, tmp_path):
+    """A rerun that moves an order to another month leaves no stale copy behind."""
+    import datetime as dt
+    from decimal import Decimal
+    from shoplake.model import raw_schema
+    schema = raw_schema("sales_order")
+    may, june = dt.datetime(2024, 5, 3), dt.datetime(2024, 6, 9)
+
+    def order(oid, date, total, updated):
+        return (oid, 1, date, f"INV-2024-{oid:06d}", "Cash", Decimal(total), Decimal("0.00"), Decimal(total),
+                "Parts", "Completed", None, updated, updated)
+
+    spark.createDataFrame([order(1, may, "10.00", may), order(2, may, "5.00", may)], schema) \
+        .write.parquet(str(tmp_path / "raw1"))
+    spark.createDataFrame([order(1, june, "12.00", june)], schema).write.parquet(str(tmp_path / "raw2"))
+    v1 = curation.run_curation(spark, "sales_order", str(tmp_path / "raw1"), str(tmp_path / "v1"), "2024-07-01")
+    v2 = curation.run_curation(spark, "sales_order", str(tmp_path / "raw2"), str(tmp_path / "v2"), "2024-07-02",
+                               stored_path=v1.path)
+    rows = sorted((r.order_id, r.month, str(r.total_amount), str(r.etl_timestamp))
+                  for r in curation.read_curated(spark, "sales_order", v2.path).collect())
+    assert rows == [(1, 6, "12.00", "2024-07-02 00:00:00"), (2, 5, "5.00", "2024-07-01 00:00:00")]
+    folders = lambda p: sorted(f for f in os.listdir(p) if not f.startswith(("_", ".")))
+    assert folders(tmp_path / "v2") == ["year=2024"]
+    assert folders(tmp_path / "v2" / "year=2024") == ["month=5", "month=6"]
