@@ -60,7 +60,8 @@ def fault_chain(df: DataFrame, column: str, steps: Sequence[Fault], seed: int, k
     return out
 
 
-def _amount(c: Column) -> Column:
+def amount_value(c: Column) -> Column:
+    """The decimal an amount text stands for ($ and separators ignored)."""
     return parse_amount(c, 38, 2)
 
 
@@ -81,15 +82,15 @@ def pad(c: Column, seed: int, tag: str) -> Column:
 
 
 def negative(c: Column, seed: int, tag: str) -> Column:
-    return (-F.abs(_amount(c))).cast("string")
+    return (-F.abs(amount_value(c))).cast("string")
 
 
 def with_commas(c: Column, seed: int, tag: str) -> Column:
-    return F.format_number(_amount(c), 2)
+    return F.format_number(amount_value(c), 2)
 
 
 def with_dollar(c: Column, seed: int, tag: str) -> Column:
-    return F.concat(F.lit("$"), _amount(c).cast("string"))
+    return F.concat(F.lit("$"), amount_value(c).cast("string"))
 
 
 def zero(c: Column, seed: int, tag: str) -> Column:

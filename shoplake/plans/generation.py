@@ -281,7 +281,7 @@ def inject_padding(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEE
 def inject_amount_formats(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Negate some amounts and write others with commas or a dollar sign."""
     out = SalesLake(spark, source_dir).raw("order_feed")
-    readable = lambda c: fx._amount(F.col(c)).isNotNull()
+    readable = lambda c: fx.amount_value(F.col(c)).isNotNull()
     out = fx.fault_chain(out, "subtotal", _money_chain("negative", "commas", "currency"), seed,
                          eligible=readable("subtotal"))
     out = fx.fault_chain(out, "tax", _money_chain("commas", "currency"), seed, eligible=readable("tax"))
