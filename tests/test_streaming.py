@@ -64,6 +64,7 @@ def test_delete_then_late_update_stays_deleted(spark):
             "tax decimal(12,2), total_amount decimal(12,2), order_type string, status string, updated_at timestamp_ntz")
     import datetime as dt
     t = dt.datetime(2024, 1, 1)
+    # Made-up changes of one order: insert, delete, then an older update landing late.
     rows = [(1, "I", t, 7, 1, t, "INV-2024-000001", "Cash", None, None, None, "Parts", "Completed", t),
             (3, "D", t, 7, None, None, None, None, None, None, None, None, None, t),
             (2, "U", t, 7, 1, t, "INV-2024-000001", "Cash", None, None, None, "Parts", "Refunded", t)]

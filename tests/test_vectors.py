@@ -17,6 +17,7 @@ T = dt.datetime(2024, 1, 1)
 
 
 def test_money_text(spark):
+    # Made-up currency text, including deliberately malformed values.
     df = spark.createDataFrame([("$12.50",), ("1,234.56",), ("-3.00",), ("",), (None,), (" $85 ",),
                                 ("-$40.00",), ("12.345",), ("abc",), ("$1,2,3",)], "s string")
     got = [r.v for r in df.select(parse_money("s").alias("v")).collect()]
@@ -25,6 +26,7 @@ def test_money_text(spark):
 
 
 def test_feed_amounts_and_integers_are_strict(spark):
+    # Made-up feed values, some deliberately malformed.
     df = spark.createDataFrame([("12.5",), ("12.345",), (" 7\t",), ("1e3",), ("$-5.00",), ("--1",), ("99999999999999999999",)],
                                "s string")
     rows = df.select(parse_amount("s").alias("a"), parse_integer("s", "bigint").alias("i")).collect()
@@ -33,6 +35,7 @@ def test_feed_amounts_and_integers_are_strict(spark):
 
 
 def test_strict_dates(spark):
+    # Made-up date texts; the first six are deliberately invalid.
     texts = ["2024-13-45 00:00:00", "2024-02-30 00:00:00", "invalid-date", "2024-6-7 25:99:99", "2024/06/15",
              "06-15-2024", "2024-02-29 23:59:59", "2024-12-31 23:59:59", " 2024-01-01 00:00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
@@ -44,6 +47,7 @@ def test_strict_dates(spark):
 
 def test_padded_ids_trim_to_the_id(spark):
     from shoplake.operators.cleanse import typed_order_feed
+    # Made-up feed lines whose customer id is deliberately padded.
     pads = [" 7", "7 ", " 7 ", "  7  ", "\t7"]
     rows = [(str(i), p, "2024-01-01 00:00:00", "INV-2024-000001", "Cash", "1.00", "0.08", "1.08", "Parts",
              "Completed", i) for i, p in enumerate(pads, 1)]
@@ -95,6 +99,7 @@ def test_tax_example(spark):
 
 
 def test_newest_failing_row_drops_key(spark):
+    # Made-up order versions: the newer one carries a refund total.
     older, newer = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     rows = [(1, 5, T, "INV-1", "Cash", None, None, Decimal("10.00"), "Parts", "Completed", None, T, older),
             (1, 5, T, "INV-1", "Cash", None, None, Decimal("-5.00"), "Parts", "Refunded", None, T, newer),
