@@ -165,3 +165,38 @@ def test_snapshot_truncates_to_milliseconds(spark):
     from shoplake.plans.lakeops import snapshot_copy
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 0, 123999), 1)], "t timestamp_ntz, n int")
     assert snapshot_copy(df).first().t == dt.datetime(2024, 1, 1, 0, 0, 0, 123000)
+
+
+def _plan(df):
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
+def test_hot_key_is_limited_before_the_shuffle(spark):
+    from shoplake.operators.keys import latest_by_key
+    # Made-up rows: key 0 holds a third of them.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        (F.col("id") * 7 % 1000).alias("v"), F.col("id").alias("id")).repartition(8)
+    out = latest_by_key(df, ["k"], "v")
+    plan = _plan(out)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    hot = out.filter("k = 0").collect()
+    best = max(((i * 7 % 1000), i) for i in range(0, 30000, 3))
+    assert len(hot) == 1 and (hot[0].v, hot[0].id) == best
+    assert out.count() == 20001
+
+
+def test_stored_tables_prune_columns(spark, sf001):
+    from shoplake.plans import curation, reports
+    from shoplake.plans.lake import SalesLake
+    from shoplake.session import new_run_dir
+    root = new_run_dir(spark, "stored-lake")
+    curation.run_curation(spark, "sales_order", f"{sf001}/sales_order.parquet", f"{root}/sales_order", T)
+    plan = _plan(reports.per_customer(SalesLake(spark, sf001, curated_dir=root).curated("sales_order")))
+    schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "notes" not in schema and "invoice_number" not in schema and "total_amount" in schema
