@@ -24,13 +24,15 @@ def curate(df: DataFrame, spec: CurationSpec, run_ts: dt.datetime | str | None =
 
     The choice of row per key comes first and the filters second, so when a
     key's newest row fails a rule the key is dropped even if an older row
-    would pass.  Values pass unchanged; ``etl_timestamp`` and the derived
+    would pass.  Rows without a key cannot be upserted and are left out
+    before the choice.  Values pass unchanged; ``etl_timestamp`` and the derived
     partition columns are appended.  ``kept`` (optional) counts the rows that
     survive, observed in the same pass that produces them.
     """
     if spec.prepare is not None:
         df = spec.prepare(df)
-    chosen = latest_by_key(df, spec.key, spec.ordering).filter(spec.keep())
+    keyed = df.dropna(subset=list(spec.key))
+    chosen = latest_by_key(keyed, spec.key, spec.ordering).filter(spec.keep())
     if kept is not None:
         chosen = chosen.observe(kept, F.count(F.lit(1)).alias("rows"))
     out = chosen.withColumn("etl_timestamp", run_timestamp(run_ts))

@@ -200,3 +200,9 @@ def test_stored_tables_prune_columns(spark, sf001):
     plan = _plan(reports.per_customer(SalesLake(spark, sf001, curated_dir=root).curated("sales_order")))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "notes" not in schema and "invoice_number" not in schema and "total_amount" in schema
+
+
+def test_rows_without_key_are_not_curated(spark):
+    rows = [(None, "n", None, None, None, Decimal("1.00")), ("P1", "n", None, None, None, Decimal("2.00"))]
+    out = curate(spark.createDataFrame(rows, raw_schema("auto_parts")), CURATION_SPECS["auto_parts"], T)
+    assert [r.sku for r in out.collect()] == ["P1"]
