@@ -24,7 +24,7 @@ def best_rows(rows: DataFrame, table: str) -> DataFrame:
     spec = CURATION_SPECS[table]
     keys = list(spec.key)
     tiebreak = [c for c in raw_columns(table) if c not in keys and c != spec.ordering]
-    return latest_by_key(rows, keys, spec.ordering, tiebreak=tiebreak)
+    return latest_by_key(rows.dropna(subset=keys), keys, spec.ordering, tiebreak=tiebreak)
 
 
 def curated_view(state: DataFrame, table: str) -> DataFrame:
