@@ -46,6 +46,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str] | tuple[str, ...
     """Keyed upsert: batch rows replace target rows of the same key.
 
     Target keys absent from the batch keep their row; nothing is deleted.
+    Both sides hold one row per key (curated tables do).
     Planned as an anti join of the target against the batch keys plus a
     union, so a small batch is broadcast and the large target is never
     shuffled.
