@@ -19,6 +19,18 @@ from shoplake.functions.text import is_blank
 from shoplake.operators.numbering import number_rows
 from shoplake.session import stage
 
+# Configured fault rates of generated feeds, grouped and named as the
+# validation manifest records them.
+DATA_QUALITY_RATES = {
+    "missing_values": {"customer_id_rate": 0.007, "order_date_rate": 0.0002, "tax_rate": 0.001,
+                       "invoice_number_rate": 0.0005, "payment_method_rate": 0.002,
+                       "subtotal_rate": 0.0003},
+    "invalid_data": {"invalid_date_format_rate": 0.0008, "whitespace_customer_id_rate": 0.001,
+                     "formatted_number_rate": 0.0015, "currency_symbol_rate": 0.0005},
+    "edge_cases": {"duplicate_order_id_rate": 0.0001, "negative_amount_rate": 0.0005,
+                   "future_date_rate": 0.001, "past_date_rate": 0.0008, "zero_quantity_rate": 0.0003},
+}
+
 # Malformed date texts written in place of an order date.
 BAD_DATE_TEXTS = ["2024-13-45", "2024-02-30", "invalid-date", "2024/06/15", "06-15-2024",
                   "2024-6-7 25:99:99"]

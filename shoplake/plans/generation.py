@@ -20,17 +20,20 @@ from shoplake.sources.text import read_csv_text, write_csv_text
 DEFAULT_SEED = 42
 
 # Configured fault rates of the dirty feeds.
-MISSING_RATES = {"customer_id": 0.007, "order_date": 0.0002, "tax": 0.001,
-                 "invoice_number": 0.0005, "payment_method": 0.002, "subtotal": 0.0003}
-BAD_DATE_RATE = 0.0008
-PADDING_RATE = 0.001
-NEGATIVE_RATE = 0.0005
-COMMAS_RATE = 0.0015
-CURRENCY_RATE = 0.0005
-ZERO_QUANTITY_RATE = 0.0003
-DUPLICATE_KEY_RATE = 0.0001
-FUTURE_DATE_RATE = 0.001
-PAST_DATE_RATE = 0.0008
+_MISSING = fx.DATA_QUALITY_RATES["missing_values"]
+_INVALID = fx.DATA_QUALITY_RATES["invalid_data"]
+_EDGE = fx.DATA_QUALITY_RATES["edge_cases"]
+MISSING_RATES = {c: _MISSING[f"{c}_rate"] for c in
+                 ["customer_id", "order_date", "tax", "invoice_number", "payment_method", "subtotal"]}
+BAD_DATE_RATE = _INVALID["invalid_date_format_rate"]
+PADDING_RATE = _INVALID["whitespace_customer_id_rate"]
+COMMAS_RATE = _INVALID["formatted_number_rate"]
+CURRENCY_RATE = _INVALID["currency_symbol_rate"]
+NEGATIVE_RATE = _EDGE["negative_amount_rate"]
+ZERO_QUANTITY_RATE = _EDGE["zero_quantity_rate"]
+DUPLICATE_KEY_RATE = _EDGE["duplicate_order_id_rate"]
+FUTURE_DATE_RATE = _EDGE["future_date_rate"]
+PAST_DATE_RATE = _EDGE["past_date_rate"]
 RANGE_START = "2021-06-07"
 RANGE_END = "2024-12-31"
 

@@ -13,6 +13,7 @@ from shoplake.functions.dates import parse_timestamp_strict
 from shoplake.functions.money import parse_integer
 from shoplake.functions.text import is_blank
 from shoplake.operators import quality as q
+from shoplake.operators.faults import DATA_QUALITY_RATES
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.reports import amount_stat_columns
 from shoplake.session import new_run_dir
@@ -261,18 +262,32 @@ def build_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return row
 
 
+def _float_map(values: dict) -> F.Column:
+    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(float(v)))])
+
+
 def write_manifest(row: DataFrame, path: str, files: dict[str, str],
-                   rates: dict[str, Decimal] = EXPECTED_ISSUE_RATES) -> None:
-    """Write the manifest row as a single JSON document with its settings."""
+                   rates: dict[str, Decimal] = EXPECTED_ISSUE_RATES,
+                   type_shares: dict[str, float] | None = None) -> None:
+    """Write the manifest row as a single JSON document.
+
+    Besides the counts, type mix, revenue statistics and expected issues it
+    records the settings: order type shares, date range, tax rate, every
+    configured fault rate (missing values, invalid data, edge cases), the
+    rates behind the expected issues, and the feed file names.
+    """
+    shares = type_shares or {"Parts": 0.82, "Service": 0.09, "Mixed": 0.09}
     settings = F.struct(
-        F.lit("2021-06-07").alias("start"), F.lit("2024-12-31").alias("end"),
+        F.col("total_orders"), _float_map(shares).alias("order_type_distribution"),
+        F.struct(F.lit("2021-06-07").alias("start"), F.lit("2024-12-31").alias("end")).alias("date_range"),
         F.lit(0.08).alias("tax_rate"))
-    rate_map = F.create_map(*[x for k, v in rates.items() for x in (F.lit(k), F.lit(float(v)))])
+    quality_rates = F.struct(*[_float_map(v).alias(k) for k, v in DATA_QUALITY_RATES.items()])
     file_map = F.create_map(*[x for k, v in files.items() for x in (F.lit(k), F.lit(v))])
     doc = row.select(
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss").alias("generation_timestamp"),
-        F.struct(F.col("total_orders"), settings.alias("date_range")).alias("configuration"),
-        rate_map.alias("issue_rates"),
+        settings.alias("configuration"),
+        quality_rates.alias("data_quality_parameters"),
+        _float_map(rates).alias("issue_rates"),
         F.struct("total_orders", "parts_line_items", "service_line_items",
                  "orders_by_type").alias("expected_counts"),
         F.col("expected_issues"),

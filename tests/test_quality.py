@@ -64,3 +64,18 @@ def test_rule_null_passes_check(spark):
     df = spark.createDataFrame([(1, None), (2, 0), (3, 2)], "id int, quantity int")
     out = failing_rows(df, {"quantity_not_positive": F.col("quantity") <= 0}).collect()
     assert [r.id for r in out] == [2]
+
+
+def test_manifest_document_records_settings(spark, tmp_path):
+    from shoplake.plans.lake import SalesLake
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lake = SalesLake(spark, sf)
+    row = q.manifest_row(lake.curated("sales_order"), lake.curated("sales_order_parts"),
+                         lake.curated("sales_order_services"))
+    q.write_manifest(row, str(tmp_path / "m"), files={"orders": "sales_orders"})
+    doc = spark.read.option("multiLine", True).json(str(tmp_path / "m")).first()
+    params = doc.data_quality_parameters
+    assert len(params.missing_values) + len(params.invalid_data) + len(params.edge_cases) == 15
+    assert doc.configuration.tax_rate == 0.08 and doc.configuration.order_type_distribution.Parts == 0.82
+    issues = {r.issue: r.expected for r in q.read_manifest_issues(spark, str(tmp_path / "m")).collect()}
+    assert issues["missing_customer_ids"] == row.first().expected_issues["missing_customer_ids"]
