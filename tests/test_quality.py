@@ -79,3 +79,16 @@ def test_manifest_document_records_settings(spark, tmp_path):
     assert doc.configuration.tax_rate == 0.08 and doc.configuration.order_type_distribution.Parts == 0.82
     issues = {r.issue: r.expected for r in q.read_manifest_issues(spark, str(tmp_path / "m")).collect()}
     assert issues["missing_customer_ids"] == row.first().expected_issues["missing_customer_ids"]
+
+
+def test_combine_drifted_keeps_every_column(spark, sf001):
+    left = spark.read.parquet(os.path.join(sf001, "sales_order.parquet"))
+    right = spark.read.parquet(os.path.join(sf001, "order_feed.parquet"))
+    both = q.combine_drifted(left, right)
+    types = dict(both.dtypes)
+    assert set(types) == set(left.columns) | set(right.columns)
+    assert types["order_id"] == "string" and types["subtotal"] == "string"
+    assert types["notes"] == "string" and types["line_no"] == "bigint"
+    assert types["updated_at"] == "timestamp_ntz"
+    assert both.count() == left.count() + right.count()
+    assert both.filter(F.col("line_no").isNotNull()).count() == right.count()
