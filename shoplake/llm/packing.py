@@ -13,14 +13,16 @@ the pieces of equal length.
 from __future__ import annotations
 
 import os
+import sys
+import types
 import unicodedata
+import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zlib
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +71,14 @@ class WordIds(dict):
         return value
 
 
+def worker_words(tokenizer_json: str) -> WordIds:
+    """The word cache of this Python process, which Spark uses for many tasks in turn."""
+    held = sys.modules.setdefault("_shoplake_word_ids", types.ModuleType("_shoplake_word_ids"))
+    if getattr(held, "tokenizer_json", None) != tokenizer_json:
+        held.tokenizer_json, held.words = tokenizer_json, WordIds(Tokenizer.from_str(tokenizer_json))
+    return held.words
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text",
                      sequence_tokens: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Token ids of each document and a closing 0, cut into pieces of at most a sequence.
@@ -78,7 +88,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id
     ``nth``, which number the pieces of one length in one task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_str(tokenizer_json))
+        words = worker_words(tokenizer_json)
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             if len(words) > MAX_CACHED_WORDS:
