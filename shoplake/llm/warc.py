@@ -198,7 +198,7 @@ def payload_of(found: Record) -> tuple[str, int]:
 
 
 def read_archives(files: DataFrame, path: str = "path", keep_payload: bool = False) -> DataFrame:
-    """All records and gaps of the archives named in ``files``, one task per file or more files.
+    """All records and gaps of the archives named in ``files``, about one task for each.
 
     A gap has its reason in ``gap`` and NULL for what belongs to a record.
     With ``keep_payload`` the payload of each response comes as ``payload``.
@@ -229,7 +229,8 @@ def read_archives(files: DataFrame, path: str = "path", keep_payload: bool = Fal
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    spread = files.select(F.col(path).alias("path")).repartition("path")
+    # A fixed number of partitions, or else Spark puts these few small rows in one task.
+    spread = files.select(F.col(path).alias("path")).repartition(max(1, files.count()))
     return spread.mapInArrow(read, RECORDS + ", payload binary" * keep_payload)
 
 
