@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import crf
-from shoplake.llm.sampling import labelled_texts
+from shoplake.llm.sampling import labelled_texts, thin_out
 
 CONTENT, BOILERPLATE = 0, 1
 SAMPLE_TEXTS = 1500
@@ -158,9 +158,11 @@ def text_figures(text: Column | str, model: crf.LinearChainCrf) -> Column:
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """Texts of a bounded number of labelled documents with their quality."""
-    draw = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    few = (labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-           .withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= 2 * sample_texts).drop("nth"))
+    draw = F.xxhash64("doc_id")
+    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+    few, _ = thin_out(known, "quality", draw, 3 * sample_texts)
+    few = few.distinct().withColumn("nth", F.row_number().over(Window.partitionBy("quality").orderBy(draw, "doc_id")))
+    few = few.where(F.col("nth") <= 2 * sample_texts).drop("nth")
     return docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("quality", "text")
 
 
