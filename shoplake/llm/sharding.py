@@ -40,7 +40,7 @@ def shard_by_bytes(rows: DataFrame, size: Column, n_shards: int = N_SHARDS, **ke
     running = placed.select("*", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("_end"),
                             F.row_number().over(inside).alias("_nth"))
     middle = F.col("_bytes_before") + F.col("_end") - F.col("size") / 2
-    shard = F.greatest(F.lit(0), F.least(F.lit(n_shards - 1), F.floor(middle * n_shards / whole)))
+    shard = F.greatest(F.lit(0), F.least(F.lit(n_shards - 1), F.floor(F.try_divide(middle * n_shards, whole))))
     sharded = running.join(offsets, "_part").select(
         *keep, "size", F.coalesce(shard, F.lit(0)).cast("int").alias("shard"),
         (F.col("_rows_before") + F.col("_nth") - 1).alias("_row"))
