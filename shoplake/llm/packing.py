@@ -13,8 +13,7 @@ the pieces of equal length.
 from __future__ import annotations
 
 import os
-import sys
-import types
+import struct
 import unicodedata
 import zlib
 from bisect import bisect_right
@@ -48,37 +47,35 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.split = tokenizer, tokenizer.model.tokenize
         # Byte-level models spell bytes that don't print as characters from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in plain]
         self.spelling = {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         letters = text.rstrip(".,")
-        lower = "".join(map(str.lower, letters))
-        if not (lower.isalpha() and letters.isalpha() and unicodedata.is_normalized("NFC", letters)):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            value = np.array(ids, "<u4").tobytes()
+        plain = word.isascii()
+        lower = letters.lower() if plain else "".join(map(str.lower, letters))
+        if not (lower.isalpha() and (plain or letters.isalpha() and unicodedata.is_normalized("NFC", letters))):
+            value = self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         elif lower != text:
             # Signs after a word are tokens of their own.
-            value = self[lower.encode()] + (self[text[len(letters):].encode()] if letters != text else b"")
+            value = self[lower.encode()]
+            if letters != text:
+                value += self[word[len(letters) - len(text):]]
         else:
-            spelled = lower if lower.isascii() else "".join(map(self.spelling.__getitem__, word))
-            value = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+            spelled = lower if plain else "".join(map(self.spelling.__getitem__, word))
+            value = self.packed([token.id for token in self.split(spelled)])
         self[word] = value
         return value
 
 
-def worker_words(tokenizer_json: str) -> WordIds:
-    """The word cache of this Python process, which Spark uses for many tasks in turn."""
-    held = sys.modules.setdefault("_shoplake_word_ids", types.ModuleType("_shoplake_word_ids"))
-    if getattr(held, "tokenizer_json", None) != tokenizer_json:
-        held.tokenizer_json, held.words = tokenizer_json, WordIds(Tokenizer.from_str(tokenizer_json))
-    return held.words
-
-
 def tokenised_pieces(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text",
                      sequence_tokens: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Token ids of each document and a closing 0, cut into pieces of at most a sequence.
@@ -88,7 +85,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id
     ``nth``, which number the pieces of one length in one task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_words(tokenizer_json)
+        words = WordIds(Tokenizer.from_str(tokenizer_json))
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             if len(words) > MAX_CACHED_WORDS:
