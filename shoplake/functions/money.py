@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from shoplake.functions.text import blank_to_null
 
 # An optional minus, digits and an optional fraction.
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An optional minus, digits and at most two decimals (feed amounts).
-_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_INTEGER = r"^-?[0-9]+$"
+_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from shoplake.operators.numbering import number_rows
 
 # 'INV-', four year digits, '-', one or more sequence digits.
-INVOICE_PATTERN = r"^INV-([0-9]{4})-([0-9]+)$"
+INVOICE_PATTERN = r"^INV-([0-9]{4})-([0-9]+)\z"
 
 
 def max_invoice_by_year(orders: DataFrame, invoice: str = "invoice_number") -> DataFrame:
     """Highest invoice sequence used per invoice year, read from the text.
 
-    NULL and malformed numbers are skipped; the sequence may have any width.
+    NULL and malformed numbers are skipped; so are sequences too large for a bigint.
     """
     c = F.col(invoice)
     matches = c.rlike(INVOICE_PATTERN)
-    seq = F.when(matches, F.regexp_extract(c, INVOICE_PATTERN, 2).try_cast("decimal(38,0)"))
+    seq = F.when(matches, F.regexp_extract(c, INVOICE_PATTERN, 2).try_cast("bigint"))
     return (orders.select(F.regexp_extract(c, INVOICE_PATTERN, 1).cast("int").alias("year"),
                           seq.alias("seq"))
             .filter(F.col("seq").isNotNull())
-            .groupBy("year").agg(F.max("seq").try_cast("bigint").alias("max_seq")))
+            .groupBy("year").agg(F.max("seq").alias("max_seq")))
 
 
 def format_invoice(year, seq) -> F.Column:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shoplake.session import stage
 
-DEFAULT_BUCKETS = 1024
+# Rows that a value range should hold, so that tasks stay small however large the input.
+ROWS_PER_BUCKET = 100_000
 # Inputs proven to hold at most this many rows are numbered by a plain
 # row_number() window: one small sort costs less than the two-level plan.
 SMALL_INPUT_ROWS = 200_000
@@ -26,16 +27,17 @@ SMALL_INPUT_ROWS = 200_000
 
 def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                 tiebreak: Sequence[str] = (), out: str = "row_no",
-                offset: Column | None = None, buckets: int = DEFAULT_BUCKETS,
+                offset: Column | None = None, buckets: int | None = None,
                 materialize: bool = False, size: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group of ``partition_by``, in ``order_by`` order.
 
     ``order_by`` must be numeric; ``tiebreak`` columns complete the order
     when it has ties.  Rows sharing one ``order_by`` value are numbered in one
-    task, so it should be close to unique (a line number, a key, a draw).  ``offset`` (a column of ``df`` or an expression) is
-    added to every number, e.g. the highest id already in use.  At most
-    ``buckets`` ranges are used per group, so the offsets table holds at
-    most groups x buckets rows; without groups it is broadcast.
+    task, so it should be close to unique (a line number, a key, a draw).
+    ``offset`` (a column of ``df`` or an expression) is added to every number,
+    e.g. the highest id already in use.  Rows whose group is NULL are a group
+    like any other.  Each group is cut into as many ranges as its rows need,
+    or into ``buckets``.
 
     The input is read three times (value range, bucket counts, numbering).
     Pass ``materialize`` when it is an expensive plan or itself the output of
@@ -55,22 +57,23 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
             o.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
         numbered = df.withColumn(out, F.row_number().over(w).cast("bigint"))
         return numbered.withColumn(out, F.col(out) + offset) if offset is not None else numbered
-    bounds = df.groupBy(*part).agg(F.min(order_by).alias("__lo"), F.max(order_by).alias("__hi"))
+    ranges = (F.lit(buckets) if buckets else
+              F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / ROWS_PER_BUCKET)))
+    bounds = df.groupBy(*part).agg(F.min(order_by).alias("__lo"), F.max(order_by).alias("__hi"),
+                                   ranges.alias("__ranges"))
     # In double arithmetic: the range may span the whole long domain (hashes),
     # and a monotone map of the value is all the bucketing needs.
-    lo = F.col("__lo").cast("double")
-    span = F.col("__hi").cast("double") - lo + F.lit(1.0)
-    bucket = F.least(F.floor((o.cast("double") - lo) * F.lit(float(buckets)) / span),
-                     F.lit(buckets - 1)).cast("int")
-    # A group whose ordering value is NULL numbers in one bucket after the rest.
-    bucket = F.coalesce(bucket, F.lit(buckets)).alias("__bucket")
+    lo, hi = F.col("__lo").cast("double"), F.col("__hi").cast("double")
+    share = F.when(hi > lo, (o.cast("double") - lo) / (hi - lo)).when(o.isNotNull(), F.lit(0.0))
+    bucket = F.least(F.floor(share * F.col("__ranges")), F.col("__ranges") - 1)
+    # A row whose ordering value is NULL numbers after the rest of its group.
+    bucket = F.coalesce(bucket, F.col("__ranges")).alias("__bucket")
     if part:
-        # One row per group; Spark broadcasts it when its measured size allows.
-        tagged = df.join(bounds, part, "left")
+        tagged = _join_null_safe(df, bounds, part)
     else:
-        whole = bounds.select(F.struct("__lo", "__hi")).scalar()
-        tagged = df.withColumns({"__lo": whole.getField("__lo"), "__hi": whole.getField("__hi")})
-    tagged = tagged.withColumn("__bucket", bucket).drop("__lo", "__hi")
+        whole = bounds.select(F.struct("__lo", "__hi", "__ranges")).scalar()
+        tagged = df.withColumns({c: whole.getField(c) for c in ("__lo", "__hi", "__ranges")})
+    tagged = tagged.withColumn("__bucket", bucket).drop("__lo", "__hi", "__ranges")
     counts = tagged.groupBy(*part, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     w_running = Window.partitionBy(*part).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -78,11 +81,15 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                             (F.sum("__n").over(w_running) - F.col("__n")).alias("__before"))
     w_inside = Window.partitionBy(*part, "__bucket").orderBy(
         o.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
-    # Without groups the offsets hold at most buckets + 1 rows and are broadcast;
-    # with groups their size is groups x buckets and the join is left to Spark.
-    small = F.broadcast(offsets) if not part else offsets
-    numbered = (tagged.join(small, part + ["__bucket"])
+    numbered = (_join_null_safe(tagged, offsets, [*part, "__bucket"])
                 .withColumn(out, F.col("__before") + F.row_number().over(w_inside)))
     if offset is not None:
         numbered = numbered.withColumn(out, F.col(out) + offset)
     return numbered.drop("__bucket", "__before")
+
+
+def _join_null_safe(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add the other columns of ``few`` to ``rows``; NULL keys match NULL keys."""
+    named = few.withColumnsRenamed({c: f"__on_{c}" for c in on})
+    same = [F.col(c).eqNullSafe(F.col(f"__on_{c}")) for c in on]
+    return rows.join(named, same).drop(*[f"__on_{c}" for c in on])

@@ -12,7 +12,8 @@ from shoplake.operators import changes as ch
 from shoplake.operators.curate import upsert, upsert_newest_wins
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.reports import latest_versions
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, run_concurrently
+from shoplake.sources.tables import register_table, write_table
 
 KEY = ["order_id"]
 DEFAULT_SINCE = "2023-01-01 00:00:00"
@@ -86,14 +87,18 @@ def cascade_deletes(orders: DataFrame, parts: DataFrame, services: DataFrame,
 def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parts lines left after removing every line of the deleted orders.
 
-    The service lines and headers of deleted orders are removed the same
-    way; see ``cascade_deletes``.
+    The service lines and headers of deleted orders are removed the same way.
+    All three tables are stored in new folders and registered as
+    ``sales_order_left``, ``sales_order_parts_left`` and ``sales_order_services_left``.
     """
     lake = SalesLake(spark, source_dir)
     deleted = ch.deleted_keys(lake.raw("order_changes"), KEY)
-    _, parts, _ = cascade_deletes(lake.raw("sales_order"), lake.raw("sales_order_parts"),
-                                  lake.raw("sales_order_services"), deleted)
-    return parts
+    names = ("sales_order", "sales_order_parts", "sales_order_services")
+    left = dict(zip(names, cascade_deletes(*map(lake.raw, names), deleted), strict=True))
+    out = new_run_dir(spark, "cascade-delete")
+    run_concurrently({n: (lambda n=n: write_table(left[n], f"{out}/{n}")) for n in names})
+    stored = {n: register_table(spark, f"{n}_left", f"{out}/{n}") for n in names}
+    return stored["sales_order_parts"]
 
 
 _IMAGE = ", ".join(CHANGE_IMAGE_COLUMNS)

@@ -16,9 +16,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.model import CURATION_SPECS, SOURCE_TABLES, raw_schema
+from shoplake.model import CURATION_SPECS, SOURCE_TABLES
 from shoplake.operators.curate import curate, upsert
-from shoplake.plans.lake import DEFAULT_RUN_TS
+from shoplake.plans.lake import DEFAULT_RUN_TS, read_curated
 from shoplake.session import new_run_dir, run_concurrently
 from shoplake.sources.snapshots import raw_path, read_parquet
 from shoplake.sources.tables import register_table, write_table
@@ -60,8 +60,7 @@ def run_curation(spark: SparkSession, table: str, source_path: str, out_path: st
     batch = curate(raw, spec, run_ts, kept=kept_obs)
     result = batch
     if stored_path is not None:
-        stored = spark.read.schema(batch.schema).parquet(stored_path).select(*batch.columns)
-        result = upsert(stored, batch, spec.key)
+        result = upsert(read_curated(spark, table, stored_path), batch, spec.key)
     result = result.observe(written_obs, F.count(F.lit(1)).alias("rows"))
     write_table(result, out_path, spec.partition_by, sort_by=spec.key)
     if register_as:
@@ -70,73 +69,69 @@ def run_curation(spark: SparkSession, table: str, source_path: str, out_path: st
                        written_obs.get["rows"])
 
 
-def curated_schema(spark: SparkSession, table: str):
-    """Schema of the curated ``table``: raw columns, load time, partitions."""
-    empty = spark.createDataFrame([], raw_schema(table))
-    return curate(empty, CURATION_SPECS[table], DEFAULT_RUN_TS).schema
-
-
-def read_curated(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a curated table folder back with its columns in table order."""
-    schema = curated_schema(spark, table)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def _curate_job(spark: SparkSession, source_dir: str, table: str,
-                run_ts: dt.datetime | str | None) -> DataFrame:
+                run_ts: dt.datetime | str | None, stored_path: str | None) -> DataFrame:
+    """Curate the raw table, on top of the curated table at ``stored_path`` if there is one."""
     out = new_run_dir(spark, f"curated-{table}")
-    run = run_curation(spark, table, raw_path(source_dir, table), out, run_ts,
+    run = run_curation(spark, table, raw_path(source_dir, table), out, run_ts, stored_path,
                        register_as=table)
     return read_curated(spark, table, run.path)
 
 
 def curate_sales_order(spark: SparkSession, source_dir: str,
-                       run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+                       run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
+                       stored_path: str | None = None) -> DataFrame:
     """Curated order headers: latest version per order_id, total > 0, dated,
     partitioned by order year and month."""
-    return _curate_job(spark, source_dir, "sales_order", run_ts)
+    return _curate_job(spark, source_dir, "sales_order", run_ts, stored_path)
 
 
 def curate_customers(spark: SparkSession, source_dir: str,
-                     run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+                     run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
+                     stored_path: str | None = None) -> DataFrame:
     """Curated customers: latest per customer_id, named and with an email,
     partitioned by state (UNKNOWN when NULL)."""
-    return _curate_job(spark, source_dir, "customers", run_ts)
+    return _curate_job(spark, source_dir, "customers", run_ts, stored_path)
 
 
 def curate_auto_parts(spark: SparkSession, source_dir: str,
-                      run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+                      run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
+                      stored_path: str | None = None) -> DataFrame:
     """Curated part catalog: latest restock per sku with a positive price,
     partitioned by vendor as stored."""
-    return _curate_job(spark, source_dir, "auto_parts", run_ts)
+    return _curate_job(spark, source_dir, "auto_parts", run_ts, stored_path)
 
 
 def curate_service(spark: SparkSession, source_dir: str,
-                   run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+                   run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
+                   stored_path: str | None = None) -> DataFrame:
     """Curated service catalog: labor cost typed from currency text, one row
     per serviceid with a non-negative cost, partitioned by category."""
-    return _curate_job(spark, source_dir, "service", run_ts)
+    return _curate_job(spark, source_dir, "service", run_ts, stored_path)
 
 
 def curate_service_parts(spark: SparkSession, source_dir: str,
-                         run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+                         run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
+                         stored_path: str | None = None) -> DataFrame:
     """Curated bill of materials: one row per service_part_id with a service,
     a sku and a positive quantity."""
-    return _curate_job(spark, source_dir, "service_parts", run_ts)
+    return _curate_job(spark, source_dir, "service_parts", run_ts, stored_path)
 
 
 def curate_order_parts(spark: SparkSession, source_dir: str,
-                       run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+                       run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
+                       stored_path: str | None = None) -> DataFrame:
     """Curated parts lines: one row per line_item_id with an order, a
     positive quantity and a positive total."""
-    return _curate_job(spark, source_dir, "sales_order_parts", run_ts)
+    return _curate_job(spark, source_dir, "sales_order_parts", run_ts, stored_path)
 
 
 def curate_order_services(spark: SparkSession, source_dir: str,
-                          run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+                          run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
+                          stored_path: str | None = None) -> DataFrame:
     """Curated service lines: one row per line_item_id with an order, a
     service, a positive quantity and a positive total."""
-    return _curate_job(spark, source_dir, "sales_order_services", run_ts)
+    return _curate_job(spark, source_dir, "sales_order_services", run_ts, stored_path)
 
 
 def curate_all(spark: SparkSession, source_dir: str, out_root: str,

@@ -8,11 +8,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.model import raw_columns
 from shoplake.operators import cleanse, invoices, loading
 from shoplake.operators.curate import run_timestamp
 from shoplake.operators.numbering import number_rows
 from shoplake.plans.lake import DEFAULT_RUN_TS, SalesLake
 from shoplake.session import new_run_dir, run_concurrently, stage
+from shoplake.sources.tables import register_table
+from shoplake.sources.text import read_csv_feed
 
 log = logging.getLogger(__name__)
 
@@ -49,24 +52,31 @@ def _cleanse_job(spark: SparkSession, typed: DataFrame, label: str) -> DataFrame
     return spark.read.schema(typed.schema).parquet(out).select(*typed.columns)
 
 
-def cleanse_order_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_lines(spark: SparkSession, source_dir: str, table: str, csv_path: str | None = None) -> DataFrame:
+    """The lines of a feed: from its CSV file or folder if given, else from the stored table."""
+    if csv_path is None:
+        return SalesLake(spark, source_dir).raw(table)
+    return read_csv_feed(spark, csv_path, [c for c in raw_columns(table) if c != "line_no"])
+
+
+def cleanse_order_feed(spark: SparkSession, source_dir: str, csv_path: str | None = None) -> DataFrame:
     """Every order-feed line typed, with its fault codes and quarantine flag.
 
     Clean lines and quarantined lines are written to their own tables.
     """
-    typed = cleanse.typed_order_feed(SalesLake(spark, source_dir).raw("order_feed"))
+    typed = cleanse.typed_order_feed(feed_lines(spark, source_dir, "order_feed", csv_path))
     return _cleanse_job(spark, typed, "order-feed")
 
 
-def cleanse_part_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def cleanse_part_feed(spark: SparkSession, source_dir: str, csv_path: str | None = None) -> DataFrame:
     """Every parts-line feed line typed, with its fault codes."""
-    typed = cleanse.typed_part_feed(SalesLake(spark, source_dir).raw("order_part_feed"))
+    typed = cleanse.typed_part_feed(feed_lines(spark, source_dir, "order_part_feed", csv_path))
     return _cleanse_job(spark, typed, "part-feed")
 
 
-def cleanse_service_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def cleanse_service_feed(spark: SparkSession, source_dir: str, csv_path: str | None = None) -> DataFrame:
     """Every service-line feed line typed, with its fault codes."""
-    typed = cleanse.typed_service_feed(SalesLake(spark, source_dir).raw("order_service_feed"))
+    typed = cleanse.typed_service_feed(feed_lines(spark, source_dir, "order_service_feed", csv_path))
     return _cleanse_job(spark, typed, "service-feed")
 
 
@@ -139,6 +149,14 @@ def assign_line_ids(spark: SparkSession, source_dir: str) -> DataFrame:
         "line_no", "order_id", "line_item_id")
 
 
+def customer_table(stored: DataFrame, path: str | None) -> str:
+    """The folder of the customer table: ``path``, or a new copy of the stored customers."""
+    if path is None:
+        path = new_run_dir(stored.sparkSession, "customers")
+        stored.write.parquet(path)
+    return path
+
+
 def append_customers(rows: DataFrame, table_path: str) -> int:
     """Append customer rows to the customer table at ``table_path``; returns
     how many were written, counted while writing."""
@@ -149,17 +167,22 @@ def append_customers(rows: DataFrame, table_path: str) -> int:
 
 
 def insert_new_customers(spark: SparkSession, source_dir: str,
-                         run_ts: dt.datetime | str = DEFAULT_RUN_TS) -> DataFrame:
+                         run_ts: dt.datetime | str = DEFAULT_RUN_TS, table_path: str | None = None,
+                         csv_path: str | None = None) -> DataFrame:
     """Customer-feed lines whose email is new, as customer rows with new ids.
 
-    The rows are appended to a customer table folder; inserted and skipped
-    counts come from that write and the feed's line count.
+    The rows are appended to the customer table at ``table_path``, or to a new
+    copy of the stored customers, which is then registered as
+    ``loaded_customers``.  Inserted and skipped counts come from that write and
+    the feed's line count.
     """
     lake = SalesLake(spark, source_dir)
-    feed = lake.raw("customer_feed")
-    rows = loading.as_customer_rows(loading.choose_new_customers(feed, lake.raw("customers")),
-                                    run_timestamp(run_ts))
-    inserted = append_customers(rows, new_run_dir(spark, "customers-appended"))
+    feed = feed_lines(spark, source_dir, "customer_feed", csv_path)
+    rows = stage(loading.as_customer_rows(loading.choose_new_customers(feed, lake.raw("customers")),
+                                          run_timestamp(run_ts)), "new-customers")
+    path = customer_table(lake.raw("customers"), table_path)
+    inserted = append_customers(rows, path)
+    register_table(spark, "loaded_customers", path)
     log.info("customer feed: %d inserted, %d skipped", inserted, feed.count() - inserted)
     return rows
 
@@ -171,17 +194,21 @@ def sample_customers_exact(spark: SparkSession, source_dir: str, n: int = DEFAUL
 
 
 def load_customers(spark: SparkSession, source_dir: str, n: int = DEFAULT_SAMPLE_SIZE,
-                   seed: int = DEFAULT_SEED, run_ts: dt.datetime | str = DEFAULT_RUN_TS) -> DataFrame:
+                   seed: int = DEFAULT_SEED, run_ts: dt.datetime | str = DEFAULT_RUN_TS,
+                   table_path: str | None = None, csv_path: str | None = None) -> DataFrame:
     """Sample the customer feed and insert the chosen lines whose email is new.
 
     One row per chosen line with its outcome; inserted lines get new ids
-    above every stored id and are appended to the customer table.
+    above every stored id and are appended to the customer table, as in
+    ``insert_new_customers``.
     """
     lake = SalesLake(spark, source_dir)
-    chosen = stage(loading.sample_exact(lake.raw("customer_feed"), n, seed), "customer-sample")
-    inserted = loading.choose_new_customers(chosen, lake.raw("customers"))
-    count = append_customers(loading.as_customer_rows(inserted, run_timestamp(run_ts)),
-                             new_run_dir(spark, "customers-appended"))
+    chosen = stage(loading.sample_exact(feed_lines(spark, source_dir, "customer_feed", csv_path), n, seed),
+                   "customer-sample")
+    inserted = stage(loading.choose_new_customers(chosen, lake.raw("customers")), "new-customers")
+    path = customer_table(lake.raw("customers"), table_path)
+    count = append_customers(loading.as_customer_rows(inserted, run_timestamp(run_ts)), path)
+    register_table(spark, "loaded_customers", path)
     log.info("customer sample of %d: %d inserted, %d skipped", n, count, n - count)
     return (chosen.select("line_no", "email")
             .join(inserted.select("line_no", "customer_id"), "line_no", "left")

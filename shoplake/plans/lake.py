@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.model import CURATION_SPECS, raw_schema
 from shoplake.operators.curate import curate
@@ -15,6 +16,24 @@ from shoplake.sources.snapshots import read_raw
 DEFAULT_RUN_TS = "2025-01-01 00:00:00"
 
 
+def curated_schema(spark: SparkSession, table: str):
+    """Schema of the curated ``table``: raw columns, load time, partitions."""
+    empty = spark.createDataFrame([], raw_schema(table))
+    return curate(empty, CURATION_SPECS[table], DEFAULT_RUN_TS).schema
+
+
+def read_curated(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Read a curated table folder back with its columns in table order.
+
+    Folder names can't hold empty text and store it as NULL.  Text partition
+    columns are never NULL themselves, so NULL there means empty text.
+    """
+    schema = curated_schema(spark, table)
+    texts = [c for c in CURATION_SPECS[table].partition_by if schema[c].dataType.simpleString() == "string"]
+    stored = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return stored.withColumns({c: F.coalesce(c, F.lit("")) for c in texts}) if texts else stored
+
+
 class SalesLake:
     """Raw tables of a source folder and their curated tables.
 
@@ -40,7 +59,4 @@ class SalesLake:
         spec = CURATION_SPECS[table]
         if self.curated_dir is None:
             return curate(self.raw(table), spec, self.run_ts)
-        empty = self.spark.createDataFrame([], raw_schema(table))
-        schema = curate(empty, spec, self.run_ts).schema
-        return (self.spark.read.schema(schema).parquet(f"{self.curated_dir.rstrip('/')}/{table}")
-                .select(*schema.fieldNames()))
+        return read_curated(self.spark, table, f"{self.curated_dir.rstrip('/')}/{table}")

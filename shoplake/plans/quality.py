@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from decimal import Decimal
 from functools import reduce
 
@@ -17,6 +18,9 @@ from shoplake.operators.faults import DATA_QUALITY_RATES
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.reports import amount_stat_columns
 from shoplake.session import new_run_dir
+from shoplake.sources.snapshots import raw_path, read_parquet
+
+log = logging.getLogger(__name__)
 
 # --------------------------------------------------------------------------
 # Row constraints of the source tables (a rule names what breaks it).
@@ -73,20 +77,20 @@ def check_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order headers breaking the source's row constraints, with reasons."""
     raw = SalesLake(spark, source_dir).raw("sales_order")
     failing = q.failing_rows(raw, _rules(ORDER_RULES))
-    quarantine(spark, failing, ORDER_RULES, "order-quarantine")
+    log.info("order headers: %s", quarantine(spark, failing, ORDER_RULES, "order-quarantine"))
     return failing.select("order_id", "updated_at", "violations")
 
 
 def check_line_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw parts and service lines breaking the source's row constraints."""
     lake = SalesLake(spark, source_dir)
-    parts = q.failing_rows(lake.raw("sales_order_parts"), _rules(PART_LINE_RULES)).select(
-        F.lit("sales_order_parts").alias("table_name"), "line_item_id", "violations")
-    services = q.failing_rows(lake.raw("sales_order_services"), _rules(SERVICE_LINE_RULES)).select(
-        F.lit("sales_order_services").alias("table_name"), "line_item_id", "violations")
-    quarantine(spark, parts, PART_LINE_RULES, "part-line-quarantine")
-    quarantine(spark, services, SERVICE_LINE_RULES, "service-line-quarantine")
-    return parts.unionByName(services)
+    failing = []
+    for table, rules in (("sales_order_parts", PART_LINE_RULES), ("sales_order_services", SERVICE_LINE_RULES)):
+        # Whole rows are kept: line ids repeat, so an id alone doesn't lead back to the row.
+        rows = q.failing_rows(lake.raw(table), _rules(rules))
+        log.info("%s: %s", table, quarantine(spark, rows, rules, f"{table}-quarantine"))
+        failing.append(rows.select(F.lit(table).alias("table_name"), "line_item_id", "violations"))
+    return failing[0].unionByName(failing[1])
 
 
 def rule_failure_counts(orders: DataFrame, parts: DataFrame, services: DataFrame) -> DataFrame:
@@ -347,13 +351,13 @@ def reconcile_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 # Schema discovery
 
 CANDIDATE_TYPES = ["int", "bigint", "decimal(12,2)", "timestamp", "string"]
-_DECIMAL_12_2 = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?$"
+_DECIMAL_12_2 = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 
 def conforms(c: F.Column, candidate: str) -> F.Column:
     """True when the (untrimmed) text value fits ``candidate``."""
     if candidate in ("int", "bigint"):
-        return c.rlike(r"^-?[0-9]+$") & c.try_cast(candidate).isNotNull()
+        return c.rlike(r"^-?[0-9]+\z") & c.try_cast(candidate).isNotNull()
     if candidate == "decimal(12,2)":
         return c.rlike(_DECIMAL_12_2)
     if candidate == "timestamp":
@@ -421,8 +425,8 @@ def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The two tables are also combined into one without losing a column.
     """
-    lake = SalesLake(spark, source_dir)
-    left, right = lake.raw("sales_order"), lake.raw("order_feed")
+    # As the files have them, not as this library declares them.
+    left, right = (read_parquet(spark, raw_path(source_dir, t)) for t in ("sales_order", "order_feed"))
     path = new_run_dir(spark, "order-drift")
     combine_drifted(left, right).write.parquet(path)
     return schema_changes(spark, left.schema, right.schema)

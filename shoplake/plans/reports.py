@@ -429,9 +429,10 @@ def recent(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
             .select("order_id", "customer_id", "total_amount", "order_date"))
 
 
-def recent_orders(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def recent_orders(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                  curated_dir: str | None = None) -> DataFrame:
     """Curated orders placed since midnight seven days before ``as_of`` (default today)."""
-    return recent(SalesLake(spark, source_dir).curated("sales_order"), as_of or dt.date.today())
+    return recent(SalesLake(spark, source_dir, curated_dir=curated_dir).curated("sales_order"), as_of or dt.date.today())
 
 
 def monthly(orders: DataFrame, from_month: str | None = None, to_month: str | None = None) -> DataFrame:
@@ -453,9 +454,12 @@ def monthly(orders: DataFrame, from_month: str | None = None, to_month: str | No
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, from_month: str | None = None,
-                    to_month: str | None = None) -> DataFrame:
-    """Orders and revenue per calendar month of the curated orders."""
-    return monthly(SalesLake(spark, source_dir).curated("sales_order"), from_month, to_month)
+                    to_month: str | None = None, curated_dir: str | None = None) -> DataFrame:
+    """Orders and revenue per calendar month of the curated orders.
+
+    With ``curated_dir``, the folder of stored curated tables, only the months asked for are read.
+    """
+    return monthly(SalesLake(spark, source_dir, curated_dir=curated_dir).curated("sales_order"), from_month, to_month)
 
 
 MONTHLY_REVENUE_SQL = CURATED_TABLES_SQL + """

@@ -18,12 +18,16 @@ def raw_path(source_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Scan one raw table of the sales model with its declared schema."""
-    return spark.read.schema(raw_schema(table)).parquet(raw_path(source_dir, table))
+    return read_parquet(spark, raw_path(source_dir, table), table)
 
 
 def read_parquet(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Scan Parquet at ``path``, with the raw schema of ``table`` when given."""
-    reader = spark.read
-    if table is not None:
-        reader = reader.schema(raw_schema(table))
-    return reader.parquet(path)
+    stored = spark.read.parquet(path)
+    if table is None:
+        return stored
+    absent = [c for c in raw_schema(table).fieldNames() if c not in stored.columns]
+    if absent:
+        # Spark would read them as NULL without a word.
+        raise ValueError(f"{path} lacks columns of {table}: {', '.join(absent)}")
+    return spark.read.schema(raw_schema(table)).parquet(path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -48,13 +47,3 @@ def register_table(spark: SparkSession, name: str, path: str,
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
-def literal_row_count(df: DataFrame, label: str) -> DataFrame:
-    """One row (table_name, row_count) for ``df``, computed by Spark."""
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(label).alias("table_name"), F.col("row_count"))

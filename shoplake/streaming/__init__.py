@@ -1,8 +1,6 @@
 """Structured Streaming jobs that keep curated tables current as files arrive."""
 
-from shoplake.streaming.changes import compact_changes, current_orders, run_change_stream
-from shoplake.streaming.files import compact_files, run_file_curation_stream
-from shoplake.streaming.state import VersionedTable
+from shoplake.streaming.changes import run_change_stream
+from shoplake.streaming.files import run_file_curation_stream
 
-__all__ = ["VersionedTable", "compact_changes", "compact_files", "current_orders",
-           "run_change_stream", "run_file_curation_stream"]
+__all__ = ["run_change_stream", "run_file_curation_stream"]

@@ -1,107 +1,27 @@
 """Keeping the current order table up to date from arriving change files.
 
-Merge on read: every micro-batch appends the changes it took to a change
-history (one committed version per batch id, delete markers included), so a
-batch costs in proportion to its own size.  The current table is the base
-(the order snapshot, or the last compaction) merged with the history after
-it: per key the change with the greatest sequence number decides, a delete
-removes the key and a late update with a lower sequence cannot bring it back.
-``compact_changes`` folds the history into a new base when it grows long.
+Each batch appends its changes, deletes included, to a history.  At the end of
+a run the history is applied to the order snapshot: per key the change with the
+greatest sequence number decides, so late, repeated and replayed changes do no
+harm and a deleted order stays deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplake.model import CHANGE_IMAGE_COLUMNS, raw_schema
-from shoplake.operators.changes import DELETE, deciding_changes
-from shoplake.operators.keys import latest_by_key
-from shoplake.streaming.state import BASE_VERSION, VersionedTable
+from shoplake.operators.changes import apply_changes
+from shoplake.streaming.history import publish, take_new_files
 
 KEY = ["order_id"]
-STATE_COLUMNS = CHANGE_IMAGE_COLUMNS + ["change_seq", "op"]
 
 
-def merge_changes(state: DataFrame, changes: DataFrame, keys=KEY) -> DataFrame:
-    """State after ``changes``: per key the row with the greatest change_seq wins.
+def run_change_stream(spark: SparkSession, base: DataFrame, changes: str, state_dir: str,
+                      max_files_per_batch: int | None = None, register_as: str | None = None) -> DataFrame:
+    """Take every change file not yet seen, then store and return the current order table.
 
-    State rows carry the sequence of the change that decided them (NULL for
-    snapshot rows, which any change beats) and keep delete markers.  Only keys
-    the changes touch are re-ranked; other state rows pass an anti join.
+    ``base`` is the order table that the changes apply to, the same on every
+    run; ``changes`` is the folder in which change files arrive.
     """
-    decided = deciding_changes(changes.select(*STATE_COLUMNS), keys)
-    touched = decided.select(*keys)
-    untouched = state.join(touched, keys, "left_anti")
-    contenders = state.join(touched, keys, "left_semi").unionByName(decided)
-    return untouched.unionByName(latest_by_key(contenders, keys, "change_seq", tiebreak=[]))
-
-
-def live_rows(state: DataFrame) -> DataFrame:
-    """The published table: state rows that are not delete markers."""
-    return state.filter(F.col("op").isNull() | (F.col("op") != DELETE)).select(*CHANGE_IMAGE_COLUMNS)
-
-
-def _state_schema(spark: SparkSession):
-    return spark.createDataFrame([], raw_schema("order_changes")).select(*STATE_COLUMNS).schema
-
-
-def change_history(spark: SparkSession, state_dir: str) -> VersionedTable:
-    """The change history of a stream: one committed version per micro-batch."""
-    schema = spark.createDataFrame([], raw_schema("order_changes")).withColumn(
-        "batch_id", F.lit(None).cast("bigint")).schema
-    return VersionedTable(spark, f"{state_dir}/history", schema)
-
-
-def order_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Base merged with the history after it, delete markers included."""
-    base = VersionedTable(spark, f"{state_dir}/base", _state_schema(spark))
-    folded = base.latest_version()
-    return merge_changes(base.read(folded), change_history(spark, state_dir).read_all(after=folded))
-
-
-def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current order table kept by a change stream."""
-    return live_rows(order_state(spark, state_dir))
-
-
-def compact_changes(spark: SparkSession, state_dir: str) -> int:
-    """Fold the history into a new base version; returns the batch it covers.
-
-    Readers then merge only the history after it.  Nothing is deleted.
-    """
-    history = change_history(spark, state_dir)
-    last = history.latest_version()
-    if last is None:
-        return BASE_VERSION
-    base = VersionedTable(spark, f"{state_dir}/base", _state_schema(spark))
-    base.write(last, order_state(spark, state_dir))
-    return last
-
-
-def run_change_stream(spark: SparkSession, base: DataFrame, changes_dir: str, state_dir: str,
-                      file_glob: str = "*.parquet", max_files_per_batch: int | None = None) -> DataFrame:
-    """Process every change file in ``changes_dir`` not yet seen and stop.
-
-    ``base`` is the order table the changes apply to; it seeds the state on
-    the first run only.  Progress is kept in ``state_dir/checkpoint``, so a
-    rerun resumes after the last committed batch, and a batch run twice
-    commits the same rows again.  Returns the current order table.
-    """
-    base_table = VersionedTable(spark, f"{state_dir}/base", _state_schema(spark))
-    if base_table.latest_version() is None:
-        base_table.write(BASE_VERSION, base.select(*CHANGE_IMAGE_COLUMNS).withColumns({
-            "change_seq": F.lit(None).cast("bigint"), "op": F.lit(None).cast("string")}))
-    history = change_history(spark, state_dir)
-
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        history.write(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-    reader = spark.readStream.schema(raw_schema("order_changes")).option("pathGlobFilter", file_glob)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    query = (reader.parquet(changes_dir).writeStream.foreachBatch(take_batch)
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return current_orders(spark, state_dir)
+    history = take_new_files(spark, "order_changes", changes, state_dir, max_files_per_batch)
+    return publish(apply_changes(base, history.drop("etl_timestamp"), KEY), KEY, register_as)

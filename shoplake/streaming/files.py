@@ -1,83 +1,30 @@
 """Curating raw files as they arrive.
 
-Merge on read: each micro-batch appends the raw rows it took (stamped with
-the batch's run time) to a history, one committed version per batch id.  The
-curated table is computed from the base (empty, or the last compaction) and
-that history: per key the best raw row over everything taken (greatest
-ordering value, ties by the remaining columns) is chosen before the filters,
-so the result equals curating all rows at once, whatever the split into
-files, batches, stops and restarts.
+Each batch appends its raw rows to a history.  At the end of a run the best row
+per key over all that was taken is chosen before the filters, so the result
+equals curating all rows at once, however they were split.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplake.model import CURATION_SPECS, raw_columns, raw_schema
+from shoplake.model import CURATION_SPECS, raw_columns
 from shoplake.operators.keys import latest_by_key
-from shoplake.streaming.state import BASE_VERSION, VersionedTable
+from shoplake.streaming.history import publish, take_new_files
 
 
-def best_rows(rows: DataFrame, table: str) -> DataFrame:
-    """Per key the raw row a first load would choose (``etl_timestamp`` not compared)."""
+def curated_rows(rows: DataFrame, table: str) -> DataFrame:
+    """The curated table of raw rows that carry their own ``etl_timestamp``."""
     spec = CURATION_SPECS[table]
     keys = list(spec.key)
     tiebreak = [c for c in raw_columns(table) if c not in keys and c != spec.ordering]
-    return latest_by_key(rows.dropna(subset=keys), keys, spec.ordering, tiebreak=tiebreak)
+    best = latest_by_key(rows.dropna(subset=keys), keys, spec.ordering, tiebreak=tiebreak)
+    return best.filter(spec.keep()).withColumns(spec.partitions())
 
 
-def curated_view(state: DataFrame, table: str) -> DataFrame:
-    """The curated table from the best-row state: filters and partition columns."""
-    spec = CURATION_SPECS[table]
-    out = state.filter(spec.keep())
-    derived = spec.partitions()
-    return out.withColumns(derived) if derived else out
-
-
-def _tables(spark: SparkSession, table: str, state_dir: str) -> tuple[VersionedTable, VersionedTable]:
-    schema = spark.createDataFrame([], raw_schema(table)).withColumn(
-        "etl_timestamp", F.lit(None).cast("timestamp_ntz")).schema
-    return (VersionedTable(spark, f"{state_dir}/base", schema),
-            VersionedTable(spark, f"{state_dir}/history", schema))
-
-
-def best_row_state(spark: SparkSession, table: str, state_dir: str) -> DataFrame:
-    base, history = _tables(spark, table, state_dir)
-    folded = base.latest_version()
-    return best_rows(base.read(folded).unionByName(history.read_all(after=folded)), table)
-
-
-def compact_files(spark: SparkSession, table: str, state_dir: str) -> int:
-    """Fold the history into a new base of best rows; returns the batch it covers."""
-    base, history = _tables(spark, table, state_dir)
-    last = history.latest_version()
-    if last is None:
-        return BASE_VERSION
-    base.write(last, best_row_state(spark, table, state_dir))
-    return last
-
-
-def run_file_curation_stream(spark: SparkSession, table: str, raw_dir: str, state_dir: str,
-                             file_glob: str = "*.parquet", max_files_per_batch: int | None = None) -> DataFrame:
-    """Curate every raw file of ``table`` in ``raw_dir`` not yet seen, then stop.
-
-    Each batch stamps its rows with the batch's run time as etl_timestamp.
-    Progress is kept in ``state_dir/checkpoint``; rerunning resumes after
-    the last committed batch and never takes a file twice.
-    """
-    base, history = _tables(spark, table, state_dir)
-    if base.latest_version() is None:
-        base.write(BASE_VERSION, spark.createDataFrame([], base.schema))
-
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        history.write(batch_id, batch.withColumn("etl_timestamp", F.localtimestamp()))
-
-    reader = spark.readStream.schema(raw_schema(table)).option("pathGlobFilter", file_glob)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    query = (reader.parquet(raw_dir).writeStream.foreachBatch(take_batch)
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return curated_view(best_row_state(spark, table, state_dir), table)
+def run_file_curation_stream(spark: SparkSession, table: str, arriving: str, state_dir: str,
+                             max_files_per_batch: int | None = None, register_as: str | None = None) -> DataFrame:
+    """Take every raw file of ``table`` not yet seen, then store and return the curated table."""
+    history = take_new_files(spark, table, arriving, state_dir, max_files_per_batch)
+    return publish(curated_rows(history, table), list(CURATION_SPECS[table].key), register_as)

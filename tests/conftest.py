@@ -20,7 +20,7 @@ def spark():
     # Jobs write below spark.checkpoint.dir; tests use their own scratch
     # folder only when the session does not name one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from shoplake.model import CURATION_SPECS
 from shoplake.operators.changes import apply_changes
 from shoplake.operators.curate import curate
+from shoplake.plans import streams
+from shoplake.plans.changes import apply_changes as apply_changes_job
 from shoplake.plans.changes import order_base
 from shoplake.plans.lake import SalesLake
+from shoplake.sources.snapshots import read_raw
 from shoplake.streaming.changes import run_change_stream
 from shoplake.streaming.files import run_file_curation_stream
 
@@ -41,18 +44,22 @@ def test_change_stream_with_restarts_and_late_files_equals_batch(spark, sf001):
     _deliver(changes, arrive, "b", [F.col("change_seq") <= mid, F.col("change_seq") % 7 == 0])
     out = run_change_stream(spark, base, arrive, f"{root}/state", max_files_per_batch=1)
     assert _same(out, expected)
-    # Compacting, then replaying a file again, leaves the table unchanged.
-    from shoplake.streaming.changes import compact_changes
-    compact_changes(spark, f"{root}/state")
+    # Taking a file again leaves the table unchanged, and deletes stay in the history.
     _deliver(changes, arrive, "z", [F.col("change_seq") % 5 == 0])
-    again = run_change_stream(spark, base, arrive, f"{root}/state")
-    assert _same(again, expected)
-    from shoplake.streaming.changes import change_history
-    history = change_history(spark, f"{root}/state").read_all()
-    # Every delivered delete stays in the history, the replayed file's included.
-    assert history.filter(F.col("op") == "D").count() == changes.filter(F.col("op") == "D").count() + \
-        changes.filter((F.col("op") == "D") & (F.col("change_seq") % 7 == 0)).count() + \
-        changes.filter((F.col("op") == "D") & (F.col("change_seq") % 5 == 0)).count()
+    again = run_change_stream(spark, base, arrive, f"{root}/state", register_as="orders_now")
+    assert _same(again, expected) and _same(spark.table("orders_now"), expected)
+    history = spark.read.parquet(f"{root}/state/history")
+    assert _same(history.filter("op = 'D'").select("change_seq").distinct(),
+                 changes.filter("op = 'D'").select("change_seq").distinct())
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf001):
+    root = tempfile.mkdtemp(prefix="folders-")
+    for table in ("sales_order", "order_changes", "sales_order_parts"):
+        read_raw(spark, sf001, table).repartition(3).write.parquet(f"{root}/{table}.parquet")
+    assert _same(streams.stream_order_changes(spark, root), apply_changes_job(spark, sf001))
+    wanted = curate(read_raw(spark, sf001, "sales_order_parts"), CURATION_SPECS["sales_order_parts"], "2025-01-01")
+    assert _same(streams.stream_new_files(spark, root).drop("etl_timestamp"), wanted.drop("etl_timestamp"))
 
 
 def test_delete_then_late_update_stays_deleted(spark):
@@ -92,9 +99,3 @@ def test_file_stream_equals_batch_curation(spark, sf001):
     # A rerun with nothing new keeps the same table.
     again = run_file_curation_stream(spark, "sales_order_parts", arrive, f"{root}/state")
     assert _same(again.drop("etl_timestamp"), expected)
-    # Compaction folds the history into a new base without changing the table.
-    from shoplake.streaming.files import compact_files
-    compact_files(spark, "sales_order_parts", f"{root}/state")
-    _deliver(raw, arrive, "r", [F.col("line_item_id") % 13 == 0])
-    after = run_file_curation_stream(spark, "sales_order_parts", arrive, f"{root}/state")
-    assert _same(after.drop("etl_timestamp"), expected)
