@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import crf
+from shoplake.llm.functions import text_function
 from shoplake.llm.sampling import labelled_texts, thin_out
 
 CONTENT, BOILERPLATE = 0, 1
@@ -153,7 +154,7 @@ def text_figures(text: Column | str, model: crf.LinearChainCrf) -> Column:
             [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
             ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_share"])
 
-    return F.arrow_udf(measure, FIGURES_TYPE)(text)
+    return text_function(measure, FIGURES_TYPE)(text)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.functions import text_function
+
 SEED_WORDS = 3
 # Of this many neighbouring n-grams the rarest becomes a seed, so every run of
 # SEED_WORDS + SEED_SPAN - 1 unchanged words is found.
@@ -181,7 +183,7 @@ def items_in(text: Column | str, items: Items, min_score: float = MIN_SCORE) ->
         return pa.array([[dict(zip(kind.names, m, strict=True)) for m in find_items(t, items, min_score)]
                          for t in texts.cast(pa.binary()).to_pylist()], pa.list_(kind))
 
-    return F.arrow_udf(find, MATCHES_TYPE)(text)
+    return text_function(find, MATCHES_TYPE)(text)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.functions import text_function
 from shoplake.llm.sampling import labelled_texts
 
 UNDETERMINED = "und"
@@ -103,7 +104,7 @@ def language_of(text: Column | str, learned: dict[str, bytes], min_margin: float
                 [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
                 ["lang", "score", "accepted"])
 
-    return F.arrow_udf(guess, GUESS_TYPE)(text)
+    return text_function(guess, GUESS_TYPE)(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

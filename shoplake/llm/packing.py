@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shoplake.llm.functions import text_function
 from shoplake.session import stage
 
 SEQUENCE_TOKENS = 2048
@@ -246,7 +247,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id",
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     placed = pieces.join(offsets, ["length", "part"]).withColumn(
-        "place", F.arrow_udf(place, "struct<sequence_id: bigint, offset: bigint>")(
+        "place", text_function(place, "struct<sequence_id: bigint, offset: bigint>")(
             "length", F.col("before") + F.col("nth")))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, "place.*")
 

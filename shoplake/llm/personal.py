@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import crf
+from shoplake.llm.functions import text_function
 from shoplake.llm.sampling import labelled_texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -186,7 +187,7 @@ def personal_spans(text: Column | str, tagger: crf.LinearChainCrf) -> Column:
         return pa.array([[dict(zip(kind_of.names, s, strict=True)) for s in spans] for spans in found],
                         pa.list_(kind_of))
 
-    return F.arrow_udf(tag, SPANS_TYPE)(text)
+    return text_function(tag, SPANS_TYPE)(text)
 
 
 def redacted(text: Column | str, tagger: crf.LinearChainCrf) -> Column:
@@ -206,7 +207,7 @@ def redacted(text: Column | str, tagger: crf.LinearChainCrf) -> Column:
             clean.append(text if not spans else "".join([*parts, text[end:]]))
         return pa.array(clean, pa.string())
 
-    return F.arrow_udf(redact, "string")(text)
+    return text_function(redact, "string")(text)
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

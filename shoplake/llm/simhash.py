@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
+from shoplake.llm.functions import text_function
 from shoplake.session import stage
 
 SHINGLE_WORDS = 3
@@ -62,7 +63,7 @@ def fingerprint_of(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Co
         prints = [fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(prints, np.uint64).view(np.int64))
 
-    return F.arrow_udf(hash_all, "bigint")(text)
+    return text_function(hash_all, "bigint")(text)
 
 
 def close_pairs(prints: np.ndarray, cells: np.ndarray, sides: np.ndarray, depth: int,
