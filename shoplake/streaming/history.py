@@ -32,7 +32,9 @@ def take_new_files(spark: SparkSession, table: str, arriving: str, state_dir: st
     reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    query = (reader.parquet(arriving).writeStream.foreachBatch(take_batch)
+    # Spark takes a plain path for a folder; a pattern may also name one file.
+    place = arriving.rstrip("/")
+    query = (reader.parquet(f"{place[:-1]}[{place[-1]}]").writeStream.foreachBatch(take_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
