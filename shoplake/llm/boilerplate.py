@@ -10,7 +10,6 @@ document that fails on those is dropped whatever its lines look like.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import crf
-from shoplake.llm.functions import text_function
+from shoplake.llm.functions import slices_of, text_function
 from shoplake.llm.sampling import labelled_texts, thin_out
 
 CONTENT, BOILERPLATE = 0, 1
@@ -26,8 +25,6 @@ SAMPLE_TEXTS = 1500
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
-# Texts are worked on in slices of about this size, whatever a batch holds.
-SLICE_BYTES = 4 << 20
 
 FIGURES_TYPE = ("struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, "
                 "n_repeat_words: bigint, content_share: double>")
@@ -96,18 +93,6 @@ def read_lines(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return features, np.array(lengths), chars, figures
 
 
-def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= SLICE_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def learn_lines(rows: DataFrame, quality: str = "quality", text: str = "text",
                 sample_texts: int = SAMPLE_TEXTS) -> crf.LinearChainCrf:
     """Fit the line labels on texts labelled good (1) or poor (0).
@@ -142,7 +127,7 @@ def text_figures(text: Column | str, model: crf.LinearChainCrf) -> Column:
     """
     def measure(column: pa.Array) -> pa.Array:
         rows = []
-        for texts in _slices([t or b"" for t in column.cast(pa.binary()).to_pylist()]):
+        for texts in slices_of([t or b"" for t in column.cast(pa.binary()).to_pylist()]):
             features, lengths, chars, figures = read_lines(texts)
             content = np.where(model.decode(features, lengths) == CONTENT, chars, 0)
             first = np.cumsum(lengths) - lengths

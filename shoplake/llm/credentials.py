@@ -19,13 +19,20 @@ ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*[
 KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# Longer candidates, such as embedded files, are measured in pieces: finding a
+# character by its place takes longer the further on it is.
+PIECE = 500
 # Classes of characters with the entropy in bits from which a window of 20 counts as random.
 MIN_ENTROPY = {"[0-9+/_=-]+": 9.0, "[0-9a-f]+": 2.9, "[0-9A-F]+": 2.9, "[A-Za-z+/_=-]+": 4.1, ".+": 3.5}
 HARMLESS = (
     r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",  # UUIDs
     r"(?i).*(example|placeholder|changeme|x{6}).*",
-    r"[A-Za-z]{2,}([/_=-]+([A-Za-z]{2,}|[0-9]{1,4}))+",  # paths and names of words and short numbers
 )
+# What paths and names of words and short numbers never have: another start, a
+# plus, letters beside digits, long numbers, single letters, a sign at the end,
+# or no sign at all.  Repeated groups would overflow Java's stack on long paths.
+UNLIKE_A_PATH = (r"^[^A-Za-z]|\+|[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{5}|(?<![A-Za-z])[A-Za-z](?![A-Za-z])"
+                 r"|[/_=-]\z|^[A-Za-z]+\z")
 
 
 def spans_of(text: Column, pattern: str) -> Column:
@@ -75,10 +82,13 @@ def looks_random(value: Column) -> Column:
     limit = F.lit(99.0)
     for chars, bits in reversed(MIN_ENTROPY.items()):
         limit = F.when(value.rlike(f"^{chars}\\z"), F.lit(bits)).otherwise(limit)
-    harmless = F.lit(False)
+    harmless = ~value.rlike(UNLIKE_A_PATH)
     for form in HARMLESS:
         harmless |= value.rlike(f"^{form}\\z")
-    return ~harmless & (highest_entropy(value) >= limit)
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(value) - WINDOW + 1), F.lit(PIECE - WINDOW + 1))
+    pieces = F.transform(starts, lambda at: F.substring(value, at, F.lit(PIECE)))
+    entropy = F.array_max(F.transform(pieces, lambda piece: highest_entropy(piece)))
+    return ~harmless & (entropy >= limit)
 
 
 def credential_spans(text: Column) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import functions as F
 
+SLICE_SIZE = 4 << 20
+
 
 def text_function(function: Callable, returns: str) -> Callable:
     """An Arrow function that Spark runs once for each row.
@@ -14,3 +16,16 @@ def text_function(function: Callable, returns: str) -> Callable:
     and run it again there, with a second set of Python workers.
     """
     return F.arrow_udf(function, returns).asNondeterministic()
+
+
+def slices_of(texts: list, size: int = SLICE_SIZE) -> Iterator[list]:
+    """Texts in slices of about ``size``, whatever a batch holds, so that work on one needs bounded memory."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text)
+        if held >= size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part

@@ -9,6 +9,7 @@ ways that the rules don't cover, such as phone numbers without a country code.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable
 
 import numpy as np
@@ -17,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import crf
-from shoplake.llm.functions import text_function
+from shoplake.llm.functions import slices_of, text_function
 from shoplake.llm.sampling import labelled_texts
 
 KINDS = ("email", "ip", "card", "phone")
 RULES = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Tried only where a number begins, or else long numbers would be read once for each digit.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -33,6 +34,8 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, stop: bigint, rule: bool
 
 Span = tuple[str, int, int]
 
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # Every kind has a digit or an @, and no span crosses a line break.
 _HINT = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
@@ -49,7 +52,7 @@ def plausible(kind: str, value: str) -> bool:
     digits = re.sub("[^0-9]", "", value)
     if kind == "ip":
         parts = re.findall("[0-9]+", value)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in parts))
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
     if kind == "phone":
@@ -57,10 +60,22 @@ def plausible(kind: str, value: str) -> bool:
     return "@" in value
 
 
+def email_spans(line: str) -> list[Span]:
+    """E-mail addresses, found from each @ outwards, so that long words without one cost nothing."""
+    spans, end = [], 0
+    while (at := line.find("@", end)) >= 0:
+        before = line[end:at]
+        start = end + len(before.rstrip(_MAILBOX))
+        end = at + 1
+        if start < at and (host := _HOST.match(line, end)):
+            spans.append(("email", start, end := host.end()))
+    return spans
+
+
 def rule_spans(line: str) -> list[Span]:
     """What the rules find in a line: leftmost matches of each kind, without implausible ones."""
-    return [(kind, m.start(), m.end()) for kind, rule in RULES.items() if kind != "email" or "@" in line
-            for m in rule.finditer(line) if plausible(kind, m[0])]
+    return email_spans(line) + [(kind, m.start(), m.end()) for kind, rule in RULES.items()
+                                for m in rule.finditer(line) if plausible(kind, m[0])]
 
 
 def hinted_lines(text: str) -> Iterable[tuple[int, str]]:
@@ -142,16 +157,20 @@ def labelled_lines(rows: DataFrame, text: str = "text", sample_texts: int = SAMP
     return labelled
 
 
-def find_spans(texts: list[str | None], tagger: crf.LinearChainCrf) -> list[list[tuple[str, int, int, bool]]]:
+def find_spans(texts: Iterable[str | None], tagger: crf.LinearChainCrf) -> list[list[tuple[str, int, int, bool]]]:
     """Spans of personal data in each text, in code points, by start and kind.
 
     The last field tells rule spans from those that the tagger adds.  The
     tagger adds a span only where it overlaps none of the rules' and is plausible.
     """
+    return [spans for part in slices_of([t or "" for t in texts]) for spans in _spans_of_slice(part, tagger)]
+
+
+def _spans_of_slice(texts: list[str], tagger: crf.LinearChainCrf) -> list[list[tuple[str, int, int, bool]]]:
     found: list[list[tuple[str, int, int, bool]]] = [[] for _ in texts]
     lines, features, places = [], [], []
     for k, text in enumerate(texts):
-        for offset, line in hinted_lines(text or ""):
+        for offset, line in hinted_lines(text):
             ids, at = token_features(line)
             lines.append((k, offset, line))
             features.append(ids)

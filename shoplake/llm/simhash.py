@@ -185,10 +185,12 @@ def _links(rows: pa.Table, max_bits: int) -> Iterator[pa.RecordBatch]:
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` of every document.
+    """``doc_id``, ``print``, ``root`` and ``component_id`` of every document.
 
     The component is the smallest ``doc_id`` that can be reached over links
     between fingerprints within ``max_bits``, the document's own included.
+    ``root`` is one fingerprint of the component; it tells components apart
+    where documents with different texts share an id.
     Texts without words share fingerprint 0.  Copies meet as one fingerprint,
     so a text repeated thousands of times costs no more than one.  Documents
     without an id keep their row; their component is NULL only if no document
@@ -201,8 +203,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "root", F.coalesce("root", "print"))
     ids = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = linked.join(ids, "root").select("print", "component_id")
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    named = linked.join(ids, "root").select("print", "root", "component_id")
+    return rows.join(named, "print").select("doc_id", "print", "root", "component_id")
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
