@@ -63,14 +63,11 @@ def upsert_newest_wins(target: DataFrame, batch: DataFrame, keys: list[str] | tu
     When both sides hold a key the target row stays only when its
     ``ordering`` value is strictly greater than the batch row's; ties and a
     NULL target value let the batch win.  Keys on one side keep that row.
+    One full join reads each side once.
     """
-    keys = list(keys)
-    incoming = batch.select(*keys, F.col(ordering).alias("__incoming_order"),
-                            F.lit(True).alias("__incoming"))
-    tagged = target.join(incoming, keys, "left")
-    stored_newer = F.coalesce(F.col(ordering) > F.col("__incoming_order"), F.lit(False))
-    stays = F.col("__incoming").isNull() | stored_newer
-    stored = tagged.filter(stays).select(*target.columns)
-    losers = tagged.filter(F.col("__incoming").isNotNull() & stored_newer).select(*keys)
-    winners = batch.join(losers, keys, "left_anti").select(*target.columns)
-    return stored.unionByName(winners)
+    keys, columns = list(keys), target.columns
+    stored = target.select(*keys, F.struct(*columns).alias("__stored"))
+    incoming = batch.select(*keys, F.struct(*columns).alias("__incoming"))
+    stays = F.col("__incoming").isNull() | (F.col(f"__stored.{ordering}") > F.col(f"__incoming.{ordering}"))
+    winner = F.when(stays, F.col("__stored")).otherwise(F.col("__incoming"))
+    return stored.join(incoming, keys, "full").select(winner.alias("__row")).select("__row.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.curation import CURATED_TABLES_SQL
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, stage
 
 PART_FIELDS = ["line_item_id", "sku", "quantity", "unit_price", "line_total"]
 SERVICE_FIELDS = ["line_item_id", "serviceid", "labor_cost", "parts_cost", "line_total"]
@@ -55,9 +55,10 @@ def order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def flatten_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order documents split back into tables; returns the parts line table.
 
-    The header table and the service line table are written next to it.
+    The header table and the service line table are written next to it.  The
+    documents are stored first, so that all three are read from one computation.
     """
-    docs = order_documents(spark, source_dir)
+    docs = stage(order_documents(spark, source_dir), "order-documents")
     headers, parts, services = flatten(docs)
     out = new_run_dir(spark, "flattened-orders")
     headers.write.parquet(f"{out}/headers")

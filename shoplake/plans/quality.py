@@ -17,7 +17,7 @@ from shoplake.operators import quality as q
 from shoplake.operators.faults import DATA_QUALITY_RATES
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.reports import amount_stat_columns
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, stage
 from shoplake.sources.snapshots import raw_path, read_parquet
 
 log = logging.getLogger(__name__)
@@ -259,8 +259,8 @@ def build_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     names alongside the counts.
     """
     lake = SalesLake(spark, source_dir)
-    row = manifest_row(lake.curated("sales_order"), lake.curated("sales_order_parts"),
-                       lake.curated("sales_order_services"))
+    row = stage(manifest_row(lake.curated("sales_order"), lake.curated("sales_order_parts"),
+                             lake.curated("sales_order_services")), "manifest-row")
     write_manifest(row, new_run_dir(spark, "manifest"), files={
         "orders": "sales_order", "parts": "sales_order_parts", "services": "sales_order_services"})
     return row

@@ -143,6 +143,9 @@ def test_upsert_modes(spark):
     assert plain == {1: 1, 2: 9, 3: 7, 4: 1}
     newest = {r.k: r.v for r in upsert_newest_wins(stored, batch, ["k"], "ts").collect()}
     assert newest == {1: 2, 2: 9, 3: 7, 4: 1}
+    keyless = spark.createDataFrame([(None, 5, T)], schema)
+    both = upsert_newest_wins(stored.unionByName(keyless), batch.unionByName(keyless), ["k"], "ts")
+    assert both.columns == stored.columns and both.where("k IS NULL AND v = 5").count() == 2
     again = upsert(upsert(stored, batch, ["k"]), batch, ["k"])
     assert sorted(again.collect()) == sorted(upsert(stored, batch, ["k"]).collect())
 
