@@ -1,8 +1,10 @@
 """Finding benchmark items inside training documents.
 
-Rare word n-grams of each item serve as seeds: wherever a document holds one,
+All word n-grams of each item serve as seeds: wherever a document holds one,
 the words around it are aligned with the item by Smith-Waterman, which also
-scores copies in which words were changed, added or left out.
+scores copies in which words were changed, added or left out.  An edited copy
+may have kept any of the n-grams, common ones too, so none is left out;
+places with too few of the item's words to reach the score aren't aligned.
 """
 
 from __future__ import annotations
@@ -19,9 +21,6 @@ from pyspark.sql import functions as F
 from shoplake.llm.functions import text_function
 
 SEED_WORDS = 3
-# Of this many neighbouring n-grams the rarest becomes a seed, so every run of
-# SEED_WORDS + SEED_SPAN - 1 unchanged words is found.
-SEED_SPAN = 4
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Items are looked for in blocks of at most this many words.
@@ -45,10 +44,12 @@ class Items:
         self.numbers: dict[bytes, int] = {}
         self.words = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of((t or "").encode())],
                                np.int64) for t in texts]
-        grams = [self.grams(w) for w in self.words]
-        self.keys = np.unique(np.concatenate([np.zeros(0, np.int64), *grams]))
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
-        self.wanted = self.keys
+        # Items and places of each n-gram.
+        self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for item, words in enumerate(self.words):
+            for place, gram in enumerate(self.grams(words).tolist()):
+                self.seeds[gram].append((item, place))
+        self.keys = np.array(sorted(self.seeds), np.int64)
 
     def grams(self, words: np.ndarray) -> np.ndarray:
         """A number for each n-gram of known words, and 0 where a word is unknown."""
@@ -66,24 +67,14 @@ class Items:
         return np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
 
     def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in a document n-grams of ``wanted`` stand, and which."""
+        """Where in a document n-grams of the items stand, and which."""
         grams = self.grams(words)
         at = np.flatnonzero(grams)
-        place = np.minimum(np.searchsorted(self.wanted, grams[at]), len(self.wanted) - 1)
-        hit = self.wanted[place] == grams[at] if len(self.wanted) else np.zeros(len(at), bool)
-        return at[hit], place[hit]
-
-    def choose_seeds(self, counts: dict[int, int]) -> None:
-        """Keep the rarest n-gram of each stretch of an item, by counts over all documents."""
-        seeds = defaultdict(list)
-        for item, words in enumerate(self.words):
-            keys = self.grams(words).tolist()
-            rarest = {min(range(at, min(at + SEED_SPAN, len(keys))), key=lambda k: (counts.get(keys[k], 0), k))
-                      for at in range(max(1, len(keys) - SEED_SPAN + 1)) if keys}
-            for k in sorted(rarest):
-                seeds[keys[k]].append((item, k))
-        self.seeds = dict(seeds)
-        self.wanted = np.array(sorted(seeds), np.int64)
+        if not len(self.keys):
+            return at[:0], at[:0]
+        grams = grams[at]
+        hit = self.keys[np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)] == grams
+        return at[hit], grams[hit]
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +98,16 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return best, last
 
 
+def most(shared: np.ndarray) -> np.ndarray:
+    """The score that no alignment of a row can exceed, by which of its words the item has.
+
+    Each word of the aligned stretch adds a match at best, and costs at least
+    a gap or mismatch if the item lacks it.
+    """
+    total = np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+    return (total - np.minimum(np.minimum.accumulate(total, axis=1), 0)).max(axis=1)
+
+
 def find_items(text: bytes | None, items: Items, min_score: float = MIN_SCORE) -> list[tuple[int, float, int, int]]:
     """Items that a text holds: item, score, and first and last word of the best copy.
 
@@ -115,11 +116,12 @@ def find_items(text: bytes | None, items: Items, min_score: float = MIN_SCORE) -
     words = items.number(text)
     near = defaultdict(set)
     for at, gram in zip(*(x.tolist() for x in items.found(words)), strict=True):
-        for item, place in items.seeds[int(items.wanted[gram])]:
+        for item, place in items.seeds[gram]:
             # Seeds of one copy lie on about the same diagonal.
             step = max(4, len(items.words[item]) // 4)
             near[item].add((at - place) // step * step)
     matches = []
+    shared = np.zeros(len(items.numbers) + 1, bool)
     for item, begins in sorted(near.items()):
         own = items.words[item]
         slack = max(4, len(own) // 2)
@@ -131,6 +133,12 @@ def find_items(text: bytes | None, items: Items, min_score: float = MIN_SCORE) -
             first = np.array(ordered[part:part + 256]) - slack
             at = first[:, None] + np.arange(width)
             windows = np.where((at >= 0) & (at < len(words)), words[np.clip(at, 0, len(words) - 1)], 0)
+            shared[own] = True
+            enough = most(shared[windows]) >= min_score * MATCH * len(own)
+            shared[own] = False
+            if not enough.any():
+                continue
+            first, windows = first[enough], windows[enough]
             scores, last = align(own, windows)
             k = int(scores.argmax())
             if scores[k] > best[0]:
@@ -156,24 +164,6 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str =
         yield ids, texts
 
 
-def seeded_items(docs: DataFrame, texts: list[str | None], text: str = "text") -> Items:
-    """Items whose seeds are their rarest n-grams over all documents."""
-    items = Items(texts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.wanted), np.int64)
-        for batch in batches:
-            for document in batch["text"].to_pylist():
-                np.add.at(total, np.unique(items.found(items.number(document))[1]), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(items.wanted[used]), pa.array(total[used])], ["gram", "n"])
-
-    rows = docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(count, "gram bigint, n bigint")
-    # One row for each n-gram of the items at most.
-    items.choose_seeds({r["gram"]: r["n"] for r in rows.groupBy("gram").agg(F.sum("n").alias("n")).collect()})
-    return items
-
-
 def items_in(text: Column | str, items: Items, min_score: float = MIN_SCORE) -> Column:
     """An array column of the items that a text holds; NULL and empty texts hold none."""
     kind = pa.struct([("item", pa.int32()), ("score", pa.float64()), ("first_word", pa.int64()),
@@ -196,7 +186,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """
     found = None
     for ids, texts in benchmark_blocks(benchmark, item_id, item_text):
-        items = seeded_items(docs, texts, text)
+        items = Items(texts)
         names = docs.sparkSession.createDataFrame(
             list(enumerate(ids)), f"item int, item_id {dict(benchmark.dtypes)[item_id]}")
         rows = docs.select(F.col(doc_id).alias("doc_id"), items_in(F.col(text), items, min_score).alias("m"))

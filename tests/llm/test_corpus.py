@@ -111,6 +111,23 @@ def test_edited_copies_are_found(spark):
     assert contamination.contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_copies_with_every_sixth_word_changed_are_found(spark):
+    # Words made up for the test.
+    words = [f"w{k}" for k in range(30)]
+    edited = " ".join("other" if k % 6 == 5 else w for k, w in enumerate(words))
+    # Its unchanged words are common, those across the changes occur nowhere.
+    rows = [(1, edited), *((k, " ".join(words[6 * (k % 5):][:5])) for k in range(2, 22))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", " ".join(words))], "item_id string, text string")
+    assert [r.doc_id for r in contamination.contaminated(docs, benchmark).collect()] == [1]
+
+
+def test_skipped_windows_cannot_reach_the_score():
+    rng = np.random.default_rng(3)
+    windows, item = rng.integers(0, 12, (300, 17)), rng.integers(1, 6, 9)
+    assert (contamination.align(item, windows)[0] <= contamination.most(np.isin(windows, item))).all()
+
+
 def test_least_squares_fit_is_non_negative_and_optimal():
     rng = np.random.default_rng(8)
     for _ in range(20):
