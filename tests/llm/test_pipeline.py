@@ -1,6 +1,10 @@
 """Stages of the corpus pipeline, on rows made up for the tests."""
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from shoplake.llm import packing
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -11,3 +15,11 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(3, one), (5, two), (8, three), (9, None), (None, one)], key=str)
+
+
+def test_sequences_hold_the_token_ids(spark):
+    text = "one two three"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    [row] = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    ids = Tokenizer.from_str(packing.read_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(row.ids, "<u4").tolist() == [*ids, packing.END_OF_TEXT]
