@@ -8,13 +8,15 @@ from shoplake.llm import packing
 
 
 def test_one_document_of_each_group_stays(spark):
-    one, two, three = ("one two three four five six", "red green blue black white grey", "up down left right in out")
-    rows = [(3, one), (5, one), (5, two), (5, two), (7, two), (8, three), (None, one), (9, None), (10, "")]
+    one, two, three, four = ("one two three four five six", "red green blue black white grey",
+                             "up down left right in out", "north south east west here there")
+    rows = [(3, one), (5, one), (5, two), (5, two), (7, two), (8, three), (None, one), (9, None), (10, ""),
+            (None, four), (None, four), (None, four)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
-        [(3, one), (5, two), (8, three), (9, None), (None, one)], key=str)
+        [(3, one), (5, two), (8, three), (9, None), (None, four)], key=str)
 
 
 def test_sequences_hold_the_token_ids(spark):
