@@ -45,6 +45,10 @@ _MARK = _bytes_in(b"!?=_/\\{}[]~^@+")
 _CHAR = np.array([b & 0xC0 != 0x80 for b in range(256)], np.uint8)
 _LETTER = _bytes_in(bytes([*range(65, 91), *range(97, 123), *range(0xC0, 256)]))
 
+# Lines in a row of one kind in joined texts: short, so that single lines can change the label.
+# An odd number of sizes gives each of them to both kinds.
+TURNS = (1, 2, 5)
+
 SHARE_STEPS = 12
 N_SLOTS = 8
 N_FEATURES = N_SLOTS * SHARE_STEPS
@@ -93,30 +97,53 @@ def read_lines(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return features, np.array(lengths), chars, figures
 
 
+def join_kinds(content: list[bytes], boilerplate: list[bytes]) -> tuple[list[bytes], list[int]]:
+    """Pairs of texts of both kinds, joined in turns of a few lines each, and the labels of all lines."""
+    texts, labels = [], []
+    for k, pair in enumerate(zip(content, boilerplate, strict=False)):
+        left = [text.split(b"\n") for text in pair]
+        lines: list[bytes] = []
+        kind, turn = k % 2, k
+        while left[CONTENT] or left[BOILERPLATE]:
+            size = TURNS[turn % len(TURNS)]
+            taken, left[kind] = left[kind][:size], left[kind][size:]
+            lines += taken
+            labels += [kind] * len(taken)
+            kind, turn = 1 - kind, turn + 1
+        texts.append(b"\n".join(lines))
+    return texts, labels
+
+
+def fit_lines(content: list[bytes], boilerplate: list[bytes]) -> crf.LinearChainCrf:
+    """Fit the line labels on texts of one kind each and on the same texts joined."""
+    joined, labels = join_kinds(content, boilerplate)
+    texts = content + boilerplate + joined
+    if not texts:
+        return crf.LinearChainCrf(np.zeros((N_FEATURES, 2)), np.zeros((2, 2)), np.zeros(2))
+    features, lengths, _, _ = read_lines(texts)
+    kinds = np.repeat([CONTENT, BOILERPLATE], [len(content), len(boilerplate)])
+    labels = np.concatenate([np.repeat(kinds, lengths[:len(kinds)]), np.array(labels, np.int64)])
+    return crf.fit(features, labels, lengths, N_FEATURES, 2)
+
+
 def learn_lines(rows: DataFrame, quality: str = "quality", text: str = "text",
                 sample_texts: int = SAMPLE_TEXTS) -> crf.LinearChainCrf:
     """Fit the line labels on texts labelled good (1) or poor (0).
 
     The lines of a poor text count as boilerplate, those of a good one as
-    content.  At most ``sample_texts`` texts of each kind are used, chosen by
-    hash.  Texts that fail on repetition teach nothing about single lines and
-    are left out.  Without labels every line is content.
+    content.  The texts are also used joined with those of the other kind, which
+    shows how labels change within a text.  At most ``sample_texts`` texts of
+    each kind are used, chosen by hash.  Texts that fail on repetition teach
+    nothing about single lines and are left out.  Without labels every line is
+    content.
     """
-    features, labels, lengths = [], [], []
+    kinds: dict[int, list[bytes]] = {CONTENT: [], BOILERPLATE: []}
     for good, texts in labelled_texts(rows.where(F.col(quality).isin(0, 1)), quality, text, sample_texts).items():
-        usable = []
         for data in (t.encode() for t in texts):
             words = data.split()
             if 100 * _repeated_words(words) <= MAX_REPEATED_PERCENT * len(words):
-                usable.append(data)
-        if usable:
-            lines, counts, _, _ = read_lines(usable)
-            features.append(lines)
-            lengths.append(counts)
-            labels.append(np.full(len(lines), CONTENT if good else BOILERPLATE))
-    if not features:
-        return crf.LinearChainCrf(np.zeros((N_FEATURES, 2)), np.zeros((2, 2)), np.zeros(2))
-    return crf.fit(np.concatenate(features), np.concatenate(labels), np.concatenate(lengths), N_FEATURES, 2)
+                kinds[CONTENT if good else BOILERPLATE].append(data)
+    return fit_lines(kinds[CONTENT], kinds[BOILERPLATE])
 
 
 def text_figures(text: Column | str, model: crf.LinearChainCrf) -> Column:
