@@ -23,7 +23,9 @@ WINDOW = 20
 # character by its place takes longer the further on it is.
 PIECE = 500
 # Classes of characters with the entropy in bits from which a window of 20 counts as random.
-MIN_ENTROPY = {"[0-9+/_=-]+": 9.0, "[0-9a-f]+": 2.9, "[0-9A-F]+": 2.9, "[A-Za-z+/_=-]+": 4.1, ".+": 3.5}
+# Long words of one case, also capitalised, stay below 3.75, and most names of joined words below 3.9.
+MIN_ENTROPY = {"[0-9+/_=-]+": 9.0, "[0-9a-f]+": 2.9, "[0-9A-F]+": 2.9, "[A-Za-z][a-z]+": 3.75, "[A-Z]+": 3.75,
+               "[A-Za-z]+": 3.9, "[A-Za-z+/_=-]+": 4.1, ".+": 3.5}
 HARMLESS = (
     r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",  # UUIDs
     r"(?i).*(example|placeholder|changeme|x{6}).*",
