@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.keys import latest_by_key
@@ -82,3 +82,24 @@ def deleted_keys(changes: DataFrame, keys: Sequence[str], seq: str = "change_seq
 def remove_keys(df: DataFrame, gone: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``gone``; rows with a NULL key stay."""
     return df.join(gone, list(keys), "left_anti").select(*df.columns)
+
+
+def version_spans(versions: DataFrame, keys: Sequence[str], order: Sequence[str], began: str,
+                  tiebreak: Sequence[str] = (), op: str = "op") -> DataFrame:
+    """Number each key's versions and add the time at which the next one began.
+
+    Versions follow each other by ``order``, NULL first.  Of rows equal in
+    it only the one greatest in ``tiebreak`` counts.  A delete ends the
+    version before it and isn't returned.  Adds ``version``, ``valid_from``
+    and ``valid_to``.  One shuffle and one sort serve both windows.
+    """
+    in_order = [F.col(c).asc_nulls_first() for c in order]
+    place = F.struct(*order)
+    whole = Window.partitionBy(*keys).orderBy(*in_order, *[F.col(c).desc_nulls_last() for c in tiebreak])
+    repeated = F.lag(place).over(whole).eqNullSafe(place)
+    distinct = versions.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
+    window = Window.partitionBy(*keys).orderBy(*in_order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return distinct.withColumns({
+        "version": F.count_if(F.col(op) != DELETE).over(so_far).cast("int"),
+        "valid_from": F.col(began), "valid_to": F.lead(began).over(window)}).where(F.col(op) != DELETE)

@@ -12,7 +12,7 @@ from shoplake.operators import changes as ch
 from shoplake.operators.curate import upsert, upsert_newest_wins
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.reports import latest_versions
-from shoplake.session import new_run_dir, run_concurrently
+from shoplake.session import new_run_dir, run_concurrently, stage
 from shoplake.sources.tables import register_table, write_table
 
 KEY = ["order_id"]
@@ -101,6 +101,59 @@ def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored["sales_order_parts"]
 
 
+HISTORY_COLUMNS = ["order_id", "version", "valid_from", "valid_to",
+                   *[c for c in CHANGE_IMAGE_COLUMNS if c not in ("order_id", "updated_at")]]
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order with the time span in which it was valid.
+
+    The versions of the snapshot come first, by their update time, and then
+    the captured changes in the order of the source.
+    """
+    lake = SalesLake(spark, source_dir)
+    stored = lake.raw("sales_order")
+    tiebreak = [c for c in stored.columns if c not in ("order_id", "updated_at")]
+    # Changes all have a number, so the snapshot's rows without one sort first.
+    changed = lake.raw("order_changes").withColumn("_stored_at", F.lit(None).cast("timestamp_ntz"))
+    versions = stored.withColumns({"op": F.lit("I"), "_stored_at": F.col("updated_at")}).unionByName(
+        changed, allowMissingColumns=True)
+    return ch.version_spans(versions, KEY, ["change_seq", "_stored_at"], "updated_at", tiebreak).select(*HISTORY_COLUMNS)
+
+
+def net_changes(before: DataFrame, after: DataFrame, keys: list[str], ignore: tuple[str, ...] = ()) -> DataFrame:
+    """The fewest inserts, updates and deletes that turn ``before`` into ``after``.
+
+    Adds ``op`` (I, U or D) and, for updates, ``changed``: the sorted names of
+    the columns that differ, without those to ``ignore``.  The other columns
+    are those of ``after``.
+    """
+    compared = sorted(c for c in after.columns if c not in (*keys, *ignore))
+    old = before.select(*keys, F.struct(*compared).alias("_old"))
+    both = old.join(after.select(*keys, F.struct(*[c for c in after.columns if c not in keys]).alias("_new")), keys, "full")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in compared]))
+    op = F.when(F.col("_old").isNull(), "I").when(F.col("_new").isNull(), "D").when(F.size(changed) > 0, "U")
+    return both.withColumn("op", op).where(F.col("op").isNotNull()).select(
+        *keys, "op", F.when(F.col("op") == "U", changed).alias("changed"), "_new.*")
+
+
+def net_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the captured changes come to: the rows that a copy of the snapshot must insert, update or delete.
+
+    Also stored and registered as ``order_change_set``.
+    """
+    lake = SalesLake(spark, source_dir)
+    # Orders without changes can't differ, and for the others the deciding change is all there is.
+    decided = stage(ch.deciding_changes(lake.raw("order_changes"), KEY), "deciding-changes")
+    before = order_base(lake).join(decided.select(*KEY), KEY, "left_semi")
+    after = decided.where(F.col("op") != ch.DELETE).select(*CHANGE_IMAGE_COLUMNS)
+    rows = net_changes(before, after, KEY, ignore=("updated_at",))
+    path = new_run_dir(spark, "order-change-set")
+    write_table(rows, path, sort_by=KEY)
+    return register_table(spark, "order_change_set", path)
+
+
 _IMAGE = ", ".join(CHANGE_IMAGE_COLUMNS)
 _BASE_CTE = f"""
 WITH base AS (
@@ -152,3 +205,37 @@ CASCADE_DELETE_SQL = _BASE_CTE + """
 SELECT p.* FROM sales_order_parts p
 WHERE p.order_id IS NULL OR p.order_id NOT IN (SELECT order_id FROM decided WHERE op = 'D')
 """
+
+ORDER_HISTORY_SQL = f"""
+WITH stored AS (
+  SELECT {_IMAGE}, 'I' AS op, CAST(NULL AS BIGINT) AS change_seq FROM sales_order
+  QUALIFY row_number() OVER (PARTITION BY order_id, updated_at ORDER BY
+    customer_id DESC NULLS LAST, order_date DESC NULLS LAST, invoice_number DESC NULLS LAST,
+    payment_method DESC NULLS LAST, subtotal DESC NULLS LAST, tax DESC NULLS LAST,
+    total_amount DESC NULLS LAST, order_type DESC NULLS LAST, status DESC NULLS LAST,
+    notes DESC NULLS LAST, created_at DESC NULLS LAST) = 1),
+versions AS (
+  SELECT *, row_number() OVER w AS place, lead(updated_at) OVER w AS valid_to
+  FROM (SELECT * FROM stored UNION ALL SELECT DISTINCT {_IMAGE}, op, change_seq FROM order_changes)
+  WINDOW w AS (PARTITION BY order_id ORDER BY change_seq NULLS FIRST, updated_at NULLS FIRST))
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY place) AS INTEGER) AS version,
+       updated_at AS valid_from, valid_to, {", ".join(HISTORY_COLUMNS[4:])}
+FROM versions WHERE op <> 'D'
+"""
+
+_COMPARED = sorted(HISTORY_COLUMNS[4:])
+NET_ORDER_CHANGES_SQL = _BASE_CTE + f""",
+applied AS (
+  SELECT * FROM base WHERE order_id NOT IN (SELECT order_id FROM decided)
+  UNION ALL SELECT {_IMAGE} FROM decided WHERE op <> 'D'),
+both_sides AS (
+  SELECT coalesce(b.order_id, a.order_id) AS order_id, b.order_id AS old_id, a.order_id AS new_id,
+    list_filter([{", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _COMPARED)}],
+                lambda x: x IS NOT NULL) AS differing,
+    {", ".join(f"a.{c}" for c in CHANGE_IMAGE_COLUMNS[1:])}
+  FROM base b FULL JOIN applied a ON b.order_id = a.order_id)
+SELECT order_id, CASE WHEN old_id IS NULL THEN 'I' WHEN new_id IS NULL THEN 'D' ELSE 'U' END AS op,
+       CASE WHEN old_id IS NOT NULL AND new_id IS NOT NULL THEN differing END AS changed,
+       {", ".join(CHANGE_IMAGE_COLUMNS[1:])}
+FROM both_sides WHERE old_id IS NULL OR new_id IS NULL OR len(differing) > 0
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.functions.dates import parse_timestamp_strict
-from shoplake.functions.money import parse_integer
+from shoplake.functions.money import parse_integer, parse_money
 from shoplake.functions.text import is_blank
 from shoplake.operators import quality as q
 from shoplake.operators.faults import DATA_QUALITY_RATES
@@ -314,37 +314,30 @@ def reconcile(expected: DataFrame, actual: DataFrame, lines: DataFrame) -> DataF
     """Expected against actual issue counts with a binomial tolerance.
 
     within = |actual - expected| <= 3 sqrt(N rate (1 - rate)) + 1, N the
-    number of order-feed lines.  Issues missing on one side count 0.
+    number of order-feed lines.  Issues missing on one side count 0.  An issue
+    without a rate is listed, but has nothing to be tested against.
     """
-    tracked = actual.join(expected.select("issue"), "issue", "left_semi")
-    both = expected.join(tracked, "issue", "full").withColumn(
-        "__n", lines.agg(F.count(F.lit(1))).scalar())
-    rate = F.coalesce(F.col("rate"), F.lit(0.0))
+    both = expected.join(actual, "issue", "full").withColumn("__n", lines.agg(F.count(F.lit(1))).scalar())
+    rate = F.col("rate").cast("double")
     bound = F.lit(3.0) * F.sqrt(F.col("__n") * rate * (F.lit(1.0) - rate)) + F.lit(1.0)
     expected_n = F.coalesce("expected", F.lit(0)).cast("bigint")
     actual_n = F.coalesce("count", F.lit(0)).cast("bigint")
-    return both.select(
-        "issue", F.col("rate").cast("double").alias("rate"), expected_n.alias("expected"),
-        actual_n.alias("actual"), (F.abs(actual_n - expected_n) <= bound).alias("within"))
+    return both.select("issue", rate.alias("rate"), expected_n.alias("expected"), actual_n.alias("actual"),
+                       (F.abs(actual_n - expected_n) <= bound).alias("within"))
 
 
 def reconcile_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fault counts found in the feeds against the counts the manifest expects.
 
-    The manifest is written as a JSON document for the order feed (N = its
-    lines) and read back, as a pipeline run would read a delivered manifest.
+    The feeds' manifest is written as a JSON document and read back, as a
+    pipeline run would read a delivered manifest.
     """
     lake = SalesLake(spark, source_dir)
-    feed = lake.raw("order_feed")
-    row = feed.agg(F.count(F.lit(1)).alias("total_orders")).withColumn(
-        "expected_issues", expected_issue_counts(F.col("total_orders")))
+    orders, parts, services = (lake.raw(f) for f in ("order_feed", "order_part_feed", "order_service_feed"))
     path = new_run_dir(spark, "feed-manifest")
-    rate_map = F.create_map(*[x for k, v in EXPECTED_ISSUE_RATES.items()
-                              for x in (F.lit(k), F.lit(float(v)))])
-    row.select("expected_issues", rate_map.alias("issue_rates")).coalesce(1).write.json(path)
-    expected = read_manifest_issues(spark, path)
-    actual = issue_profile(feed, lake.raw("order_part_feed"), lake.raw("order_service_feed"))
-    return reconcile(expected, actual, feed)
+    write_manifest(manifest_row(orders.withColumn("total_amount", parse_money("total_amount", 12, 2)), parts, services),
+                   path, files={"orders": "order_feed", "parts": "order_part_feed", "services": "order_service_feed"})
+    return reconcile(read_manifest_issues(spark, path), issue_profile(orders, parts, services), orders)
 
 
 # --------------------------------------------------------------------------

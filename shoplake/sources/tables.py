@@ -30,19 +30,25 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str,
-                   partition_by: Sequence[str] = ()) -> DataFrame:
-    """Register the Parquet table at ``path`` under ``name`` for SQL.
+def drop_entry(spark: SparkSession, name: str) -> None:
+    """Free a table name for another table; its files stay.
 
-    The catalog entry points at the folder (an external table); partition
-    folders are discovered.  An existing external entry of that name is
-    replaced (dropping it removes only the entry, not its files); a managed
-    table of that name is refused, since dropping it would delete its data.
+    A managed table is refused, since dropping it would delete its data.
     """
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table; refusing to replace it")
         spark.sql(f"DROP TABLE {name}")
+
+
+def register_table(spark: SparkSession, name: str, path: str,
+                   partition_by: Sequence[str] = ()) -> DataFrame:
+    """Register the Parquet table at ``path`` under ``name`` for SQL.
+
+    The catalog entry points at the folder (an external table); partition
+    folders are discovered.  An existing external entry of that name is replaced.
+    """
+    drop_entry(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by:
         spark.catalog.recoverPartitions(name)

@@ -23,14 +23,20 @@ def test_checks_match_sql(spark, query, sql, scale):
     assert_same(query(spark, source), sql, source)
 
 
-def test_reconcile_manifest_tracks_the_seven_rates(spark, sf001):
+def test_reconcile_manifest_lists_every_issue(spark, sf001):
     out = {r.issue: r for r in q.reconcile_manifest(spark, sf001).collect()}
-    assert set(out) == set(q.EXPECTED_ISSUE_RATES)
     lines = spark.read.parquet(os.path.join(sf001, "order_feed.parquet")).count()
     prof = {r.issue: r["count"] for r in q.profile_issues(spark, sf001).collect()}
-    for issue, rate in q.EXPECTED_ISSUE_RATES.items():
-        assert out[issue].expected == int(lines * rate)
-        assert out[issue].actual == prof[issue]
+    assert out.keys() == prof.keys() and len(prof) == 15
+    for issue, row in out.items():
+        rate = q.EXPECTED_ISSUE_RATES.get(issue)
+        assert row.actual == prof[issue]
+        if rate is None:
+            assert (row.rate, row.expected, row.within) == (None, 0, None)
+        else:
+            bound = 3 * (lines * float(rate) * (1 - float(rate))) ** 0.5 + 1
+            assert (row.rate, row.expected) == (float(rate), int(lines * rate))
+            assert row.within == (abs(row.actual - row.expected) <= bound)
 
 
 def test_manifest_counts(spark, sf001):
