@@ -1,10 +1,10 @@
 """Finding benchmark items inside training documents.
 
-All word n-grams of each item serve as seeds: wherever a document holds one,
-the words around it are aligned with the item by Smith-Waterman, which also
-scores copies in which words were changed, added or left out.  An edited copy
-may have kept any of the n-grams, common ones too, so none is left out;
-places with too few of the item's words to reach the score aren't aligned.
+All word n-grams of the benchmark are counted in the documents.  Those that are
+rare there serve as seeds: each place in a document with a seed is joined to
+the items that hold it, and the words around it are aligned with the item by
+Smith-Waterman, which also scores copies in which words were changed, added or
+left out.
 """
 
 from __future__ import annotations
@@ -15,19 +15,22 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.functions import text_function
 
 SEED_WORDS = 3
+# An n-gram is rare if it occurs this often at most, or in one of so many documents.
+RARE_COUNT = 50
+RARE_SHARE = 1 / 1000
+# So many n-grams in a row have a seed among them, be they rare or not, if any of them occurs.
+STRETCH = 3
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Items are looked for in blocks of at most this many words.
 BLOCK_WORDS = 1_000_000
 
-MATCHES_TYPE = "array<struct<item: int, score: double, first_word: bigint, last_word: bigint>>"
-
 # Words in lower case; ASCII signs count as white space.
 _WORDS = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32
                for b in range(256))
@@ -44,12 +47,10 @@ class Items:
         self.numbers: dict[bytes, int] = {}
         self.words = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of((t or "").encode())],
                                np.int64) for t in texts]
-        # Items and places of each n-gram.
-        self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in enumerate(self.words):
-            for place, gram in enumerate(self.grams(words).tolist()):
-                self.seeds[gram].append((item, place))
-        self.keys = np.array(sorted(self.seeds), np.int64)
+        # The n-grams of each item, as places in the sorted list of all.
+        own = [self.grams(words) for words in self.words]
+        self.keys, places = np.unique(np.concatenate([np.zeros(0, np.int64), *own]), return_inverse=True)
+        self.places = np.split(places, np.cumsum([len(g) for g in own])[:-1]) if own else []
 
     def grams(self, words: np.ndarray) -> np.ndarray:
         """A number for each n-gram of known words, and 0 where a word is unknown."""
@@ -72,9 +73,14 @@ class Items:
         at = np.flatnonzero(grams)
         if not len(self.keys):
             return at[:0], at[:0]
-        grams = grams[at]
-        hit = self.keys[np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)] == grams
-        return at[hit], grams[hit]
+        which = np.minimum(np.searchsorted(self.keys, grams[at]), len(self.keys) - 1)
+        hit = self.keys[which] == grams[at]
+        return at[hit], which[hit]
+
+    def margins(self, item: int) -> tuple[int, int]:
+        """How far a copy of an item may begin from where a seed puts it, and words that a window has beside the item's."""
+        slack = max(4, len(self.words[item]) // 2)
+        return slack, 2 * slack
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,47 +114,6 @@ def most(shared: np.ndarray) -> np.ndarray:
     return (total - np.minimum(np.minimum.accumulate(total, axis=1), 0)).max(axis=1)
 
 
-def find_items(text: bytes | None, items: Items, min_score: float = MIN_SCORE) -> list[tuple[int, float, int, int]]:
-    """Items that a text holds: item, score, and first and last word of the best copy.
-
-    The score is that of the alignment as a share of an exact copy's.
-    """
-    words = items.number(text)
-    near = defaultdict(set)
-    for at, gram in zip(*(x.tolist() for x in items.found(words)), strict=True):
-        for item, place in items.seeds[gram]:
-            # Seeds of one copy lie on about the same diagonal.
-            step = max(4, len(items.words[item]) // 4)
-            near[item].add((at - place) // step * step)
-    matches = []
-    shared = np.zeros(len(items.numbers) + 1, bool)
-    for item, begins in sorted(near.items()):
-        own = items.words[item]
-        slack = max(4, len(own) // 2)
-        # Padding lets windows reach over both ends of the text.
-        width = len(own) + 2 * slack + max(4, len(own) // 4)
-        best = (0, 0, 0)
-        ordered = sorted(begins)
-        for part in range(0, len(ordered), 256):
-            first = np.array(ordered[part:part + 256]) - slack
-            at = first[:, None] + np.arange(width)
-            windows = np.where((at >= 0) & (at < len(words)), words[np.clip(at, 0, len(words) - 1)], 0)
-            shared[own] = True
-            enough = most(shared[windows]) >= min_score * MATCH * len(own)
-            shared[own] = False
-            if not enough.any():
-                continue
-            first, windows = first[enough], windows[enough]
-            scores, last = align(own, windows)
-            k = int(scores.argmax())
-            if scores[k] > best[0]:
-                backward, length = align(own[::-1], windows[k:k + 1, :last[k] + 1][:, ::-1])
-                best = (int(scores[k]), int(first[k] + last[k] - length[0]), int(first[k] + last[k]))
-        if best[0] >= min_score * MATCH * len(own):
-            matches.append((item, best[0] / (MATCH * len(own)), best[1], best[2]))
-    return matches
-
-
 def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
                      block_words: int = BLOCK_WORDS) -> Iterator[tuple[list, list[str | None]]]:
     """Ids and texts of the benchmark in blocks that fit in every task."""
@@ -164,16 +129,108 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str =
         yield ids, texts
 
 
-def items_in(text: Column | str, items: Items, min_score: float = MIN_SCORE) -> Column:
-    """An array column of the items that a text holds; NULL and empty texts hold none."""
-    kind = pa.struct([("item", pa.int32()), ("score", pa.float64()), ("first_word", pa.int64()),
-                      ("last_word", pa.int64())])
+def gram_counts(texts: DataFrame, items: Items) -> tuple[np.ndarray, int]:
+    """How often each n-gram of the items occurs in all texts, and the number of texts.
+
+    Each task adds up its own texts first.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rows = np.zeros(len(items.keys) + 1, np.int64), 0
+        for batch in batches:
+            rows += len(batch)
+            for text in batch["text"].to_pylist():
+                which = items.found(items.number(text))[1]
+                np.add.at(total, which, 1)
+        total[-1] = rows
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["which", "n"])
+
+    counts = np.zeros(len(items.keys) + 1, np.int64)
+    for which, n in texts.select("text").mapInArrow(count, "which bigint, n bigint").groupBy("which").agg(F.sum("n")).collect():
+        counts[which] = n
+    return counts[:-1], int(counts[-1])
+
+
+def choose_seeds(items: Items, counts: np.ndarray, n_texts: int) -> list[tuple[int, int, int]]:
+    """N-gram, item and place in the item of each seed.
+
+    N-grams that are absent from the documents can't find anything.  Where a
+    stretch of an item has only common ones, the rarest of them is taken.
+    """
+    limit, seeds = max(RARE_COUNT, n_texts * RARE_SHARE), []
+    for item, grams in enumerate(items.places):
+        own = counts[grams]
+        chosen = (own > 0) & (own <= limit)
+        for first in range(0, max(1, len(own) - STRETCH + 1)):
+            part = slice(first, first + STRETCH)
+            if len(own) and own[part].any() and not chosen[part].any():
+                chosen[first + int(np.where(own[part] > 0, own[part], own.max() + 1).argmin())] = True
+        seeds += [(int(grams[place]), item, int(place)) for place in np.flatnonzero(chosen)]
+    return seeds
+
+
+SEEDED = "array<struct<gram: bigint, at: bigint, passage: binary>>"
+
+
+def seeded_passages(items: Items, seeds: list[tuple[int, int, int]]):
+    """A function of a text column: every place with a seed, and the numbers of the words around it.
+
+    A passage reaches as far as any item with that seed could; 0 stands for
+    words that no item has, and beyond the ends of the text.
+    """
+    before, after = np.zeros((2, len(items.keys)), np.int64)
+    for gram, item, place in seeds:
+        slack = items.margins(item)[0]
+        before[gram] = max(before[gram], place + slack)
+        after[gram] = max(after[gram], len(items.words[item]) - place + slack)
+    edge = int(np.concatenate([[0], before, after]).max())
+    kind = pa.list_(pa.struct([("gram", pa.int64()), ("at", pa.int64()), ("passage", pa.binary())]))
+
+    def passages(text: bytes | None) -> list[dict]:
+        words = items.number(text)
+        at, grams = items.found(words)
+        seeded = after[grams] > 0
+        if not seeded.any():
+            return []
+        padded = np.concatenate([np.zeros(edge, "<i4"), words.astype("<i4"), np.zeros(edge, "<i4")])
+        return [{"gram": g, "at": p, "passage": padded[p + edge - before[g]:p + edge + after[g]].tobytes()}
+                for p, g in zip(at[seeded].tolist(), grams[seeded].tolist(), strict=True)]
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(kind.names, m, strict=True)) for m in find_items(t, items, min_score)]
-                         for t in texts.cast(pa.binary()).to_pylist()], pa.list_(kind))
+        return pa.array([passages(t) for t in texts.cast(pa.binary()).to_pylist()], kind)
 
-    return text_function(find, MATCHES_TYPE)(text)
+    return text_function(find, SEEDED), before
+
+
+def alignments(items: Items, min_score: float):
+    """A function of item numbers and windows of word numbers: score and first and last word in the window; NULL if too low.
+
+    The score is that of the alignment as a share of an exact copy's.
+    """
+    kind = pa.struct([("score", pa.float64()), ("first", pa.int64()), ("last", pa.int64())])
+
+    def score(numbers: pa.Array, windows: pa.Array) -> pa.Array:
+        rows = defaultdict(list)
+        for k, item in enumerate(numbers.to_pylist()):
+            rows[item].append(k)
+        texts, found = windows.to_pylist(), [None] * len(numbers)
+        shared = np.zeros(len(items.numbers) + 1, bool)
+        for item, own in rows.items():
+            words, own = items.words[item], np.array(own)
+            part = np.frombuffer(b"".join(texts[k] for k in own), "<i4").reshape(len(own), -1)
+            # Windows with too few of the item's words can't reach the score.
+            shared[words] = True
+            enough = most(shared[part]) >= min_score * MATCH * len(words)
+            shared[words] = False
+            for at in range(0, int(enough.sum()), 256):
+                some, names = part[enough][at:at + 256], own[enough][at:at + 256]
+                best, last = align(words, some)
+                for k in np.flatnonzero(best >= min_score * MATCH * len(words)):
+                    length = align(words[::-1], some[k:k + 1, :last[k] + 1][:, ::-1])[1][0]
+                    found[names[k]] = {"score": best[k] / (MATCH * len(words)), "first": last[k] - length, "last": last[k]}
+        return pa.array(found, kind)
+
+    return text_function(score, "struct<score: double, first: bigint, last: bigint>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -181,23 +238,35 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """One row for each document and benchmark item that it holds.
 
     Columns: ``doc_id``, ``item_id``, ``score`` (1 for an exact copy), and the
-    first and last word of the passage, counted from 0.  Items of fewer than
-    ``SEED_WORDS`` words are too short to tell from chance and never match.
+    first and last word of the best passage, counted from 0.  Items of fewer
+    than ``SEED_WORDS`` words are too short to tell from chance and never
+    match; NULL and empty texts hold none.  Repeated rows each have their own results.
     """
-    found = None
-    for ids, texts in benchmark_blocks(benchmark, item_id, item_text):
-        items = Items(texts)
-        names = docs.sparkSession.createDataFrame(
-            list(enumerate(ids)), f"item int, item_id {dict(benchmark.dtypes)[item_id]}")
-        rows = docs.select(F.col(doc_id).alias("doc_id"), items_in(F.col(text), items, min_score).alias("m"))
-        rows = rows.select("doc_id", F.explode("m").alias("m")).select("doc_id", "m.*").join(
-            F.broadcast(names), "item").drop("item")
-        found = rows if found is None else found.unionByName(rows)
-    if found is None:
-        kind = dict(benchmark.dtypes)[item_id]
-        found = docs.select(F.col(doc_id).alias("doc_id"), F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias(
-            "first_word"), F.lit(0).cast("bigint").alias("last_word"), F.lit(None).cast(kind).alias("item_id")).limit(0)
-    return found.select("doc_id", "item_id", "score", "first_word", "last_word")
+    spark, kind = docs.sparkSession, benchmark.schema[item_id].dataType.simpleString()
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                        F.col(text).cast("binary").alias("text"))
+    found = texts.select("doc_id", F.lit(None).cast(kind).alias("item_id"), F.lit(0.0).alias("score"),
+                         *[F.lit(0).cast("bigint").alias(c) for c in ("first_word", "last_word")]).limit(0)
+    for ids, item_texts in benchmark_blocks(benchmark, item_id, item_text):
+        items = Items(item_texts)
+        seeds = choose_seeds(items, *gram_counts(texts, items))
+        passages, before = seeded_passages(items, seeds)
+        # At most one row per word of the block.
+        table = spark.createDataFrame(
+            [(g, k, ids[k], p, int(before[g]), len(items.words[k]), *items.margins(k)) for g, k, p in seeds],
+            f"gram bigint, item int, item_id {kind}, place int, before int, size int, slack int, extra int")
+        rows = texts.select("row", "doc_id", F.explode(passages("text")).alias("s")).select("row", "doc_id", "s.*").join(
+            F.broadcast(table), "gram")
+        window = F.substring("passage", 4 * (F.col("before") - F.col("place") - F.col("slack")) + 1,
+                             4 * (F.col("size") + F.col("extra")))
+        scored = rows.select("row", "doc_id", "item", "item_id", (F.col("at") - F.col("place") - F.col("slack")).alias("start"),
+                             alignments(items, min_score)("item", window).alias("m")).where("m IS NOT NULL")
+        # Of equally good copies the first.
+        best = F.max(F.struct("m.score", (-F.col("start") - F.col("m.first")).alias("back"),
+                              (F.col("start") + F.col("m.last")).alias("last")))
+        found = found.unionByName(scored.groupBy("row", "doc_id", "item", "item_id").agg(best.alias("m")).select(
+            "doc_id", "item_id", "m.score", (-F.col("m.back")).alias("first_word"), F.col("m.last").alias("last_word")))
+    return found
 
 
 def leaked_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -122,6 +122,31 @@ def test_copies_with_every_sixth_word_changed_are_found(spark):
     assert [r.doc_id for r in contamination.contaminated(docs, benchmark).collect()] == [1]
 
 
+def test_edited_copies_are_found_as_without_seeds(spark):
+    rng = random.Random(12)
+    # Words made up for the test, a few of them in every document.
+    words = [f"w{k}" for k in range(3000)]
+    draw = lambda n: [rng.choice(words[:15] if rng.random() < 0.5 else words) for _ in range(n)]
+    items = [draw(n) for n in (8, 12, 15, 20, 30, 40, 60) * 3]
+    docs, wanted = {k: draw(150) for k in range(1000, 1300)}, set()
+    for k in range(600):
+        item = rng.randrange(len(items))
+        copy = [w for w in items[item] if rng.random() > 0.05]
+        copy = [rng.choice(words) if rng.random() < rng.choice([0, 0.1, 0.25]) else w for w in copy]
+        docs[k] = draw(rng.randrange(30)) + copy + draw(rng.randrange(30))
+    numbers = {w: k + 1 for k, w in enumerate(words)}
+    width = max(map(len, docs.values()))
+    table = np.array([[numbers[w] for w in d] + [0] * (width - len(d)) for d in docs.values()])
+    for item, own in enumerate(items):
+        best = contamination.align(np.array([numbers[w] for w in own]), table)[0]
+        wanted |= {(k, item) for k, score in zip(docs, best, strict=True) if score >= len(own)}
+    table = lambda rows, name: spark.createDataFrame([(k, " ".join(t)) for k, t in rows], f"{name} long, text string")
+    found = contamination.contaminated(table(docs.items(), "doc_id"), table(enumerate(items), "item_id"))
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    # The alignment over whole documents is the limit of what seeds can find.
+    assert found <= wanted and len(found) >= 0.95 * len(wanted) > 300
+
+
 def test_skipped_windows_cannot_reach_the_score():
     rng = np.random.default_rng(3)
     windows, item = rng.integers(0, 12, (300, 17)), rng.integers(1, 6, 9)
