@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.functions import text_function
+from shoplake.llm.functions import text_function, texts_of
 from shoplake.llm.sampling import labelled_texts
 
 UNDETERMINED = "und"
@@ -98,7 +98,7 @@ def language_of(text: Column | str, learned: dict[str, bytes], min_margin: float
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = encoders_of(learned)
         for texts in batches:
-            rows = [guess_language(t, encoders, min_margin) for t in texts.to_pylist()]
+            rows = [guess_language(t, encoders, min_margin) for t in texts_of(texts)]
             langs, scores, accepted = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],

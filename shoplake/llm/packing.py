@@ -59,7 +59,7 @@ class WordIds(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
+        text = word.decode(errors="replace")
         letters = text.rstrip(".,")
         plain = word.isascii()
         lower = letters.lower() if plain else "".join(map(str.lower, letters))
@@ -231,6 +231,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id",
 
     Only documents longer than a sequence are cut.  A NULL or empty text is
     its closing token alone.  Repeated rows are packed as often as they occur.
+    Bytes that aren't valid UTF-8 are read as U+FFFD.
     """
     pieces = stage(tokenised_pieces(docs, tokenizer_json, doc_id, text, sequence_tokens, keep_ids), "pieces")
     counts = stage(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "lengths")

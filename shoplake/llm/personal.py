@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import crf
-from shoplake.llm.functions import slices_of, text_function
+from shoplake.llm.functions import slices_of, text_function, texts_of
 from shoplake.llm.sampling import labelled_texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -202,7 +202,7 @@ def personal_spans(text: Column | str, tagger: crf.LinearChainCrf) -> Column:
     kind_of = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("rule", pa.bool_())])
 
     def tag(texts: pa.Array) -> pa.Array:
-        found = find_spans(texts.to_pylist(), tagger)
+        found = find_spans(texts_of(texts), tagger)
         return pa.array([[dict(zip(kind_of.names, s, strict=True)) for s in spans] for spans in found],
                         pa.list_(kind_of))
 
@@ -215,7 +215,7 @@ def redacted(text: Column | str, tagger: crf.LinearChainCrf) -> Column:
     Of spans that overlap, the first decides; NULL stays NULL.
     """
     def redact(texts: pa.Array) -> pa.Array:
-        rows = texts.to_pylist()
+        rows = texts_of(texts)
         clean = []
         for text, spans in zip(rows, find_spans(rows, tagger), strict=True):
             parts, end = [], 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.functions import text_function
+from shoplake.llm.functions import text_function, texts_of
 
 # Rules as (verdict, host, start of the path).
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -114,7 +114,7 @@ def words_of_urls(host: Column, path: Column, costs: dict[str, float]) -> Column
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         words = url_words(costs)
         for hosts, paths in batches:
-            yield pa.array([words(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist(), strict=True)],
+            yield pa.array([words(h, p) for h, p in zip(texts_of(hosts), texts_of(paths), strict=True)],
                            pa.list_(pa.string()))
 
     return text_function(find, "array<string>")(host, path)

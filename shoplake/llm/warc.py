@@ -73,8 +73,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
                     name = f"pages-{uuid.uuid4().hex}.warc.gz"
                     paths.append(f"{folder}/{name}")
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                payload = (page["html"] or "").encode()
-                data = record(page["page_id"], page["url"] or "", payload, base32_sha1(payload), page["refers_to"], date)
+                payload = page["html"] or b""
+                data = record(page["page_id"], (page["url"] or b"").decode(errors="replace"), payload, base32_sha1(payload), page["refers_to"], date)
                 out.write(zlib.compress(data, 6, 31))
                 if out.tell() >= archive_bytes:
                     out.close()
@@ -83,7 +83,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
             out.close()
         yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string())], ["path"])
 
-    return stage(pages.select(F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html",
+    return stage(pages.select(F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"),
+                              F.col("url").cast("binary"), F.col("html").cast("binary"),
                               F.col("refers_to").cast("string").alias("refers_to")).mapInArrow(write, "path string"),
                  "archives")
 
@@ -239,7 +240,8 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     Payloads under ``min_bytes`` are never revisited.  Only digests are
     grouped; of the pages that repeat, the table of digests is stored first, so
-    that Spark knows its size and moves the pages only if it is large.
+    that Spark knows its size and moves the pages only if it is large.  A page
+    without an id, and each row of a repeated largest id, revisits nothing.
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digest = F.sha1(html)
