@@ -34,6 +34,16 @@ def latest_images(changes: DataFrame, keys: Sequence[str], seq: str = "change_se
     return deciding_changes(changes.filter(F.col(op) != DELETE), keys, seq)
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame, keys: Sequence[str], seq: str = "change_seq") -> DataFrame:
+    """Per key, the change with the greatest sequence number, if that exceeds the one in ``applied``.
+
+    ``applied`` holds the keys and sequence numbers of changes taken before, deletes included.
+    """
+    last = applied.select(*keys, F.col(seq).alias("_last"))
+    return deciding_changes(changes, keys, seq).join(last, list(keys), "left").where(
+        F.col("_last").isNull() | (F.col(seq) > F.col("_last"))).drop("_last")
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str],
                   seq: str = "change_seq", op: str = "op") -> DataFrame:
     """The table after applying ``changes`` on top of ``base``.

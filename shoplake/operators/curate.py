@@ -63,11 +63,11 @@ def upsert_newest_wins(target: DataFrame, batch: DataFrame, keys: list[str] | tu
     When both sides hold a key the target row stays only when its
     ``ordering`` value is strictly greater than the batch row's; ties and a
     NULL target value let the batch win.  Keys on one side keep that row.
-    One full join reads each side once.
+    Batch rows that lose are found from keys and ordering values alone, and
+    the others are upserted, so a small batch never moves the stored table.
+    Pass a stored batch: it is read several times.
     """
-    keys, columns = list(keys), target.columns
-    stored = target.select(*keys, F.struct(*columns).alias("__stored"))
-    incoming = batch.select(*keys, F.struct(*columns).alias("__incoming"))
-    stays = F.col("__incoming").isNull() | (F.col(f"__stored.{ordering}") > F.col(f"__incoming.{ordering}"))
-    winner = F.when(stays, F.col("__stored")).otherwise(F.col("__incoming"))
-    return stored.join(incoming, keys, "full").select(winner.alias("__row")).select("__row.*")
+    keys = list(keys)
+    incoming = batch.select(*keys, F.col(ordering).alias("__incoming"))
+    late = target.select(*keys, F.col(ordering).alias("__stored")).join(incoming, keys).where("__stored > __incoming")
+    return upsert(target, batch.join(late.select(*keys), keys, "left_anti"), keys)

@@ -44,7 +44,10 @@ def order_ids(spark: SparkSession, n: int, first_id: int = 1) -> DataFrame:
 
 def assign_types_by_quota(orders: DataFrame, n: int, shares: dict[str, Decimal], seed: int) -> DataFrame:
     """Exact type counts: int(n x share) for every type but the last, which
-    takes the remainder; which order gets which type is a seeded shuffle."""
+    takes the remainder; which order gets which type is a seeded shuffle.
+    A single type needs none."""
+    if len(shares) == 1:
+        return orders.withColumn("order_type", F.lit(*shares))
     ranked = number_rows(orders.withColumn("__u", uniform(seed, "order_type", "order_id")),
                          "__u", tiebreak=["order_id"], out="__rank", size=n)
     types = list(shares)
@@ -184,11 +187,12 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
     seed = settings.seed
     types = types or {"Parts": ((1, 5), (1, 5), None), "Service": (None, None, (1, 3)),
                       "Mixed": ((1, 3), (1, 3), (1, 2))}
+    types = {t: ranges for t, ranges in types.items() if settings.type_shares.get(t)}
     ids = order_ids(spark, n, first_order_id)
     skeleton = assign_order_dates(assign_payment_methods(
         assign_types_by_quota(ids, n, settings.type_shares, seed), seed), seed, settings.start, settings.end)
-    # The order skeleton and the three catalogs are staged at the same time.
-    staged = run_concurrently({
+    # The order skeleton and the catalogs that are drawn from are staged at the same time.
+    staging = {
         "orders": lambda: stage(skeleton, "generated-orders"),
         "customers": lambda: numbered_catalog(customers, "customer_id"),
         "parts": lambda: numbered_catalog(
@@ -197,10 +201,15 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
         "services": lambda: numbered_catalog(
             services.select("serviceid", F.col("service").alias("service_description"), "labor_minutes",
                             "labor_cost"), "serviceid", ["service_description", "labor_minutes", "labor_cost"]),
-    })
+    }
+    if not any(count for count, _, _ in types.values()):
+        del staging["parts"]
+    if not any(count for _, _, count in types.values()):
+        del staging["services"]
+    staged = run_concurrently(staging)
     typed = staged["orders"]
     headers = draw_from(typed, staged["customers"], seed, "customer")
-    part_catalog, service_catalog = staged["parts"], staged["services"]
+    part_catalog, service_catalog = staged.get("parts"), staged.get("services")
 
     part_lines = None
     service_lines = None
@@ -215,10 +224,11 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
             picked = pick_lines(of_type, service_catalog, *svc_range, seed, f"services:{order_type}")
             service_lines = picked if service_lines is None else service_lines.unionByName(picked)
     if part_lines is None:
-        part_lines = pick_lines(typed.limit(0).select("order_id"), part_catalog, 1, 1, seed, "none") \
-            .withColumn("quantity", F.lit(1))
+        part_lines = spark.createDataFrame([], "order_id bigint, position int, sku string, part_description string, "
+                                               "unit_price decimal(10,2), quantity int")
     if service_lines is None:
-        service_lines = pick_lines(typed.limit(0).select("order_id"), service_catalog, 1, 1, seed, "none")
+        service_lines = spark.createDataFrame([], "order_id bigint, position int, serviceid string, "
+                                                  "service_description string, labor_minutes int, labor_cost decimal(10,2)")
 
     part_lines = part_lines.withColumn(
         "line_total", (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)"))

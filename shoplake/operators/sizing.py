@@ -12,11 +12,10 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stops early on a big
-    input.  Pass the raw table a small side is derived from: counting a
-    Parquet scan reads only file footers.
+    Pass the raw or staged table that a small side is derived from: counting
+    a Parquet scan reads only file footers.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None,

@@ -5,6 +5,8 @@ The ``*_SQL`` constants state the same results in DuckDB SQL over the raw tables
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,23 +111,26 @@ GROUP BY o.year, o.month, c.category
 
 
 def sold_lines(orders: DataFrame, customers: DataFrame, parts: DataFrame, services: DataFrame, part_catalog: DataFrame,
-               service_catalog: DataFrame) -> DataFrame:
+               service_catalog: DataFrame, bounds: Sequence[DataFrame | None] = (None,) * 3) -> DataFrame:
     """One row per parts and service line with attributes of its order, customer and catalog entry.
 
     Missing customers and catalog entries leave their columns empty and never
-    drop a line.
+    drop a line.  ``bounds`` are tables at least as large as those of
+    customers, parts and services, for a cheap check of their sizes.
     """
     lines = lambda rows, kind, item: rows.select(
         F.lit(kind).alias("kind"), "line_item_id", "order_id", F.col(item).alias("item"), "quantity", "line_total")
     catalog = lambda rows, key, name, group: rows.select(
         F.col(key).alias("item"), F.col(name).alias("item_name"), F.col(group).alias("item_group"))
     named = look_up(lines(parts, "part", "sku"), catalog(part_catalog, "sku", "name", "vendor_partition"), "item",
-                    spread="line_item_id").unionByName(
+                    "line_item_id", bounds[1]).unionByName(
         look_up(lines(services, "service", "serviceid"),
-                catalog(service_catalog, "serviceid", "service", "category_partition"), "item", spread="line_item_id"))
+                catalog(service_catalog, "serviceid", "service", "category_partition"), "item", "line_item_id",
+                bounds[2]))
     # States are looked up once per order, not once per line.
     placed = look_up(orders.select("order_id", "order_date", "order_type", "status", "customer_id"),
-                     customers.select("customer_id", F.col("state_partition").alias("state")), "customer_id", spread="order_id")
+                     customers.select("customer_id", F.col("state_partition").alias("state")), "customer_id", "order_id",
+                     bounds[0])
     return named.join(placed.withColumn("state", F.coalesce("state", F.lit("UNKNOWN"))), "order_id").select(
         "kind", "line_item_id", "order_id", "order_date", "order_type", "status", "customer_id", "state", "item",
         "item_name", "item_group", "quantity", "line_total")
@@ -133,8 +138,10 @@ def sold_lines(orders: DataFrame, customers: DataFrame, parts: DataFrame, servic
 
 def sales_line_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per sold part or service, for BI tools."""
-    return sold_lines(*map(SalesLake(spark, source_dir).curated, (
-        "sales_order", "customers", "sales_order_parts", "sales_order_services", "auto_parts", "service")))
+    lake = SalesLake(spark, source_dir)
+    return sold_lines(*map(lake.curated, ("sales_order", "customers", "sales_order_parts", "sales_order_services",
+                                          "auto_parts", "service")),
+                      bounds=[lake.raw(t) for t in ("customers", "auto_parts", "service")])
 
 
 SALES_LINE_FACTS_SQL = CURATED_TABLES_SQL + """,

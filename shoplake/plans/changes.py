@@ -52,7 +52,7 @@ def upsert_orders_newest_wins(spark: SparkSession, source_dir: str) -> DataFrame
     """Keyed upsert in which a stored order stays only if it is strictly newer."""
     lake = SalesLake(spark, source_dir)
     stored = _store(spark, order_base(lake), "orders-current")
-    batch = ch.latest_images(lake.raw("order_changes"), KEY).select(*CHANGE_IMAGE_COLUMNS)
+    batch = stage(ch.latest_images(lake.raw("order_changes"), KEY).select(*CHANGE_IMAGE_COLUMNS), "order-images")
     return _store(spark, upsert_newest_wins(stored, batch, KEY, "updated_at"), "orders-upserted")
 
 

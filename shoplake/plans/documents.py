@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ SERVICE_FIELDS = ["line_item_id", "serviceid", "labor_cost", "parts_cost", "line
 HEADER_FIELDS = ["order_id", "customer_id", "order_date", "order_type", "total_amount"]
 
 
-def _nested(lines: DataFrame, fields: list[str], name: str) -> DataFrame:
+def _nested(lines: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
     # Sorting an array of structs orders by the first field, line_item_id.
     return lines.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
 
 
-def nest_orders(orders: DataFrame, parts: DataFrame, services: DataFrame) -> DataFrame:
+def nest_orders(orders: DataFrame, parts: DataFrame, services: DataFrame, header_fields: Sequence[str] = HEADER_FIELDS,
+                part_fields: Sequence[str] = PART_FIELDS, service_fields: Sequence[str] = SERVICE_FIELDS) -> DataFrame:
     """One document per order: header fields plus sorted parts and services lists.
 
     Lines of orders that are not in ``orders`` are dropped first (a semi
@@ -29,9 +32,9 @@ def nest_orders(orders: DataFrame, parts: DataFrame, services: DataFrame) -> Dat
     it.  An order without lines gets empty lists.
     """
     keys = orders.select("order_id")
-    p = _nested(parts.join(keys, "order_id", "left_semi"), PART_FIELDS, "parts")
-    s = _nested(services.join(keys, "order_id", "left_semi"), SERVICE_FIELDS, "services")
-    docs = orders.select(*HEADER_FIELDS).join(p, "order_id", "left").join(s, "order_id", "left")
+    p = _nested(parts.join(keys, "order_id", "left_semi"), part_fields, "parts")
+    s = _nested(services.join(keys, "order_id", "left_semi"), service_fields, "services")
+    docs = orders.select(*header_fields).join(p, "order_id", "left").join(s, "order_id", "left")
     return docs.withColumns({
         "parts": F.coalesce("parts", F.array().cast(p.schema["parts"].dataType)),
         "services": F.coalesce("services", F.array().cast(s.schema["services"].dataType))})

@@ -10,6 +10,7 @@ from shoplake.operators import faults as fx
 from shoplake.operators import generate as gen
 from shoplake.operators.invoices import max_invoice_by_year
 from shoplake.operators.numbering import number_rows
+from shoplake.plans.documents import nest_orders
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.lakeops import orders_as_feed_text
 from shoplake.plans.quality import manifest_row, write_manifest
@@ -85,12 +86,14 @@ def _catalogs(lake: SalesLake) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _generate_of_type(spark: SparkSession, source_dir: str, order_type: str, seed: int) -> DataFrame:
+    """Generated orders with their lines as the lists ``parts`` and ``services``."""
     lake = SalesLake(spark, source_dir)
     customers, parts, services = _catalogs(lake)
     n = lake.raw("customers").count()
     settings = gen.OrderSettings(seed=seed, type_shares={order_type: 1})
-    headers, part_lines, service_lines = gen.generate_orders(spark, n, customers, parts, services, settings)
-    return headers
+    orders = gen.generate_orders(spark, n, customers, parts, services, settings)
+    fields = [[c for c in lines.columns if c != "order_id"] for lines in orders[1:]]
+    return nest_orders(*orders, orders[0].columns, *fields)
 
 
 def generate_parts_orders(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

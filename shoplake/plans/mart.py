@@ -84,9 +84,7 @@ def update_mart(spark: SparkSession, changes: DataFrame) -> list[tuple[str, ...]
     Only changes with a higher sequence number than the last one taken for
     their order count, so late and replayed changes do no harm.
     """
-    last = spark.table(APPLIED).withColumnRenamed("change_seq", "_last")
-    fresh = stage(ch.deciding_changes(changes, KEY).join(last, KEY, "left").where(
-        F.col("_last").isNull() | (F.col("change_seq") > F.col("_last"))).drop("_last"), "fresh-changes")
+    fresh = stage(ch.newer_changes(changes, spark.table(APPLIED), KEY), "fresh-changes")
     deleted = fresh.where(F.col("op") == ch.DELETE).select(*KEY)
     for name in (PARTS, SERVICES):
         merge_rows(spark, name, spark.table(name).limit(0), KEY, MONTH, gone=deleted)

@@ -196,14 +196,15 @@ GROUP BY ALL
 """
 
 
-def bill_of_materials(service: DataFrame, service_parts: DataFrame) -> DataFrame:
+def bill_of_materials(service: DataFrame, service_parts: DataFrame,
+                      catalog_bound: DataFrame | None = None) -> DataFrame:
     """Each service-to-part mapping joined to its service's labor figures.
 
-    The service catalog is small and fixed; it is broadcast once its size is
-    checked, so the mapping table is never shuffled.
+    The service catalog is small and fixed; it is broadcast once its size, or
+    that of ``catalog_bound``, is checked, so the mapping table is never shuffled.
     """
     svc = service.select("serviceid", "service", "category", "labor_cost")
-    return (service_parts.join(broadcast_if_small(svc), "serviceid")
+    return (service_parts.join(broadcast_if_small(svc, catalog_bound), "serviceid")
             .select("service_part_id", "serviceid", "service", "category", "labor_cost",
                     "sku", "quantity"))
 
@@ -211,7 +212,7 @@ def bill_of_materials(service: DataFrame, service_parts: DataFrame) -> DataFrame
 def service_bill_of_materials(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every curated mapping of a known service to a part."""
     lake = SalesLake(spark, source_dir)
-    return bill_of_materials(lake.curated("service"), lake.curated("service_parts"))
+    return bill_of_materials(lake.curated("service"), lake.curated("service_parts"), lake.raw("service"))
 
 
 SERVICE_BILL_OF_MATERIALS_SQL = CURATED_TABLES_SQL + """
@@ -229,7 +230,7 @@ def service_parts_lookup(spark: SparkSession, source_dir: str,
     lake = SalesLake(spark, source_dir)
     service = lake.curated("service").filter(F.col("serviceid") == F.lit(serviceid))
     parts = lake.curated("service_parts").filter(F.col("serviceid") == F.lit(serviceid))
-    return bill_of_materials(service, parts)
+    return bill_of_materials(service, parts, lake.raw("service"))
 
 
 SERVICE_PARTS_LOOKUP_SQL = SERVICE_BILL_OF_MATERIALS_SQL + f"WHERE sp.serviceid = '{DEFAULT_LOOKUP_SERVICEID}'\n"

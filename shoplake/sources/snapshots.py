@@ -7,6 +7,8 @@ projection or filter downstream is pushed into the scan.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.model import raw_schema
@@ -23,11 +25,19 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Scan Parquet at ``path``, with the raw schema of ``table`` when given."""
-    stored = spark.read.parquet(path)
     if table is None:
-        return stored
-    absent = [c for c in raw_schema(table).fieldNames() if c not in stored.columns]
+        return spark.read.parquet(path)
+    check_columns(spark.sparkContext.applicationId, path, table)
+    return spark.read.schema(raw_schema(table)).parquet(path)
+
+
+@lru_cache(10_000)
+def check_columns(application: str, path: str, table: str) -> None:
+    """Refuse a folder that lacks columns of ``table``, which Spark would read as NULL without a word.
+
+    Looking up the columns costs a job, so each folder is checked once in an application.
+    """
+    stored = SparkSession.active().read.parquet(path).columns
+    absent = [c for c in raw_schema(table).fieldNames() if c not in stored]
     if absent:
-        # Spark would read them as NULL without a word.
         raise ValueError(f"{path} lacks columns of {table}: {', '.join(absent)}")
-    return spark.read.schema(raw_schema(table)).parquet(path)

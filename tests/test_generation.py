@@ -92,6 +92,26 @@ def test_generated_orders_add_up(spark, sf001):
     assert s.technician_id.between(1, 50).all() and s.vehicle_id.between(10000, 99999).all()
 
 
+@pytest.mark.parametrize("job,parts,quantity,services", [
+    (g.generate_parts_orders, (1, 5), 5, (0, 0)), (g.generate_service_orders, (0, 0), 0, (1, 3)),
+    (g.generate_mixed_orders, (1, 3), 3, (1, 2))])
+def test_orders_of_one_type_hold_their_lines(spark, sf001, job, parts, quantity, services):
+    lake = SalesLake(spark, sf001)
+    prices = {r.sku: r.price for r in lake.curated("auto_parts").collect()}
+    labor = {r.serviceid: r.labor_cost for r in lake.curated("service").collect()}
+    orders = job(spark, sf001).collect()
+    assert len(orders) == lake.raw("customers").count()
+    for low, high, lists, key in ((*parts, [r.parts for r in orders], "sku"), (*services, [r.services for r in orders], "serviceid")):
+        assert {len(lines) for lines in lists} == set(range(low, high + 1))
+        assert all(len({line[key] for line in lines}) == len(lines) for lines in lists)
+    for r in orders:
+        assert all(1 <= p.quantity <= quantity and p.unit_price == prices[p.sku]
+                   and p.line_total == p.quantity * p.unit_price for p in r.parts)
+        assert all(s.labor_cost == labor[s.serviceid] and s.line_total == s.labor_cost + s.parts_cost for s in r.services)
+        assert r.subtotal == sum(line.line_total for line in [*r.parts, *r.services])
+    assert len({r.invoice_number for r in orders}) == len(orders)
+
+
 def test_fault_laws(spark, sf001):
     feed = spark.read.parquet(os.path.join(sf001, "order_feed.parquet")).toPandas().set_index("line_no")
     pad = g.inject_padding(spark, sf001, seed=11).toPandas().set_index("line_no")

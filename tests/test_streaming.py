@@ -13,6 +13,7 @@ from shoplake.plans.changes import order_base
 from shoplake.plans.lake import SalesLake
 from shoplake.sources.snapshots import read_raw
 from shoplake.streaming.changes import run_change_stream
+from shoplake.streaming.history import read_history
 from shoplake.streaming.files import run_file_curation_stream
 
 
@@ -48,11 +49,27 @@ def test_change_stream_with_restarts_and_late_files_equals_batch(spark, sf001):
     _deliver(changes, arrive, "z", [F.col("change_seq") % 5 == 0])
     again = run_change_stream(spark, base, arrive, f"{root}/state", register_as="orders_now")
     assert _same(again, expected) and _same(spark.table("orders_now"), expected)
-    history = spark.read.parquet(f"{root}/state/history")
+    history = read_history(spark, "order_changes", f"{root}/state")
     assert _same(history.filter("op = 'D'").select("change_seq").distinct(),
                  changes.filter("op = 'D'").select("change_seq").distinct())
 
 
+def test_a_batch_taken_twice_leaves_its_rows_once(spark, sf001):
+    lake = SalesLake(spark, sf001)
+    changes, base = lake.raw("order_changes"), order_base(lake)
+    root = tempfile.mkdtemp(prefix="twice-")
+    os.makedirs(f"{root}/arrive")
+    _deliver(changes, f"{root}/arrive", "a", [F.col("change_seq") % 2 == 0, F.col("change_seq") % 2 == 1])
+    run_change_stream(spark, base, f"{root}/arrive", f"{root}/state", max_files_per_batch=1)
+    # As if the run had stopped before it could note that the last batch was done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{root}/state/checkpoint/commits/{name}")
+    out = run_change_stream(spark, base, f"{root}/arrive", f"{root}/state", max_files_per_batch=1)
+    assert len(os.listdir(f"{root}/state/history/batch=1")) == 2
+    assert _same(read_history(spark, "order_changes", f"{root}/state").select(changes.columns), changes)
+    assert _same(out, apply_changes(base, changes, ["order_id"]))
+
+
 def test_jobs_read_tables_stored_as_folders(spark, sf001):
     root = tempfile.mkdtemp(prefix="folders-")
     for table in ("sales_order", "order_changes", "sales_order_parts"):
