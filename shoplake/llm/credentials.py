@@ -43,14 +43,26 @@ def spans_of(text: Column, pattern: str) -> Column:
     # A match starts after all earlier matches and the pieces of text between them.
     pairs = F.arrays_zip(found.alias("value"), F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"))
     none = F.array().cast("array<struct<start: bigint, stop: bigint, value: string>>")
+    long = lambda p: F.length(p.gap) + F.length(p.value)
+    start_of = lambda at: F.struct(at.cast("bigint").alias("at"), none.alias("spans"))
     step = lambda done, p: F.struct(
-        (done.at + F.length(p.gap) + F.length(p.value)).alias("at"),
+        (done.at + long(p)).alias("at"),
         F.array_append(done.spans, F.struct(
-            (done.at + F.length(p.gap)).alias("start"), (done.at + F.length(p.gap) + F.length(p.value)).alias("stop"),
-            p.value.alias("value"))).alias("spans"))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), step,
-                         lambda done: done.spans)
-    return F.when(F.size(found) > 0, placed).otherwise(none)
+            (done.at + F.length(p.gap)).alias("start"), (done.at + long(p)).alias("stop"), p.value.alias("value"))).alias("spans"))
+    walk = lambda part, at: F.aggregate(part, start_of(at), step, lambda done: done.spans)
+
+    def in_blocks(pairs: Column) -> Column:
+        # Appending copies a list, so long ones are put together from blocks of about the square root of their length.
+        size = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), size), lambda first: F.slice(pairs, first, size))
+        join = lambda done, part: F.struct(
+            (done.at + F.aggregate(part, F.lit(0).cast("bigint"), lambda n, p: n + long(p))).alias("at"),
+            F.array_append(done.parts, walk(part, done.at)).alias("parts"))
+        return F.aggregate(blocks, F.struct(F.lit(0).cast("bigint").alias("at"), F.array(none).alias("parts")), join,
+                           lambda done: F.flatten(done.parts))
+
+    # Bound to a name, so that the pattern runs once.
+    return F.when(F.size(found) > 0, F.element_at(F.transform(F.array(pairs), in_blocks), 1)).otherwise(none)
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
