@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.sizing import broadcast_if_small
 from shoplake.session import stage
 
 MIN_DOCUMENTS = 30
@@ -88,8 +89,10 @@ def kept_terms(words: DataFrame, min_documents: int = MIN_DOCUMENTS,
     add = [F.sum("n").alias("n"), F.sum("docs").alias("docs")]
     counts = stage(words.groupBy("lang", "source", "digest").agg(*add), "digest-counts")
     # A digest is at least as frequent as each of its terms, so none that is kept is missing here.
-    frequent = stage(counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(
+    few = stage(counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(
         F.col("docs") >= min_documents).select("digest").distinct(), "frequent-digests")
+    # Only numbers, so most vocabularies fit in every task and no spelling is moved to find its digest.
+    frequent = broadcast_if_small(few)
     spelled = stage(words.join(frequent, "digest", "left_semi").groupBy("digest").agg(
         F.min("term").alias("term"), F.max("term").alias("last")), "spellings")
     shared = spelled.where("term <> last").select("digest")
