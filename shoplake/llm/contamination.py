@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.functions import text_function
+from shoplake.session import stage
 
 SEED_WORDS = 3
 # An n-gram is rare if it occurs this often at most, or in one of so many documents.
@@ -138,8 +139,8 @@ def gram_counts(texts: DataFrame, items: Items) -> tuple[np.ndarray, int]:
         total, rows = np.zeros(len(items.keys) + 1, np.int64), 0
         for batch in batches:
             rows += len(batch)
-            for text in batch["text"].to_pylist():
-                which = items.found(items.number(text))[1]
+            for text in batch["text"]:
+                which = items.found(items.number(text.as_py()))[1]
                 np.add.at(total, which, 1)
         total[-1] = rows
         used = np.flatnonzero(total)
@@ -184,20 +185,24 @@ def seeded_passages(items: Items, seeds: list[tuple[int, int, int]]):
         before[gram] = max(before[gram], place + slack)
         after[gram] = max(after[gram], len(items.words[item]) - place + slack)
     edge = int(np.concatenate([[0], before, after]).max())
-    kind = pa.list_(pa.struct([("gram", pa.int64()), ("at", pa.int64()), ("passage", pa.binary())]))
-
-    def passages(text: bytes | None) -> list[dict]:
-        words = items.number(text)
-        at, grams = items.found(words)
-        seeded = after[grams] > 0
-        if not seeded.any():
-            return []
-        padded = np.concatenate([np.zeros(edge, "<i4"), words.astype("<i4"), np.zeros(edge, "<i4")])
-        return [{"gram": g, "at": p, "passage": padded[p + edge - before[g]:p + edge + after[g]].tobytes()}
-                for p, g in zip(at[seeded].tolist(), grams[seeded].tolist(), strict=True)]
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([passages(t) for t in texts.cast(pa.binary()).to_pylist()], kind)
+        ends, places, names, passages = [0], [], [], []
+        for text in texts.cast(pa.binary()):
+            words = items.number(text.as_py())
+            at, grams = items.found(words)
+            seeded = after[grams] > 0
+            if seeded.any():
+                at, grams = at[seeded], grams[seeded]
+                padded = np.concatenate([np.zeros(edge, "<i4"), words.astype("<i4"), np.zeros(edge, "<i4")]).tobytes()
+                first, last = 4 * (at + edge - before[grams]), 4 * (at + edge + after[grams])
+                passages += [padded[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+                places.append(at)
+                names.append(grams)
+            ends.append(len(passages))
+        whole = lambda parts: pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+            [whole(names), whole(places), pa.array(passages, pa.binary())], ["gram", "at", "passage"]))
 
     return text_function(find, SEEDED), before
 
@@ -210,24 +215,26 @@ def alignments(items: Items, min_score: float):
     kind = pa.struct([("score", pa.float64()), ("first", pa.int64()), ("last", pa.int64())])
 
     def score(numbers: pa.Array, windows: pa.Array) -> pa.Array:
-        rows = defaultdict(list)
-        for k, item in enumerate(numbers.to_pylist()):
-            rows[item].append(k)
-        texts, found = windows.to_pylist(), [None] * len(numbers)
+        # Seeds of one copy agree on where it begins, so most of its windows are equal.
+        rows = defaultdict(lambda: defaultdict(list))
+        for k, (item, window) in enumerate(zip(numbers.to_pylist(), windows.to_pylist(), strict=True)):
+            rows[item][window].append(k)
+        found = [None] * len(numbers)
         shared = np.zeros(len(items.numbers) + 1, bool)
         for item, own in rows.items():
-            words, own = items.words[item], np.array(own)
-            part = np.frombuffer(b"".join(texts[k] for k in own), "<i4").reshape(len(own), -1)
+            words, names = items.words[item], list(own.values())
+            part = np.frombuffer(b"".join(own), "<i4").reshape(len(own), -1)
             # Windows with too few of the item's words can't reach the score.
             shared[words] = True
-            enough = most(shared[part]) >= min_score * MATCH * len(words)
+            enough = np.flatnonzero(most(shared[part]) >= min_score * MATCH * len(words))
             shared[words] = False
-            for at in range(0, int(enough.sum()), 256):
-                some, names = part[enough][at:at + 256], own[enough][at:at + 256]
+            for at in range(0, len(enough), 256):
+                some = part[enough[at:at + 256]]
                 best, last = align(words, some)
                 for k in np.flatnonzero(best >= min_score * MATCH * len(words)):
                     length = align(words[::-1], some[k:k + 1, :last[k] + 1][:, ::-1])[1][0]
-                    found[names[k]] = {"score": best[k] / (MATCH * len(words)), "first": last[k] - length, "last": last[k]}
+                    for row in names[enough[at + k]]:
+                        found[row] = {"score": best[k] / (MATCH * len(words)), "first": last[k] - length, "last": last[k]}
         return pa.array(found, kind)
 
     return text_function(score, "struct<score: double, first: bigint, last: bigint>")
@@ -259,8 +266,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
             F.broadcast(table), "gram")
         window = F.substring("passage", 4 * (F.col("before") - F.col("place") - F.col("slack")) + 1,
                              4 * (F.col("size") + F.col("extra")))
-        scored = rows.select("row", "doc_id", "item", "item_id", (F.col("at") - F.col("place") - F.col("slack")).alias("start"),
-                             alignments(items, min_score)("item", window).alias("m")).where("m IS NOT NULL")
+        # Stored in between, as each function in one task needs Python workers of its own.
+        rows = stage(rows.select("row", "doc_id", "item", "item_id", window.alias("window"), (
+            F.col("at") - F.col("place") - F.col("slack")).alias("start")), "seeded-passages")
+        scored = rows.select("row", "doc_id", "item", "item_id", "start",
+                             alignments(items, min_score)("item", "window").alias("m")).where("m IS NOT NULL")
         # Of equally good copies the first.
         best = F.max(F.struct("m.score", (-F.col("start") - F.col("m.first")).alias("back"),
                               (F.col("start") + F.col("m.last")).alias("last")))
