@@ -34,13 +34,15 @@ def first_lines(df: DataFrame, key: str, order: str) -> DataFrame:
             .agg(F.min(order).alias("__first_" + order)))
 
 
-def mark_repeats(df: DataFrame, key: str, order: str, flag: str) -> DataFrame:
+def mark_repeats(df: DataFrame, key: str, order: str, flag: str, among: Column | None = None) -> DataFrame:
     """``flag`` is true on every line after the first, by ``order``, of its key.
 
+    With ``among``, only lines for which it holds count as the first.
+
     Uses an aggregate and a join rather than a window over the key, so that
     adaptive execution can split a key that holds many lines.
     """
-    firsts = first_lines(df, key, order)
+    firsts = first_lines(df if among is None else df.filter(among), key, order)
     return (df.join(firsts, key, "left")
             .withColumn(flag, F.coalesce(F.col(order) > F.col("__first_" + order), F.lit(False)))
             .drop("__first_" + order))
@@ -135,3 +137,28 @@ def typed_service_feed(feed: DataFrame) -> DataFrame:
         columns=["order_id", "serviceid", "service_description", "quantity", "labor_minutes",
                  "labor_cost", "parts_cost", "line_total", "vehicle_id", "technician_id",
                  "service_status"])
+
+
+# What a customer's email must look like: text on both sides of one '@', no space or tab.
+EMAIL_PATTERN = r"^[^@ \t]+@[^@ \t]+\z"
+
+
+def typed_customer_feed(feed: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Customer feed lines trimmed, with issues; any issue quarantines the line.
+
+    ``limits`` holds the greatest length of each column.  Emails are compared
+    in lower case.  The first line of an email without another fault is the
+    one that isn't a duplicate, so no email has two clean lines.
+    """
+    values = {c: blank_to_null(c) for c in limits}
+    values["email"] = F.lower(values["email"])
+    typed = feed.select("line_no", *[v.alias(c) for c, v in values.items()])
+    faults = codes(
+        *[(f"missing_{c}", F.col(c).isNull()) for c in ("first_name", "last_name", "email")],
+        ("bad_email", ~F.col("email").rlike(EMAIL_PATTERN)),
+        *[(f"too_long_{'zip_code' if c == 'zip' else c}", F.length(c) > n) for c, n in limits.items()])
+    marked = mark_repeats(typed.withColumn("issues", faults), "email", "line_no", "__repeat", F.size("issues") == 0)
+    repeat = F.when(F.col("__repeat"), F.array(F.lit("duplicate_email"))).otherwise(F.array().cast("array<string>"))
+    return marked.withColumn("issues", F.array_sort(F.concat("issues", repeat))).select(
+        "line_no", "first_name", "last_name", "email", "phone", "address", "city", "state", F.col("zip").alias("zip_code"),
+        "issues", (F.size("issues") > 0).alias("quarantined"))

@@ -1,4 +1,4 @@
-"""Tables for planning and analysis: parts demand, returning customers, workshop revenue and sold lines.
+"""Tables for planning and analysis: demand, baskets, returning customers, workshop revenue, sold lines, replication.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the raw tables.
 """
@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.lookup import look_up
+from shoplake.operators.running import fold_before
 from shoplake.plans.curation import CURATED_TABLES_SQL
 from shoplake.plans.lake import SalesLake
+from shoplake.session import stage
 
 MONTH = ["year", "month"]
 
@@ -156,3 +158,94 @@ SELECT kind, line_item_id, order_id, order_date, order_type, status, o.customer_
        coalesce(c.state_partition, 'UNKNOWN') AS state, item, item_name, item_group, quantity, line_total
 FROM named JOIN c_sales_order o USING (order_id) LEFT JOIN c_customers c ON c.customer_id = o.customer_id
 """
+
+
+def baskets(parts: DataFrame) -> DataFrame:
+    """Pairs of parts that orders hold together, with the orders of the pair and of each part.
+
+    Each order counts once per part, whatever its lines.  The self-join is by
+    order, so it grows with the square of the different parts of one order,
+    not with the lines; pairs are counted before they are shuffled.
+    """
+    held = stage(parts.where(F.col("sku").isNotNull()).select("order_id", "sku").distinct(), "order-skus")
+    of = lambda name: held.groupBy(F.col("sku").alias(f"sku_{name}")).agg(F.count(F.lit(1)).alias(f"orders_{name}"))
+    pairs = held.withColumnRenamed("sku", "sku_a").join(held.withColumnRenamed("sku", "sku_b"), "order_id").where(
+        "sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+    return pairs.join(of("a"), "sku_a").join(of("b"), "sku_b").select("sku_a", "sku_b", "orders", "orders_a", "orders_b")
+
+
+def parts_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of parts sold on the same order and how often, for recommendations and shelf planning."""
+    return baskets(SalesLake(spark, source_dir).curated("sales_order_parts"))
+
+
+PARTS_BOUGHT_TOGETHER_SQL = CURATED_TABLES_SQL + """,
+held AS (SELECT DISTINCT order_id, sku FROM c_sales_order_parts WHERE sku IS NOT NULL),
+per_sku AS (SELECT sku, count(*) AS orders FROM held GROUP BY sku)
+SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders, any_value(pa.orders) AS orders_a, any_value(pb.orders) AS orders_b
+FROM held a JOIN held b ON b.order_id = a.order_id AND a.sku < b.sku
+JOIN per_sku pa ON pa.sku = a.sku JOIN per_sku pb ON pb.sku = b.sku
+GROUP BY a.sku, b.sku
+"""
+
+
+def smallest_covering(lags: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """Per ``day``, the smallest ``lag`` that the given percentage of its rows don't exceed.
+
+    ``percents`` names the result columns.  Rows are first counted per whole
+    second, which finds the second that holds each result, and then per lag
+    within that second, so that a day with many rows never meets in one task.
+    """
+    counts = lags.groupBy("day", F.floor("lag").alias("second"), "lag").agg(F.count(F.lit(1)).alias("n"))
+    seconds = counts.groupBy("day", "second").agg(_total("n").alias("n"))
+    so_far = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    running = seconds.withColumns({"upto": _total("n").over(so_far("day", "second")),
+                                   "all": _total("n").over(Window.partitionBy("day"))})
+    # Numbers of rows are compared as integers, since shares in floating point may miss by one.
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(p).alias("percent")) for name, p in percents.items()]))
+    reached = lambda upto: 100 * upto >= F.col("all") * F.col("want.percent")
+    holding = running.select("*", wanted.alias("want")).where(
+        reached(F.col("upto")) & ~reached(F.col("upto") - F.col("n"))).select(
+        "day", "second", "all", "want", (F.col("upto") - F.col("n")).alias("before"))
+    exact = counts.join(holding, ["day", "second"]).withColumn(
+        "upto", F.col("before") + _total("n").over(so_far("day", "want.name", "lag"))).where(reached(F.col("upto")))
+    return exact.groupBy("day").agg(*[F.min(F.when(F.col("want.name") == name, F.col("lag"))).alias(name) for name in percents])
+
+
+def landing_lags(changes: DataFrame, target_seconds: int = 300) -> DataFrame:
+    """How long changes took to land, per day of landing, and how many a later change overtook.
+
+    ``changes`` holds ``change_seq``, ``updated_at`` and ``commit_ts``; rows
+    with one ``change_seq`` are replays and count once.
+    """
+    lag = (F.col("commit_ts") - F.col("updated_at")).cast("interval second").cast("decimal(20,6)")
+    once = stage(changes.select("change_seq", "commit_ts", lag.alias("lag"), F.to_date("commit_ts").alias("day"),
+                                (-F.col("change_seq")).alias("latest_first")).dropDuplicates(["change_seq"]), "landed-changes")
+    # The earliest landing among all changes with a greater number.
+    followed = fold_before(once, "latest_first", "commit_ts", F.min, "earliest_later")
+    daily = followed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("changes"), F.max("lag").alias("max_lag"), F.count_if(F.col("lag") >= target_seconds).alias("over_target"),
+        F.count_if(F.col("earliest_later") < F.col("commit_ts")).alias("overtaken"))
+    seconds = lambda c: F.col(c).cast("double").alias(c)
+    return daily.join(smallest_covering(once, {"median_lag": 50, "p95_lag": 95}), "day").select(
+        "day", "changes", seconds("median_lag"), seconds("p95_lag"), seconds("max_lag"), "over_target", "overtaken")
+
+
+def replication_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing times of the captured order changes per day, against a target of five minutes."""
+    return landing_lags(SalesLake(spark, source_dir).raw("order_changes"))
+
+
+REPLICATION_LAG_SQL = """
+WITH once AS (SELECT DISTINCT change_seq, commit_ts, updated_at FROM order_changes),
+followed AS (
+  SELECT CAST(commit_ts AS DATE) AS day, (epoch_us(commit_ts) - epoch_us(updated_at)) / 1000000.0 AS lag, commit_ts,
+         min(commit_ts) OVER (ORDER BY change_seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS earliest_later
+  FROM once),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY lag) AS place, count(*) OVER (PARTITION BY day) AS n FROM followed)
+SELECT day, count(*) AS changes, CAST(min(lag) FILTER (100 * place >= 50 * n) AS DOUBLE) AS median_lag,
+       CAST(min(lag) FILTER (100 * place >= 95 * n) AS DOUBLE) AS p95_lag, CAST(max(lag) AS DOUBLE) AS max_lag,
+       count(*) FILTER (lag >= 300) AS over_target, count(*) FILTER (earliest_later < commit_ts) AS overtaken
+FROM ranked GROUP BY day
+"""

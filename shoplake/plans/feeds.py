@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.model import raw_columns
+from shoplake.model import CURATION_SPECS, raw_columns
 from shoplake.operators import cleanse, invoices, loading
 from shoplake.operators.curate import run_timestamp
 from shoplake.operators.numbering import number_rows
@@ -80,6 +80,15 @@ def cleanse_service_feed(spark: SparkSession, source_dir: str, csv_path: str | N
     return _cleanse_job(spark, typed, "service-feed")
 
 
+def cleanse_customer_feed(spark: SparkSession, source_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Every customer-feed line trimmed, with the faults that keep it out of the customer table.
+
+    Whether a customer is already stored isn't judged here.
+    """
+    feed = feed_lines(spark, source_dir, "customer_feed", csv_path)
+    return _cleanse_job(spark, cleanse.typed_customer_feed(feed, loading.CUSTOMER_LENGTH_LIMITS), "customer-feed")
+
+
 def feed_counts(typed: dict[str, DataFrame]) -> DataFrame:
     """(feed_name, lines, clean, quarantined) per cleansed feed, one pass each."""
     parts = [df.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("quarantined")).alias("clean"),
@@ -125,6 +134,11 @@ def max_invoice_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return invoices.max_invoice_by_year(SalesLake(spark, source_dir).raw("sales_order"))
 
 
+def invoice_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of invoice numbers that no raw order header of their year uses."""
+    return invoices.unused_numbers(invoices.used_numbers(SalesLake(spark, source_dir).raw("sales_order")))
+
+
 def assign_invoice_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice numbers for dated feed lines, continuing each year's sequence."""
     lake = SalesLake(spark, source_dir)
@@ -292,6 +306,17 @@ FROM sales_order WHERE regexp_full_match(invoice_number, 'INV-[0-9]{4}-[0-9]+')
 GROUP BY 1
 """
 
+INVOICE_GAPS_SQL = r"""
+WITH used AS (
+  SELECT DISTINCT CAST(regexp_extract(invoice_number, '^INV-([0-9]{4})-([0-9]+)$', 1) AS INTEGER) AS year,
+         TRY_CAST(regexp_extract(invoice_number, '^INV-([0-9]{4})-([0-9]+)$', 2) AS BIGINT) AS seq
+  FROM sales_order WHERE regexp_full_match(invoice_number, 'INV-[0-9]{4}-[0-9]+')),
+followed AS (
+  SELECT year, seq, lag(seq, 1, 0) OVER (PARTITION BY year ORDER BY seq) AS previous FROM used WHERE seq > 0)
+SELECT year, previous + 1 AS first_seq, seq - 1 AS last_seq, seq - previous - 1 AS missing
+FROM followed WHERE seq > previous + 1
+"""
+
 ASSIGN_INVOICE_NUMBERS_SQL = _TYPED_ORDER_FEED_CTE + r""",
 used AS (""" + MAX_INVOICE_BY_YEAR_SQL + r"""),
 numbered AS (
@@ -360,6 +385,34 @@ marked AS (
 SELECT *, len(issues) > 0 AS quarantined FROM marked
 """
 
+CLEANSE_CUSTOMER_FEED_SQL = f"""
+WITH typed AS (
+  SELECT line_no, {_TEXT_SQL.format(c='first_name')} AS first_name, {_TEXT_SQL.format(c='last_name')} AS last_name,
+    lower({_TEXT_SQL.format(c='email')}) AS email, {_TEXT_SQL.format(c='phone')} AS phone,
+    {_TEXT_SQL.format(c='address')} AS address, {_TEXT_SQL.format(c='city')} AS city,
+    {_TEXT_SQL.format(c='state')} AS state, {_TEXT_SQL.format(c='zip')} AS zip_code
+  FROM customer_feed),
+marked AS (
+  SELECT *, list_filter([
+    CASE WHEN first_name IS NULL THEN 'missing_first_name' END, CASE WHEN last_name IS NULL THEN 'missing_last_name' END,
+    CASE WHEN email IS NULL THEN 'missing_email' END,
+    CASE WHEN len(email) - len(replace(email, '@', '')) <> 1 OR email LIKE '@%' OR email LIKE '%@'
+           OR contains(email, ' ') OR contains(email, chr(9)) THEN 'bad_email' END,
+    CASE WHEN length(first_name) > 100 THEN 'too_long_first_name' END,
+    CASE WHEN length(last_name) > 100 THEN 'too_long_last_name' END,
+    CASE WHEN length(city) > 100 THEN 'too_long_city' END, CASE WHEN length(email) > 200 THEN 'too_long_email' END,
+    CASE WHEN length(phone) > 50 THEN 'too_long_phone' END, CASE WHEN length(state) > 50 THEN 'too_long_state' END,
+    CASE WHEN length(address) > 300 THEN 'too_long_address' END,
+    CASE WHEN length(zip_code) > 20 THEN 'too_long_zip_code' END], lambda x: x IS NOT NULL) AS faults
+  FROM typed),
+firsts AS (SELECT email, min(line_no) AS first_line FROM marked WHERE len(faults) = 0 GROUP BY email),
+listed AS (
+  SELECT m.* EXCLUDE (faults), list_sort(CASE WHEN line_no > first_line THEN list_append(faults, 'duplicate_email')
+                                              ELSE faults END) AS issues
+  FROM marked m LEFT JOIN firsts f ON f.email = m.email)
+SELECT *, len(issues) > 0 AS quarantined FROM listed
+"""
+
 INSERT_NEW_CUSTOMERS_SQL = f"""
 WITH ok AS (
   SELECT * FROM customer_feed
@@ -393,14 +446,16 @@ def feed_rows_for_tables(order_feed: DataFrame, part_feed: DataFrame, service_fe
                          run_ts) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean feed lines shaped as rows of the three order tables.
 
-    Headers get new order ids after the stored ones (by line_no) and new
-    invoice numbers continuing each year's stored sequence; feed ids and
-    invoices are the feed's own numbering and are not kept.  Lines follow
-    their header's new id; lines whose header was not loaded are left out.
+    Headers that curation would drop are left out first, so that they use no
+    numbers and load no lines.  The others get new order ids after the stored
+    ones (by line_no) and new invoice numbers continuing each year's stored
+    sequence; feed ids and invoices are the feed's own numbering and are not
+    kept.  Lines follow their header's new id.
     Line ids continue after the stored ones.  Omitted columns get defaults.
     """
     ts = run_timestamp(run_ts)
     heads = headers_with_defaults(cleanse.typed_order_feed(order_feed).filter(~F.col("quarantined")), run_ts)
+    heads = heads.filter(CURATION_SPECS["sales_order"].keep())
     heads = next_ids(heads.withColumnRenamed("order_id", "feed_order_id"), stored_orders, "order_id", "order_id")
     heads = invoices.assign_invoices(heads.drop("invoice_number"), invoices.max_invoice_by_year(stored_orders))
     id_map = heads.select("feed_order_id", "order_id")
@@ -429,9 +484,8 @@ def ingest_order_feed(spark: SparkSession, source_dir: str,
     folders and registered.  Returns the order headers that came from the
     feed, as stored in the new curated order table.
     """
-    from shoplake.model import CURATION_SPECS
     from shoplake.operators.curate import curate, upsert
-    from shoplake.sources.tables import register_table, write_table
+    from shoplake.sources.tables import write_table
 
     lake = SalesLake(spark, source_dir)
     stored = {t: lake.raw(t) for t in ["sales_order", "sales_order_parts", "sales_order_services"]}

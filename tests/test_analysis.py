@@ -12,6 +12,8 @@ CASES = [
     (analysis.customer_retention, analysis.CUSTOMER_RETENTION_SQL),
     (analysis.service_revenue_by_month, analysis.SERVICE_REVENUE_BY_MONTH_SQL),
     (analysis.sales_line_facts, analysis.SALES_LINE_FACTS_SQL),
+    (analysis.parts_bought_together, analysis.PARTS_BOUGHT_TOGETHER_SQL),
+    (analysis.replication_lag, analysis.REPLICATION_LAG_SQL),
     (changes.order_history, changes.ORDER_HISTORY_SQL),
     (changes.net_order_changes, changes.NET_ORDER_CHANGES_SQL),
     (customers.unify_customers, customers.UNIFY_CUSTOMERS_SQL),
@@ -76,3 +78,14 @@ def test_updated_mart_equals_a_rebuilt_one(spark, sf001):
     updated = {n: sorted(map(str, spark.table(n).collect())) for n in names}
     mart.build_mart(spark, base, captured.unionByName(moved), *lines)
     assert updated == {n: sorted(map(str, spark.table(n).collect())) for n in names}
+
+
+def test_lags_of_a_day_and_overtaken_changes(spark):
+    # Changes made up for the test: four lags on one day, a replay, and a negative lag with a fraction.
+    rows = [(1, "2024-05-01 10:00:00", "2024-05-01 10:00:10"), (2, "2024-05-01 10:00:00", "2024-05-01 10:00:20"),
+            (3, "2024-05-01 10:00:00", "2024-05-01 10:06:40"), (3, "2024-05-01 10:00:00", "2024-05-01 10:06:40"),
+            (2**62, "2024-05-01 10:00:00", "2024-05-01 10:00:30"), (5, "2024-05-03 00:00:01.5", "2024-05-03 00:00:00")]
+    changes_ = spark.createDataFrame(rows, "change_seq long, u string, c string").selectExpr(
+        "change_seq", "CAST(u AS timestamp_ntz) AS updated_at", "CAST(c AS timestamp_ntz) AS commit_ts")
+    found = sorted(tuple(r)[1:] for r in analysis.landing_lags(changes_).collect())
+    assert found == [(1, -1.5, -1.5, -1.5, 0, 1), (4, 20.0, 400.0, 400.0, 1, 1)]
