@@ -18,24 +18,43 @@ JSON_TYPES = {
     "null": "VOID", "array": "ARRAY<.*", "object": "OBJECT<.*",
 }
 
+# Uses among the calls of one conversation that are ordered within one row.
+MAX_EDGES_WITHIN = 1_000
+
 
 def canonical_json(text: Column) -> Column:
     """JSON with sorted keys and no white space; NULL if the text isn't valid JSON."""
     return F.to_json(F.try_parse_json(text))
 
 
-def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level``: 0 for calls that use no other, else one more than the highest they use.
+def levels_within(edges: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id`` and ``level`` of calls that use others, each conversation ordered within one row.
 
-    ``calls`` has ``uses``, an array of call ids of the same conversation; ids
-    without a call are ignored.  Calls on a cycle, and those that use them,
-    get no row.  Takes one round for each level.
+    Every call starts at level 1 and moves above those it uses until nothing
+    moves.  Calls that still move after as many passes as there are calls are
+    on a cycle, or use one that is, and get no row.
     """
+    graphs = edges.groupBy("conv_id", "call_id").agg(F.collect_list("used").alias("used")).groupBy("conv_id").agg(
+        F.collect_list("call_id").alias("names"), F.collect_list("used").alias("uses"))
+    # Places of the used calls; 0 for those that use none themselves.
+    places = F.transform("uses", lambda used: F.transform(used, lambda u: F.array_position("names", u).cast("int")))
+    above = lambda levels, used: F.reduce(used, F.lit(1), lambda top, i: F.greatest(
+        top, F.when(i > 0, F.get(levels, i - 1) + 1).otherwise(1)))
+    moved = lambda s: F.transform(F.array(F.transform(s.places, lambda used: above(s.levels, used))), lambda levels: F.struct(
+        s.places.alias("places"), levels.alias("levels"), (levels != s.levels).alias("moving")))[0]
+    start = F.struct(places.alias("places"), F.transform("names", lambda _: F.lit(1)).alias("levels"), F.lit(True).alias("moving"))
+    settled = F.reduce(F.sequence(F.lit(1), F.size("names")), start, lambda s, _: F.when(s.moving, moved(s)).otherwise(s),
+                       lambda s: s.levels)
+    found = graphs.select("conv_id", F.size("names").alias("n"), F.explode(F.arrays_zip("names", settled.alias("levels"))).alias("call"))
+    return found.select("conv_id", F.col("call.names").alias("call_id"), F.col("call.levels").alias("level"), "n").where(
+        "level <= n").drop("n")
+
+
+def levels_in_rounds(edges: DataFrame) -> DataFrame:
+    """The same as ``levels_within`` for conversations of any size; takes one round of jobs for each level."""
     key = ["conv_id", "call_id"]
-    known = calls.select(*key).distinct()
-    edges = stage(calls.select("conv_id", "call_id", F.explode("uses").alias("used")).distinct().join(
-        known.withColumnRenamed("call_id", "used"), ["conv_id", "used"]), "call-edges")
-    done = stage(known.join(edges, key, "left_anti").withColumn("level", F.lit(0)), "call-levels")
+    used = edges.select("conv_id", F.col("used").alias("call_id")).distinct()
+    done = stage(used.join(edges, key, "left_anti").withColumn("level", F.lit(0)), "call-levels")
     newest, level = done, 0
     while newest.count():
         level += 1
@@ -45,7 +64,27 @@ def call_levels(calls: DataFrame) -> DataFrame:
         newest = stage(reached.select(*key).distinct().join(open_, key, "left_anti")
                        .withColumn("level", F.lit(level)), "call-levels")
         done = done.unionByName(newest)
-    return done
+    return done.where("level > 0")
+
+
+def call_levels(calls: DataFrame, max_edges: int = MAX_EDGES_WITHIN) -> DataFrame:
+    """``conv_id``, ``call_id`` and ``level``: 0 for calls that use no other, else one more than the highest they use.
+
+    ``calls`` has ``uses``, an array of call ids of the same conversation; ids
+    without a call are ignored.  Calls on a cycle, and those that use them,
+    get no row.  Conversations in which calls use others more than
+    ``max_edges`` times are ordered in rounds.
+    """
+    key = ["conv_id", "call_id"]
+    known = calls.select(*key).distinct()
+    edges = stage(calls.select("conv_id", "call_id", F.explode("uses").alias("used")).distinct().join(
+        known.withColumnRenamed("call_id", "used"), ["conv_id", "used"]), "call-edges")
+    large = stage(edges.groupBy("conv_id").count().where(F.col("count") > max_edges).select("conv_id"), "large-conversations")
+    levels = known.join(edges, key, "left_anti").withColumn("level", F.lit(0)).unionByName(
+        levels_within(edges.join(large, "conv_id", "left_anti")))
+    if large.isEmpty():
+        return levels
+    return levels.unionByName(levels_in_rounds(stage(edges.join(large, "conv_id", "left_semi"), "call-edges")))
 
 
 def argument_faults(schemas: DataFrame) -> tuple[DataFrame, Column]:
@@ -97,7 +136,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     answers = results.where(has_key).withColumn("_nth", first("content"))
     answers = answers.unionByName(results.where(~has_key).withColumn("_nth", F.lit(None).cast("int")))
     answers = answers.withColumn("_answered", F.lit(True))
-    joined = ranked.withColumn("_called", F.lit(True)).join(answers, ["conv_id", "call_id", "_nth"], "full")
+    joined = ranked.withColumn("_called", F.lit(True)).join(
+        answers.hint("shuffle_hash"), ["conv_id", "call_id", "_nth"], "full")
     levels = call_levels(ranked.where("_nth = 1"))
     tools, faults = argument_faults(schemas)
     rows = joined.join(levels, ["conv_id", "call_id"], "left").join(tools, "tool", "left").withColumn(

@@ -230,3 +230,29 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     message = next(r.message for r in found if r.call_id == "b")
     assert message == '{"arguments":{"x":1,"y":2},"call":{"id":"b","name":"add"},"result":{"sum":3}}'
     assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), schemas.limit(0)).count() == 0
+
+
+def test_levels_of_calls_within_one_row_and_in_rounds(spark):
+    rng = random.Random(5)
+    rows, expected = [], {}
+    for conv in range(30):
+        size = rng.randint(1, 9)
+        # Uses made up for the test; in every third conversation they may form cycles.
+        uses = {i: sorted({rng.randrange(size if conv % 3 == 0 else i) for _ in range(rng.randint(0, 2))} if i else set())
+                for i in range(size)}
+        names = rng.sample(range(100), size)
+        rows += [(conv, str(names[i]), [str(names[u]) for u in used] + ["none"]) for i, used in uses.items()]
+        levels = {}
+        for _ in uses:
+            levels |= {i: 1 + max((levels[u] for u in used), default=-1) for i, used in uses.items() if all(u in levels for u in used)}
+        expected |= {(conv, str(names[i])): level for i, level in levels.items()}
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, uses array<string>")
+    assert len(expected) < len(rows)
+    for max_edges in (1_000, 3):
+        assert {(r.conv_id, r.call_id): r.level for r in tool_calls.call_levels(calls, max_edges).collect()} == expected
+
+
+def test_a_long_chain_of_calls(spark):
+    chain = [("c", str(i), [str(i - 1)]) for i in range(500)]
+    found = tool_calls.call_levels(spark.createDataFrame(chain, "conv_id string, call_id string, uses array<string>"))
+    assert sorted((r.level, r.call_id) for r in found.collect()) == [(i, str(i)) for i in range(500)]
