@@ -114,7 +114,7 @@ def shifted_midnight(base: str, direction: int) -> Callable[[Column, int, str],
     def rewrite(c: Column, seed: int, tag: str) -> Column:
         d = uniform_int(1, 365, seed, tag, "line_no").cast("int")
         day = F.date_add(F.lit(base).cast("date"), d * F.lit(direction))
-        return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" 00:00:00"))
+        return F.concat(day.cast("string"), F.lit(" 00:00:00"))
     return rewrite
 
 

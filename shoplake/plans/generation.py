@@ -13,7 +13,7 @@ from shoplake.operators.numbering import number_rows
 from shoplake.plans.documents import nest_orders
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.lakeops import orders_as_feed_text
-from shoplake.plans.quality import manifest_row, write_manifest
+from shoplake.plans.quality import DELIVERY_FOLDERS, manifest_row, write_manifest
 from shoplake.session import new_run_dir, run_concurrently
 from shoplake.sources.jdbc import append_jdbc_table
 from shoplake.sources.text import read_csv_text, write_csv_text
@@ -137,14 +137,14 @@ def generate_orders(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SE
         first_line_id=line_top + 1, used_invoices=max_invoice_by_year(stored))
     out = new_run_dir(spark, "generated-orders")
     headers.write.parquet(f"{out}/sales_order")
-    part_lines.write.parquet(f"{out}/sales_order_parts")
-    service_lines.write.parquet(f"{out}/sales_order_services")
+    part_lines.write.parquet(f"{out}/{folders['parts']}")
+    service_lines.write.parquet(f"{out}/{folders['services']}")
     stored_headers = spark.read.schema(headers.schema).parquet(f"{out}/sales_order")
     if jdbc_url:
         # Parents first, so the lines' foreign keys always find their order.
         for table, rows in [("sales_order", stored_headers),
-                            ("sales_order_parts", spark.read.parquet(f"{out}/sales_order_parts")),
-                            ("sales_order_services", spark.read.parquet(f"{out}/sales_order_services"))]:
+                            ("sales_order_parts", spark.read.parquet(f"{out}/{folders['parts']}")),
+                            ("sales_order_services", spark.read.parquet(f"{out}/{folders['services']}"))]:
             append_jdbc_table(rows, jdbc_url, table, jdbc_properties, batch_size=100)
     return stored_headers
 
@@ -225,16 +225,22 @@ def inject_faults(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED
     return dirty_header_feed(headers_as_feed_text(lake.curated("sales_order")), seed)
 
 
-def generate_order_feed(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_order_feed(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED,
+                        delivery: str | None = None) -> DataFrame:
     """Generate as many orders as the order table holds, write them as three
     dirty CSV feeds and a manifest of the clean batch; returns the header
-    feed read back from its CSV."""
+    feed read back from its CSV.
+
+    ``delivery`` is a new folder for all of them, which ``profile_issues``,
+    ``infer_column_types`` and ``reconcile_manifest`` can read.
+    """
     lake = SalesLake(spark, source_dir)
     customers, parts, services = _catalogs(lake)
     n = lake.raw("sales_order").count()
     headers, part_lines, service_lines = gen.generate_orders(
         spark, n, customers, parts, services, gen.OrderSettings(seed=seed))
-    out = new_run_dir(spark, "order-feed")
+    out = delivery or new_run_dir(spark, "order-feed")
+    folders = dict(zip(("orders", "parts", "services"), DELIVERY_FOLDERS.values()))
     # The clean batch is stored once; the manifest and the dirty feeds read it.
     generated = {"orders": headers, "parts": part_lines, "services": service_lines}
     run_concurrently({n: (lambda n=n: generated[n].write.parquet(f"{out}/clean/{n}")) for n in generated})
@@ -242,17 +248,17 @@ def generate_order_feed(spark: SparkSession, source_dir: str, seed: int = DEFAUL
     run_concurrently({
         "manifest": lambda: write_manifest(
             manifest_row(clean["orders"], clean["parts"], clean["services"]), f"{out}/manifest",
-            files={"orders": "sales_orders", "parts": "sales_order_parts", "services": "sales_order_services"}),
+            files=folders),
         "orders": lambda: write_csv_text(dirty_header_feed(headers_as_feed_text(clean["orders"]), seed),
-                                         f"{out}/sales_orders"),
+                                         f"{out}/{folders['orders']}"),
         "parts": lambda: write_csv_text(
             dirty_part_feed(lines_as_feed_text(clean["parts"], PART_FEED_COLUMNS), seed),
-            f"{out}/sales_order_parts"),
+            f"{out}/{folders['parts']}"),
         "services": lambda: write_csv_text(
             dirty_service_feed(lines_as_feed_text(clean["services"], SERVICE_FEED_COLUMNS), seed),
-            f"{out}/sales_order_services"),
+            f"{out}/{folders['services']}"),
     })
-    text = read_csv_text(spark, f"{out}/sales_orders", ORDER_FEED_COLUMNS + ["line_no"])
+    text = read_csv_text(spark, f"{out}/{folders['orders']}", ORDER_FEED_COLUMNS + ["line_no"])
     return text.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 

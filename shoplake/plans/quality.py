@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 from shoplake.functions.dates import parse_timestamp_strict
 from shoplake.functions.money import parse_integer, parse_money
 from shoplake.functions.text import is_blank
+from shoplake.model import raw_columns
 from shoplake.operators import quality as q
 from shoplake.operators.faults import DATA_QUALITY_RATES
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.reports import amount_stat_columns
 from shoplake.session import new_run_dir, stage
 from shoplake.sources.snapshots import raw_path, read_parquet
+from shoplake.sources.text import read_csv_text
 
 log = logging.getLogger(__name__)
 
@@ -221,11 +223,21 @@ def issue_profile(orders: DataFrame, parts: DataFrame, services: DataFrame) -> D
     return wide.selectExpr(f"stack({len(PROFILE_ISSUES)}, {stack}) AS (issue, count)")
 
 
-def profile_issues(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts of each fault class actually present in the three order feeds."""
-    lake = SalesLake(spark, source_dir)
-    return issue_profile(lake.raw("order_feed"), lake.raw("order_part_feed"),
-                         lake.raw("order_service_feed"))
+# Folders of a delivery, which holds the three feeds as CSV and their manifest.
+DELIVERY_FOLDERS = {"order_feed": "sales_orders", "order_part_feed": "sales_order_parts",
+                    "order_service_feed": "sales_order_services"}
+
+
+def feed_text(spark: SparkSession, source_dir: str | None, table: str, delivery: str | None = None) -> DataFrame:
+    """The lines of an order feed as text: from the folder of a delivery if given, else from the stored table."""
+    if delivery is None:
+        return SalesLake(spark, source_dir).raw(table)
+    return read_csv_text(spark, f"{delivery.rstrip('/')}/{DELIVERY_FOLDERS[table]}", raw_columns(table))
+
+
+def profile_issues(spark: SparkSession, source_dir: str | None, delivery: str | None = None) -> DataFrame:
+    """Counts of each fault class actually present in the three order feeds, stored or delivered as CSV."""
+    return issue_profile(*(feed_text(spark, source_dir, t, delivery) for t in DELIVERY_FOLDERS))
 
 
 def expected_issue_counts(total: F.Column, rates: dict[str, Decimal] = EXPECTED_ISSUE_RATES) -> F.Column:
@@ -326,17 +338,19 @@ def reconcile(expected: DataFrame, actual: DataFrame, lines: DataFrame) -> DataF
                        (F.abs(actual_n - expected_n) <= bound).alias("within"))
 
 
-def reconcile_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_manifest(spark: SparkSession, source_dir: str | None, delivery: str | None = None) -> DataFrame:
     """Fault counts found in the feeds against the counts the manifest expects.
 
-    The feeds' manifest is written as a JSON document and read back, as a
-    pipeline run would read a delivered manifest.
+    A delivery, as ``generate_order_feed`` writes it, brings its manifest.  For
+    the stored feeds one is written as a JSON document and read back.
     """
-    lake = SalesLake(spark, source_dir)
-    orders, parts, services = (lake.raw(f) for f in ("order_feed", "order_part_feed", "order_service_feed"))
-    path = new_run_dir(spark, "feed-manifest")
-    write_manifest(manifest_row(orders.withColumn("total_amount", parse_money("total_amount", 12, 2)), parts, services),
-                   path, files={"orders": "order_feed", "parts": "order_part_feed", "services": "order_service_feed"})
+    orders, parts, services = (feed_text(spark, source_dir, t, delivery) for t in DELIVERY_FOLDERS)
+    if delivery is None:
+        path = new_run_dir(spark, "feed-manifest")
+        write_manifest(manifest_row(orders.withColumn("total_amount", parse_money("total_amount", 12, 2)), parts, services),
+                       path, files={"orders": "order_feed", "parts": "order_part_feed", "services": "order_service_feed"})
+    else:
+        path = f"{delivery.rstrip('/')}/manifest"
     return reconcile(read_manifest_issues(spark, path), issue_profile(orders, parts, services), orders)
 
 
@@ -382,9 +396,9 @@ def column_type_profile(df: DataFrame, columns: list[str]) -> DataFrame:
                     F.col("conforming").cast("bigint"), "chosen"))
 
 
-def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The narrowest type each text column of the order feed fits."""
-    feed = SalesLake(spark, source_dir).raw("order_feed")
+def infer_column_types(spark: SparkSession, source_dir: str | None, delivery: str | None = None) -> DataFrame:
+    """The narrowest type each text column of the order feed, stored or delivered as CSV, fits."""
+    feed = feed_text(spark, source_dir, "order_feed", delivery)
     return column_type_profile(feed, [c for c in feed.columns if c != "line_no"])
 
 

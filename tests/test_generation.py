@@ -180,3 +180,16 @@ def test_invented_catalogs_feed_the_generator(spark):
     assert s.labor_cost.between(Decimal("50.00"), Decimal("500.00")).all()
     heads, lines, svc_lines = gen.generate_orders(spark, 300, cust, parts, services, gen.OrderSettings(seed=3))
     assert heads.count() == 300 and lines.join(parts, "sku", "left_anti").count() == 0
+
+
+def test_a_delivery_agrees_with_its_manifest(spark, sf001, tmp_path):
+    from shoplake.plans import quality
+    delivery = f"{tmp_path}/delivery"
+    feed = g.generate_order_feed(spark, sf001, seed=7, delivery=delivery)
+    found = {r.issue: r for r in quality.reconcile_manifest(spark, None, delivery).collect()}
+    counts = {r.issue: r["count"] for r in quality.profile_issues(spark, None, delivery).collect()}
+    assert {issue: r.actual for issue, r in found.items()} == counts and len(counts) == 15
+    assert counts["missing_tax"] == feed.where("tax IS NULL OR trim(tax) = ''").count() > 0
+    assert {r.within for r in found.values()} == {True, None}
+    types = {(r.column_name, r.candidate_type): r for r in quality.infer_column_types(spark, None, delivery).collect()}
+    assert types["order_id", "bigint"].chosen or types["order_id", "int"].chosen

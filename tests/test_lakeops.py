@@ -63,3 +63,19 @@ def test_write_order_csv_round_trips(spark, sf001):
     cur = SalesLake(spark, sf001).curated("sales_order").select(*typed.columns).withColumn(
         "order_date", F.date_trunc("second", "order_date").cast("timestamp_ntz"))
     assert typed.exceptAll(cur).count() == 0 and cur.exceptAll(typed).count() == 0
+
+
+def test_dates_are_written_as_they_are_in_any_time_zone(spark):
+    row = {"order_id": 1, "customer_id": 1, "subtotal": None, "tax": None, "total_amount": None, "invoice_number": None,
+           "payment_method": None, "order_type": None, "status": None}
+    schema = "order_id long, customer_id long, subtotal decimal(12,2), tax decimal(12,2), total_amount decimal(12,2), " \
+             "invoice_number string, payment_method string, order_type string, status string"
+    # An hour that summer time skips in New York.
+    orders = spark.createDataFrame([tuple(row.values())], schema).withColumn(
+        "order_date", F.lit("2024-03-10 02:30:05.25").cast("timestamp_ntz"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert lakeops.orders_as_feed_text(orders).first().order_date == "2024-03-10 02:30:05"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -209,3 +209,10 @@ def test_rows_without_key_are_not_curated(spark):
     rows = [(None, "n", None, None, None, Decimal("1.00")), ("P1", "n", None, None, None, Decimal("2.00"))]
     out = curate(spark.createDataFrame(rows, raw_schema("auto_parts")), CURATION_SPECS["auto_parts"], T)
     assert [r.sku for r in out.collect()] == ["P1"]
+
+
+def test_any_one_row_per_key(spark):
+    from shoplake.operators.keys import dedup_by_key
+    rows = {(1, "a", 1), (1, "a", 2), (1, None, 3), (1, None, 4), (None, None, 5)}
+    kept = [tuple(r) for r in dedup_by_key(spark.createDataFrame(sorted(rows, key=str), "k int, l string, v int"), ["k", "l"]).collect()]
+    assert set(kept) < rows and sorted((r[:2] for r in kept), key=str) == [(1, "a"), (1, None), (None, None)]
