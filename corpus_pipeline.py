@@ -15,17 +15,32 @@ from shoplake.session import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language if it can't be told; fill in those that can.
+    """Keep documents in the language they claim; those that claim none get the one that their text tells.
 
-    A language that is given is never doubted.  If no document has one, there
-    is nothing to learn from, and all documents stay as they are.
+    Dropped are documents whose text is clearly in another language than the
+    given one, and those without a language if it can't be told.  A given
+    language stays where the text can't tell, or where no example of it was
+    learned.  If no document has a language, all stay as they are.
     """
-    learned = language.learn_languages(docs)
-    if not learned:
+    # Each half of the texts is judged by examples from the other, or else a
+    # text with a wrong language could be the example that confirms it.
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    halves = [docs.where(half == k) for k in (0, 1)]
+    learned = [language.learn_languages(part) for part in halves]
+    if not any(learned):
         return docs
+    # Languages that only one half has are known to both.
+    return in_known_languages(halves[0], learned[0] | learned[1]).unionByName(
+        in_known_languages(halves[1], learned[1] | learned[0]))
+
+
+def in_known_languages(docs: DataFrame, learned: dict[str, bytes]) -> DataFrame:
+    """Documents whose given or guessed language holds, with that language."""
     rows = docs.select(F.struct("*").alias("doc"), language.language_of("text", learned).alias("guess"))
-    named = F.col("doc").withField("lang", F.coalesce("doc.lang", "guess.lang"))
-    return rows.where(F.col("doc.lang").isNotNull() | F.col("guess.accepted")).select(named.alias("doc")).select("doc.*")
+    given, told = F.col("doc.lang"), F.col("guess.accepted")
+    wrong = told & given.isin(*learned) & (given != F.col("guess.lang"))
+    named = F.col("doc").withField("lang", F.coalesce(given, "guess.lang"))
+    return rows.where(F.when(given.isNull(), told).otherwise(~wrong)).select(named.alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,19 @@ def test_language_stage_keeps_what_it_cannot_judge(spark):
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows) + 4
 
 
+def test_language_stage_drops_texts_in_another_language(spark):
+    # Words of two languages, made up for the test.
+    words = {"xa": "oka mira tolu benta osi karu", "xb": "strupf gnatz welk drong pflim zwurt"}
+    text = lambda lang, k: " ".join(words[lang].split()[(k * 7 + j * j) % 6] for j in range(40))
+    rows = [(k, text(lang, k), lang) for k in range(30) for lang in words]
+    # No example of "xc" can be learned, so its only text isn't doubted.
+    odd = [(90, text("xb", 3), "xa"), (91, text("xa", 3), "xa"), (92, text("xa", 4) * 999, "xc")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.where("doc_id >= 90").collect()) == [91, 92]
+    assert kept.count() == len(rows) + 2
+
+
 def test_benchmark_stage_drops_copies(spark, tmp_path):
     item = "the quick brown fox jumps over a lazy dog while seven old ships leave the harbour"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
