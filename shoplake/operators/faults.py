@@ -127,20 +127,24 @@ def reuse_earlier_ids(df: DataFrame, rate: float, seed: int, key: str = "order_i
     it; it takes the j-th of them, j uniform in 1..r-q.  Ordinals come from
     gapless numbering, so nothing is collected or scanned in one task.
     """
-    ranked = number_rows(df, order, out="__r", materialize=True)
+    stored = stage(df, "numbered-lines")
+    # Only positions and ids are numbered; whole lines are read once more, at the end.
+    ranked = number_rows(stored.select(order, key), order, out="__r", size=stored.count())
     hit = (F.col("__r") > 1) & (uniform(seed, "duplicate_key", order) < F.lit(rate))
     marked = stage(ranked.withColumn("altered", hit), "duplicate-keys")
     kept = number_rows(marked.filter(~F.col("altered")).select(order, key), order, out="__k")
     altered = number_rows(marked.filter(F.col("altered")).select(order, "__r"), order, out="__q")
-    target = altered.withColumn(
+    # The altered lines are few; once they are stored, Spark knows that and moves only them.
+    target = stage(altered.withColumn(
         "__k", F.lit(1) + F.floor(uniform(seed, "duplicate_key:pick", order)
-                                  * (F.col("__r") - F.col("__q")).cast("double")).cast("bigint"))
-    new_ids = (target.join(kept.select("__k", F.col(key).alias("__new")), "__k")
-               .select(order, "__new"))
-    return (marked.join(new_ids, order, "left")
+                                  * (F.col("__r") - F.col("__q")).cast("double")).cast("bigint")), "altered-lines")
+    new_ids = stage(target.join(kept.select("__k", F.col(key).alias("__new")), "__k")
+                    .select(order, "__new", F.lit(True).alias("__hit")), "reused-ids")
+    return (stored.join(new_ids, order, "left")
+            .withColumn("altered", F.coalesce("__hit", F.lit(False)))
             .withColumn("original_" + key, F.col(key))
             .withColumn(key, F.coalesce("__new", F.col(key)))
-            .drop("__new", "__r"))
+            .drop("__new", "__hit"))
 
 
 def not_blank(c: str) -> Column:

@@ -262,16 +262,15 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, parts: Da
                .select("order_id", "customer_id", "order_date", "invoice_number", "payment_method",
                        "subtotal", "tax", "total_amount", "order_type", "status", "notes",
                        "created_at", "updated_at"))
-    dates = typed.select("order_id", "order_date")
-    part_lines = (number_rows(part_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                              offset=F.lit(first_line_id - 1), size=part_lines.count())
-                  .join(dates, "order_id")
+    # Lines are dated by the same draws as their orders, which needs no join.
+    dated = lambda lines: assign_order_dates(lines, seed, settings.start, settings.end)
+    part_lines = (dated(number_rows(part_lines, "order_id", tiebreak=["position"], out="line_item_id",
+                                    offset=F.lit(first_line_id - 1), size=part_lines.count()))
                   .select("line_item_id", "order_id", F.lit(None).cast("int").alias("part_id"), "sku",
                           "part_description", "quantity", "unit_price", "line_total",
                           F.col("order_date").alias("created_at")))
-    service_lines = (number_rows(service_lines, "order_id", tiebreak=["position"], out="line_item_id",
-                                 offset=F.lit(first_line_id - 1), size=service_lines.count())
-                     .join(dates, "order_id")
+    service_lines = (dated(number_rows(service_lines, "order_id", tiebreak=["position"], out="line_item_id",
+                                       offset=F.lit(first_line_id - 1), size=service_lines.count()))
                      .select("line_item_id", "order_id", "serviceid", "service_description", "quantity",
                              "labor_minutes", "labor_cost", "parts_cost", "line_total", "vehicle_id",
                              "technician_id", "service_status", F.col("order_date").alias("created_at")))

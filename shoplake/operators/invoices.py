@@ -57,7 +57,7 @@ def assign_invoices(lines: DataFrame, used: DataFrame, date: str = "order_date",
     most ten thousand, so it is broadcast.
     """
     with_year = lines.withColumn("year", F.year(date))
-    numbered = number_rows(with_year, order, partition_by=["year"], out="__n", materialize=True)
+    numbered = number_rows(with_year, order, partition_by=["year"], out="__n", materialize=True, few_groups=True)
     return (numbered.join(F.broadcast(used), "year", "left")
             .withColumn("seq", F.coalesce("max_seq", F.lit(0)) + F.col("__n"))
             .withColumn("invoice_number", format_invoice(F.col("year"), F.col("seq")))

@@ -28,7 +28,8 @@ SMALL_INPUT_ROWS = 200_000
 def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                 tiebreak: Sequence[str] = (), out: str = "row_no",
                 offset: Column | None = None, buckets: int | None = None,
-                materialize: bool = False, size: int | None = None) -> DataFrame:
+                materialize: bool = False, size: int | None = None,
+                few_groups: bool = False) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group of ``partition_by``, in ``order_by`` order.
 
     ``order_by`` must be numeric; ``tiebreak`` columns complete the order
@@ -45,6 +46,8 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     so the lineage runs once, every pass sees the same rows, and numberings
     that feed each other do not multiply the plan.  ``size``, when the
     caller has counted the input, lets a small input take a single sort.
+    With ``few_groups`` (years, say) or without groups the numbers of each
+    range are broadcast, so that whole rows are shuffled only once.
     """
     part = list(partition_by)
     o = F.col(order_by)
@@ -59,6 +62,8 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
         return numbered.withColumn(out, F.col(out) + offset) if offset is not None else numbered
     ranges = (F.lit(buckets) if buckets else
               F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / ROWS_PER_BUCKET)))
+    # There is one row per range, so these are few unless the groups are many.
+    shipped = F.broadcast if few_groups or not part else lambda few: few
     bounds = df.groupBy(*part).agg(F.min(order_by).alias("__lo"), F.max(order_by).alias("__hi"),
                                    ranges.alias("__ranges"))
     # In double arithmetic: the range may span the whole long domain (hashes),
@@ -69,7 +74,7 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
     # A row whose ordering value is NULL numbers after the rest of its group.
     bucket = F.coalesce(bucket, F.col("__ranges")).alias("__bucket")
     if part:
-        tagged = _join_null_safe(df, bounds, part)
+        tagged = _join_null_safe(df, shipped(bounds), part)
     else:
         whole = bounds.select(F.struct("__lo", "__hi", "__ranges")).scalar()
         tagged = df.withColumns({c: whole.getField(c) for c in ("__lo", "__hi", "__ranges")})
@@ -81,7 +86,7 @@ def number_rows(df: DataFrame, order_by: str, partition_by: Sequence[str] = (),
                             (F.sum("__n").over(w_running) - F.col("__n")).alias("__before"))
     w_inside = Window.partitionBy(*part, "__bucket").orderBy(
         o.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
-    numbered = (_join_null_safe(tagged, offsets, [*part, "__bucket"])
+    numbered = (_join_null_safe(tagged, shipped(offsets), [*part, "__bucket"])
                 .withColumn(out, F.col("__before") + F.row_number().over(w_inside)))
     if offset is not None:
         numbered = numbered.withColumn(out, F.col(out) + offset)

@@ -14,7 +14,7 @@ from shoplake.plans.documents import nest_orders
 from shoplake.plans.lake import SalesLake
 from shoplake.plans.lakeops import orders_as_feed_text
 from shoplake.plans.quality import DELIVERY_FOLDERS, manifest_row, write_manifest
-from shoplake.session import new_run_dir, run_concurrently
+from shoplake.session import new_run_dir, run_concurrently, stage
 from shoplake.sources.jdbc import append_jdbc_table
 from shoplake.sources.text import read_csv_text, write_csv_text
 
@@ -199,14 +199,16 @@ def dirty_service_feed(feed: DataFrame, seed: int) -> DataFrame:
 
 
 def lines_as_feed_text(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Order lines as feed text, numbered in (order, line) order."""
-    numbered = number_rows(lines, "order_id", tiebreak=["line_item_id"], out="line_no", materialize=True)
+    """Stored order lines as feed text, numbered in (order, line) order."""
+    numbered = number_rows(lines.select("line_item_id", *columns), "order_id", tiebreak=["line_item_id"],
+                           out="line_no", size=lines.count())
     return numbered.select(*[F.col(c).cast("string").alias(c) for c in columns], "line_no")
 
 
 def headers_as_feed_text(headers: DataFrame) -> DataFrame:
+    """Stored order headers as feed text, numbered by their ids."""
     return number_rows(orders_as_feed_text(headers).withColumn(
-        "__id", F.col("order_id").cast("bigint")), "__id", out="line_no", materialize=True).drop("__id")
+        "__id", F.col("order_id").cast("bigint")), "__id", out="line_no", size=headers.count()).drop("__id")
 
 
 def inject_faults(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -218,11 +220,11 @@ def inject_faults(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED
     out = new_run_dir(spark, "dirty-feeds")
     run_concurrently({
         "parts": lambda: dirty_part_feed(lines_as_feed_text(
-            lake.curated("sales_order_parts"), PART_FEED_COLUMNS), seed).write.parquet(f"{out}/order_part_feed"),
+            stage(lake.curated("sales_order_parts"), "curated-lines"), PART_FEED_COLUMNS), seed).write.parquet(f"{out}/order_part_feed"),
         "services": lambda: dirty_service_feed(lines_as_feed_text(
-            lake.curated("sales_order_services"), SERVICE_FEED_COLUMNS), seed).write.parquet(
+            stage(lake.curated("sales_order_services"), "curated-lines"), SERVICE_FEED_COLUMNS), seed).write.parquet(
             f"{out}/order_service_feed")})
-    return dirty_header_feed(headers_as_feed_text(lake.curated("sales_order")), seed)
+    return dirty_header_feed(headers_as_feed_text(stage(lake.curated("sales_order"), "curated-orders")), seed)
 
 
 def generate_order_feed(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED,

@@ -67,3 +67,14 @@ def test_numbering_paths_agree(spark, monkeypatch, small):
     out = number_rows(df, "k", partition_by=["g"], out="n", offset=F.lit(100), materialize=True).toPandas()
     for _, grp in out.groupby("g"):
         assert list(grp.sort_values("k")["n"]) == list(range(101, 101 + len(grp)))
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_numbering_shuffles_whole_rows_once(spark, capsys, groups):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).selectExpr("id", "id % 3 AS g", "repeat('x', 99) AS content")
+        number_rows(rows, "id", partition_by=groups, few_groups=bool(groups)).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
