@@ -35,7 +35,9 @@ END_OF_TEXT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Lengths are rounded up to this many steps for the least-squares fit.
 STEPS = 64
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 300_000
+# Texts that are encoded before their pieces are passed on.
+TEXTS_AT_ONCE = 500
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint"
 
@@ -88,7 +90,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(Tokenizer.from_str(tokenizer_json))
         part, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        # Few texts at a time, as their words, ids and pieces are all in memory together.
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             if len(words) > MAX_CACHED_WORDS:
                 words.clear()
             rows, kept = [], []
