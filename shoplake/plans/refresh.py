@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.model import CURATION_SPECS, SOURCE_TABLES
 from shoplake.operators.curate import curate
 from shoplake.plans.lake import DEFAULT_RUN_TS, SalesLake, curated_schema
-from shoplake.session import run_concurrently
+from shoplake.session import run_concurrently, stage
 from shoplake.sources.stored import Merged, create_stored_table, merge_rows
 
 
@@ -28,14 +28,17 @@ class BatchLoad:
     table_rows: int
 
 
-def load_batch(spark: SparkSession, table: str, raw: DataFrame, name: str | None = None,
-               run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> Merged:
+def load_batch(spark: SparkSession, table: str, rows: DataFrame, name: str | None = None,
+               run_ts: dt.datetime | str | None = DEFAULT_RUN_TS, curated: bool = False) -> Merged:
     """Curate raw rows of ``table`` and upsert them into its stored table, registered as ``name``.
 
     Stored rows are only ever replaced: a key whose new row fails the filters keeps the row it has.
+    Rows from ``curate_years`` are ``curated`` and staged already.
     """
     spec = CURATION_SPECS[table]
-    return merge_rows(spark, name or table, curate(raw, spec, run_ts), spec.key, spec.partition_by)
+    if not curated:
+        rows = curate(rows, spec, run_ts)
+    return merge_rows(spark, name or table, rows, spec.key, spec.partition_by, staged=curated)
 
 
 def yearly_batches(raw: DataFrame, ordering: str | None) -> list[tuple[int | None, Column, int]]:
@@ -51,14 +54,26 @@ def yearly_batches(raw: DataFrame, ordering: str | None) -> list[tuple[int | Non
             for r in sorted(counts, key=lambda r: (r["batch"] is not None, r["batch"]))]
 
 
+def curate_years(table: str, raw: DataFrame, run_ts: dt.datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
+    """Curate each year's raw rows on their own, in one pass over ``raw``, and stage them in a folder per ``batch``.
+
+    Parquet files aren't skipped by conditions on times without a zone, so
+    picking the years from ``raw`` would read it whole for each of them.
+    """
+    spec = CURATION_SPECS[table]
+    year = F.year(spec.ordering) if spec.ordering else F.lit(None).cast("int")
+    return stage(curate(raw.withColumn("batch", year), spec, run_ts, within=["batch"]), "curated-years", ["batch"])
+
+
 def refresh_table(spark: SparkSession, table: str, raw: DataFrame, run_ts: dt.datetime | str | None = DEFAULT_RUN_TS,
                   name: str | None = None) -> list[BatchLoad]:
     """Store ``raw`` as a new curated table, one year after the other."""
     name, spec, loads = name or table, CURATION_SPECS[table], []
     create_stored_table(spark, name, curated_schema(spark, table), spec.partition_by)
-    stored = 0
+    rows, stored = curate_years(table, raw, run_ts), 0
     for year, condition, n_read in yearly_batches(raw, spec.ordering):
-        done = load_batch(spark, table, raw.where(condition), name, run_ts)
+        batch = rows.where(F.col("batch").eqNullSafe(F.lit(year)) & condition)
+        done = load_batch(spark, table, batch, name, run_ts, curated=True)
         stored += done.inserted
         loads.append(BatchLoad(table, year, n_read, done.inserted + done.replaced, done.inserted, done.replaced, stored))
     return loads

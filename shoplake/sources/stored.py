@@ -97,15 +97,17 @@ def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
 
 
 def merge_rows(spark: SparkSession, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = (),
-               gone: DataFrame | None = None) -> Merged:
+               gone: DataFrame | None = None, staged: bool = False) -> Merged:
     """Put ``rows`` into a stored table: they replace stored rows of the same key, wherever those lie.
 
-    ``rows`` holds one row per key.  Keys in ``gone`` lose their stored row
+    ``rows`` holds one row per key; they are stored first, unless they come
+    straight from stored files (``staged``).  Keys in ``gone`` lose their stored row
     unless ``rows`` has them too.  Only partitions that hold such rows before
     or after are written again; to find them, only keys are read.
     """
     key, stored = list(key), spark.table(name)
-    rows = stage(rows, "merged-rows")
+    if not staged:
+        rows = stage(rows, "merged-rows")
     keys = rows.select(*key, F.lit(True).alias("_new"))
     if gone is not None:
         keys = keys.unionByName(gone.select(*key).distinct().join(rows, key, "left_anti").withColumn("_new", F.lit(False)))
@@ -113,12 +115,15 @@ def merge_rows(spark: SparkSession, name: str, rows: DataFrame, key: Sequence[st
     place = places_of(partition_by)
     hits = stored.select(*key, *partition_by).join(keys, key).groupBy(place.alias("place")).agg(
         F.count_if("_new").alias("replaced"), F.count_if(~F.col("_new")).alias("removed")).collect()
+    arriving = {tuple(r["place"]): r["count"] for r in rows.groupBy(place.alias("place")).count().collect()}
     touched = {tuple(r["place"]) for r in hits}
     if partition_by:
-        touched |= {tuple(r[0]) for r in rows.select(place).distinct().collect()}
-    replaced, removed, n_rows = sum(r["replaced"] for r in hits), sum(r["removed"] for r in hits), rows.count()
+        touched |= arriving.keys()
+    replaced, removed, n_rows = sum(r["replaced"] for r in hits), sum(r["removed"] for r in hits), sum(arriving.values())
     if n_rows or removed:
         kept = stored.where(in_places(partition_by, sorted(touched))) if partition_by else stored
-        replace_partitions(spark, name, kept.join(keys, key, "left_anti").unionByName(rows.select(*stored.columns)),
+        if hits:
+            kept = kept.join(keys, key, "left_anti")
+        replace_partitions(spark, name, kept.unionByName(rows.select(*stored.columns)),
                            partition_by, sorted(touched), key)
     return Merged(n_rows - replaced, replaced, removed, sorted(touched))
