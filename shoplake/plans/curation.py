load_counts: write first loads without partitions as curation spreads them

Symptom: Curated lines and bills of materials were shuffled twice in full, once by key to choose a row per key and once more to even out files.
Evidence: Over 0.05 GB of tables load_counts shuffled 226 MB, 74 MB of it to deal out rows that the shuffle by key had already spread evenly.
Fix: A first load of a table without partition columns is written straight from the shuffle by key, whose order also saves the sort before the write; upserts and partitioned tables are rebalanced as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 358 -> 350 s, shuffle 2.27 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1312 -> 819 s, shuffle 13.82 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 479 -> 296 s, shuffle 2.27 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -62,7 +62,7 @@ def run_curation(spark: SparkSession, table: str, source_path: str, out_path: st
     if stored_path is not None:
         result = upsert(read_curated(spark, table, stored_path), batch, spec.key)
     result = result.observe(written_obs, F.count(F.lit(1)).alias("rows"))
-    write_table(result, out_path, spec.partition_by, sort_by=spec.key)
+    write_table(result, out_path, spec.partition_by, sort_by=spec.key, spread=stored_path is None)
     if register_as:
         register_table(spark, register_as, out_path, spec.partition_by)
     return CurationRun(table, out_path, read_obs.get["rows"], kept_obs.get["rows"],

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+                sort_by: Sequence[str] = (), mode: str = "errorifexists", spread: bool = False) -> None:
     """Write a curated table as Parquet, optionally in ``col=value`` folders.
 
     Rows are rebalanced on the partition columns first, so each folder gets
     a few well-sized files instead of one file per task and folder, and
     sorted within files by partition columns and key so Parquet statistics
-    can skip row groups.  A table is never written over the folder it is
+    can skip row groups.  Rows that a shuffle by key has ``spread`` evenly
+    aren't shuffled again unless there are partition columns.  A table is never written over the folder it is
     read from: callers pass a fresh ``path``.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    else:
+    elif not spread:
         df = df.hint("rebalance")
     order = list(partition_by) + list(sort_by)
     if order:

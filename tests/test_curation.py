@@ -119,3 +119,30 @@ def test_upsert_moves_key_between_partitions(spark, tmp_path):
     folders = lambda p: sorted(f for f in os.listdir(p) if not f.startswith(("_", ".")))
     assert folders(tmp_path / "v2") == ["year=2024"]
     assert folders(tmp_path / "v2" / "year=2024") == ["month=5", "month=6"]
+
+
+def test_first_loads_without_partitions_are_shuffled_once(spark, tmp_path, monkeypatch):
+    """Rows are moved by key only, and moved again only to gather partitions or to join stored rows."""
+    import datetime as dt
+    from pyspark.sql import DataFrameWriter
+    from shoplake.model import raw_schema
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *args, **kwargs)
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "S1", "A", 1, t), (1, "S1", "B", 1, t), (None, "S1", "A", 1, t), (2, None, "A", 1, t), (3, "S1", "A", 2, None)]
+    spark.createDataFrame(rows, raw_schema("service_parts")).write.parquet(str(tmp_path / "raw"))
+    spark.createDataFrame([], raw_schema("sales_order")).write.parquet(str(tmp_path / "orders"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    first = curation.run_curation(spark, "service_parts", str(tmp_path / "raw"), str(tmp_path / "v1"), "2024-02-01")
+    curation.run_curation(spark, "service_parts", str(tmp_path / "raw"), str(tmp_path / "v2"), "2024-02-01", first.path)
+    empty = curation.run_curation(spark, "sales_order", str(tmp_path / "orders"), str(tmp_path / "v3"), "2024-02-01")
+    assert plans[0].count("Exchange") == 1
+    assert ["REBALANCE" in plan for plan in plans] == [False, True, True]
+    assert (first.rows_read, first.rows_kept, first.rows_written) == (5, 2, 2)
+    assert (empty.rows_read, empty.rows_kept, empty.rows_written) == (0, 0, 0)
+    assert sorted((r.service_part_id, r.sku) for r in curation.read_curated(spark, "service_parts", first.path).collect()) == [
+        (1, "B"), (3, "A")]
