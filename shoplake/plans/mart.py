@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.model import CHANGE_IMAGE_COLUMNS
 from shoplake.operators import changes as ch
 from shoplake.operators.lookup import look_up
+from shoplake.operators.sizing import DEFAULT_BROADCAST_ROWS, fits_in_rows
 from shoplake.plans.changes import order_base
 from shoplake.plans.curation import CURATED_TABLES_SQL
 from shoplake.plans.lake import SalesLake
@@ -43,15 +44,18 @@ def with_line_sums(orders: DataFrame, parts: DataFrame, services: DataFrame) ->
 def sales_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders and revenue per month and state of the customer.
 
-    Orders are added up per customer before states are looked up, so a
-    customer with very many orders is one row by then.
+    Customers that are too many to be sent to every task are shuffled to
+    their orders.  These are added up per customer first, so a customer with
+    very many orders is one row by then.
     """
-    sums = lambda: [_money(c).alias(c) for c in ("revenue", "parts_revenue", "service_revenue")]
-    by_customer = orders.withColumnRenamed("total_amount", "revenue").groupBy(*MONTH, "customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), *sums())
-    placed = look_up(by_customer, customers.select("customer_id", "state_partition"), "customer_id", spread="year")
-    return placed.groupBy(*MONTH, F.coalesce("state_partition", F.lit("UNKNOWN")).alias("state")).agg(
-        F.sum("orders").alias("orders"), *sums())
+    add_up = lambda rows, *by: rows.groupBy(*MONTH, *by).agg(
+        F.sum("orders").alias("orders"), *[_money(c).alias(c) for c in ("revenue", "parts_revenue", "service_revenue")])
+    rows = orders.select(*MONTH, "customer_id", F.lit(1).cast("bigint").alias("orders"),
+                         F.col("total_amount").alias("revenue"), "parts_revenue", "service_revenue")
+    if not fits_in_rows(customers, DEFAULT_BROADCAST_ROWS):
+        rows = add_up(rows, "customer_id")
+    placed = look_up(rows, customers.select("customer_id", "state_partition"), "customer_id", spread="year")
+    return add_up(placed, F.coalesce("state_partition", F.lit("UNKNOWN")).alias("state"))
 
 
 def build_mart(spark: SparkSession, base: DataFrame, changes: DataFrame, parts: DataFrame, services: DataFrame,

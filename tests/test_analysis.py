@@ -80,6 +80,23 @@ def test_updated_mart_equals_a_rebuilt_one(spark, sf001):
     assert updated == {n: sorted(map(str, spark.table(n).collect())) for n in names}
 
 
+def test_orders_are_shuffled_by_customer_only_for_many_customers(spark, monkeypatch):
+    from decimal import Decimal as D
+    rows = [(2024, 5, 1, "10.00"), (2024, 5, 1, "10.00"), (2024, 5, 2, "1.50"), (2024, 5, None, "2.00"), (2024, 5, 9, "3.00"),
+            (2024, 6, 1, "4.00"), (2024, 6, 3, "5.00")]
+    orders = spark.createDataFrame([(*r[:3], D(r[3]), D(1), D(0)) for r in rows], "year int, month int, customer_id bigint, "
+                                   "total_amount decimal(12,2), parts_revenue decimal(22,2), service_revenue decimal(22,2)")
+    known = spark.createDataFrame([(1, "TN"), (2, "TN"), (3, ""), (4, "GA")], "customer_id bigint, state_partition string")
+    expected = [(2024, 5, "TN", 3, D("21.50"), D(3), D(0)), (2024, 5, "UNKNOWN", 2, D("5.00"), D(2), D(0)),
+                (2024, 6, "", 1, D("5.00"), D(1), D(0)), (2024, 6, "TN", 1, D("4.00"), D(1), D(0))]
+    few = mart.sales_by_state(orders, known)
+    monkeypatch.setattr(mart, "DEFAULT_BROADCAST_ROWS", 3)
+    many = mart.sales_by_state(orders, known)
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect())) == expected
+    aggregates = [df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") for df in (few, many)]
+    assert aggregates == [1, 2]
+
+
 def test_lags_of_a_day_and_overtaken_changes(spark):
     # Changes made up for the test: four lags on one day, a replay, and a negative lag with a fraction.
     rows = [(1, "2024-05-01 10:00:00", "2024-05-01 10:00:10"), (2, "2024-05-01 10:00:00", "2024-05-01 10:00:20"),
