@@ -49,3 +49,18 @@ def test_table_without_partitions(spark):
     merged = stored.merge_rows(spark, table, two, ["id"])
     assert (merged.inserted, merged.replaced) == (1, 1)
     assert {r.id: r.v for r in spark.table(table).collect()} == {1: "one", 2: "two", 3: "two"}
+
+
+def test_stored_rows_are_joined_only_to_be_replaced(spark, monkeypatch):
+    table, plans, replace = "joined_by_test", [], stored.replace_partitions
+    stored.create_stored_table(spark, table, spark.createDataFrame([], SCHEMA).schema)
+
+    def watched(spark, name, rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace(spark, name, rows, *args)
+
+    monkeypatch.setattr(stored, "replace_partitions", watched)
+    for ids in ([1, 2], [3, None], [3, 4]):
+        stored.merge_rows(spark, table, spark.createDataFrame([(k, "v", "p", 1) for k in ids], SCHEMA), ["id"])
+    assert ["Join LeftAnti" in plan for plan in plans] == [False, False, True]
+    assert sorted(str(r.id) for r in spark.table(table).collect()) == ["1", "2", "3", "4", "None"]
